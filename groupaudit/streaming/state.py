@@ -1,0 +1,60 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+State is the smallest thing that decides the outcome: the largest sequence
+number seen per key (and the status it carried, for counting). Input rows of a
+key arrive as an iterator of pandas chunks, so a hot key with many rows in a
+micro-batch is scanned chunk by chunk, never held whole.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+
+def _best_row(chunks: Iterator[pd.DataFrame], seq_col: str) -> pd.Series | None:
+    best = None
+    for chunk in chunks:
+        if chunk.empty:
+            continue
+        row = chunk.loc[chunk[seq_col].idxmax()]
+        if best is None or row[seq_col] > best[seq_col]:
+            best = row
+    return best
+
+
+def latest_row_changes(seq_col: str, columns: Sequence[str]):
+    """Emit a key's newest row whenever it beats the largest sequence number seen before.
+
+    A late row with a smaller sequence number, or a replayed copy, emits nothing.
+    """
+    columns = list(columns)
+
+    def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seen = state.get[0] if state.exists else None
+        best = _best_row(chunks, seq_col)
+        if best is not None and (seen is None or int(best[seq_col]) > seen):
+            state.update((int(best[seq_col]),))
+            yield pd.DataFrame([best[columns].to_list()], columns=columns)
+
+    return step
+
+
+def status_count_deltas(seq_col: str = "review_seq", status_col: str = "review_status"):
+    """Emit ``(status, delta)`` pairs: -1 for a key's previous status, +1 for its new one."""
+
+    def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seen, old_status = state.get if state.exists else (None, None)
+        best = _best_row(chunks, seq_col)
+        if best is None or (seen is not None and int(best[seq_col]) <= seen):
+            return
+        new_status = best[status_col]
+        new_status = None if pd.isna(new_status) else str(new_status)
+        state.update((int(best[seq_col]), new_status))
+        rows = [(old_status, -1)] if seen is not None else []
+        rows.append((new_status, 1))
+        yield pd.DataFrame(rows, columns=[status_col, "delta"])
+
+    return step
