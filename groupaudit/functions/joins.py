@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +39,25 @@ def join_small(
 ) -> DataFrame:
     """Join a small aggregate onto row-level data, broadcasting it when its size allows."""
     return rows.join(checked_broadcast(small, max_rows), on=on, how=how)
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Keep ``df`` in executor memory (spilling to disk) because the caller reads it several times.
+
+    The cache fills on first use without an extra job; a lost executor's
+    blocks are recomputed from lineage.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    For results that are expensive to recompute (decoded image features):
+    their lineage no longer reaches back to the scans, so a lost executor
+    costs a re-read of the checkpoint, not a recomputation.
+    """
+    from groupaudit.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

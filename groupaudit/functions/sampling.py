@@ -22,8 +22,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from groupaudit.functions.joins import checked_broadcast
-
 
 def seeded_hash(id_col: str | Column, seed: int) -> Column:
     """A 64-bit hash of the id under ``seed``; equal ids always hash equal."""
@@ -38,12 +36,15 @@ def flag_smallest(
     order_col: str,
     tie_col: str,
     flag: str = "selected",
-    bucket_bits: int = 16,
+    bucket_bits: int = 12,
 ) -> DataFrame:
     """Add boolean ``flag``: true for the ``quota`` rows with the smallest ``(order_col, tie_col)`` per group.
 
     ``quotas`` has the group columns and a ``quota`` column; a group without a
-    quota row selects nothing.
+    quota row selects nothing. The bucket decision table has at most one row
+    per (quota row, bucket), i.e. ``len(quotas) * 2**bucket_bits`` rows, a bound
+    fixed by the parameters and not by the data, so it is broadcast. Callers
+    keep ``quotas`` to a vocabulary (labels) or a single row.
     """
     group_cols = list(group_cols)
     keyed = df.withColumn("_bucket", F.shiftright(F.col(order_col), 64 - bucket_bits))
@@ -63,7 +64,7 @@ def flag_smallest(
         .alias("_kind"),
         (F.col("quota") - F.col("_before")).alias("_need"),
     ).filter(F.col("_kind") != "none")
-    joined = keyed.join(checked_broadcast(decision), [*group_cols, "_bucket"], "left")
+    joined = keyed.join(F.broadcast(decision), [*group_cols, "_bucket"], "left")
     settled = joined.filter(F.col("_kind").isNull() | (F.col("_kind") == "all")).withColumn(flag, F.col("_kind").isNotNull())
     boundary = joined.filter(F.col("_kind") == "part")
     ranked = boundary.withColumn(

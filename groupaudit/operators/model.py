@@ -61,13 +61,14 @@ def standardize(features: DataFrame, part_col: str = "part", input_col: str = "f
             F.array(*[F.stddev_pop(F.col(input_col)[i]) for i in range(width)]).alias("std"),
         )
     ).scalar()
-    mean, std = stats.getField("mean"), stats.getField("std")
+    with_stats = features.withColumn("_stats", stats)
+    mean, std = F.col("_stats.mean"), F.col("_stats.std")
     scaled = F.transform(
         F.col(input_col),
         lambda x, i: (x - F.element_at(mean, i + 1))
         / F.when(F.element_at(std, i + 1) == 0, F.lit(1.0)).otherwise(F.element_at(std, i + 1)),
     )
-    return features.withColumn(output_col, scaled)
+    return with_stats.withColumn(output_col, scaled).drop("_stats")
 
 
 def label_indexer(labels: Sequence[str] = REVIEWABLE_DIAGNOSES) -> StringIndexerModel:

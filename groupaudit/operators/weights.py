@@ -23,7 +23,7 @@ from groupaudit.config import (
     SEED,
     VALIDATION_FRACTION,
 )
-from groupaudit.functions.joins import checked_broadcast
+from groupaudit.functions.joins import checked_broadcast, materialize
 from groupaudit.functions.sampling import flag_smallest, largest_remainder_quotas, seeded_hash
 from groupaudit.operators.reviews import latest_reviews
 
@@ -130,13 +130,14 @@ def capped_class_sample(
     cap = max_train_rows + max_validation_rows
     per_label = max(min_per_label, cap // (label_count or len(REVIEWABLE_DIAGNOSES)))
     everything = Window.partitionBy()
+    frame = materialize(frame)
     counts = _label_counts(frame).withColumn("_R", F.sum("n").over(everything))
     quotas = counts.select(
         "final_diagnosis",
         F.when(F.col("_R") > cap, F.least(F.col("n"), F.lit(per_label))).otherwise(F.col("n")).alias("quota"),
     )
     hashed = frame.withColumn("_h1", seeded_hash("image", seed)).withColumn("_h2", seeded_hash("image", seed + 1))
-    per_label_kept = flag_smallest(hashed, ["final_diagnosis"], quotas, "_h1", "image", "_keep").filter("_keep")
+    per_label_kept = materialize(flag_smallest(hashed, ["final_diagnosis"], quotas, "_h1", "image", "_keep").filter("_keep"))
     global_quota = quotas.agg(F.least(F.sum("quota"), F.lit(cap)).alias("quota"))
     kept = flag_smallest(per_label_kept.drop("_keep"), [], global_quota, "_h2", "image", "_keep").filter("_keep")
     return kept.drop("_keep", "_h1", "_h2")
@@ -156,6 +157,7 @@ def stratified_split(
     with one row stays in training. Members are the smallest seeded hashes.
     """
     everything = Window.partitionBy()
+    frame = materialize(frame)
     counts = _label_counts(frame).withColumn("_R", F.sum("n").over(everything))
     if validation_rows is not None:
         total = F.lit(validation_rows)
@@ -198,5 +200,5 @@ def training_sample(
 ) -> DataFrame:
     """Cap the frame, split it exactly and stratified, and add class-balanced fit weights."""
     capped = capped_class_sample(frame, max_train_rows, max_validation_rows, seed=seed)
-    split = stratified_split(capped, max_validation_rows=max_validation_rows, seed=seed)
+    split = materialize(stratified_split(capped, max_validation_rows=max_validation_rows, seed=seed))
     return balanced_class_weights(split, "part")

@@ -19,6 +19,28 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
+_SIMPLE_TYPES = {
+    "string": T.StringType(),
+    "double": T.DoubleType(),
+    "bigint": T.LongType(),
+    "long": T.LongType(),
+    "int": T.IntegerType(),
+    "boolean": T.BooleanType(),
+    "timestamp": T.TimestampType(),
+    "date": T.DateType(),
+    "binary": T.BinaryType(),
+}
+
+
+def simple_schema(ddl: str) -> T.StructType:
+    """A nullable schema from ``"name type, name type"`` with simple types; needs no session."""
+    fields = []
+    for part in ddl.split(","):
+        name, dtype = part.split()
+        fields.append((name, _SIMPLE_TYPES[dtype.lower()]))
+    return _schema(*fields)
+
+
 SCHEMAS: dict[str, T.StructType] = {
     "lesion_metadata": _schema(("image", S), ("split", S), ("age_approx", S), ("sex", S)),
     "lesion_truth": _schema(("image", S), ("split", S), *[(c, D) for c in DIAGNOSIS_COLUMNS]),

@@ -26,7 +26,7 @@ from groupaudit.operators import intake, queue as queue_ops
 from groupaudit.operators.reviews import latest_by_key
 from groupaudit.plans import jobs as batch_jobs
 from groupaudit.session import new_output_path
-from groupaudit.sources.tables import SCHEMAS
+from groupaudit.sources.tables import SCHEMAS, simple_schema
 from groupaudit.streaming.state import latest_row_changes, status_count_deltas
 
 
@@ -176,7 +176,7 @@ def status_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, max
 
 
 def current_status_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    deltas = _read_sink(spark, f"{out_dir}/status_deltas", T.StructType.fromDDL("review_status string, delta long"))
+    deltas = _read_sink(spark, f"{out_dir}/status_deltas", simple_schema("review_status string, delta long"))
     counts = deltas.groupBy("review_status").agg(F.sum("delta").alias("cases"))
     return counts.filter(F.col("cases") > 0)
 
@@ -207,7 +207,7 @@ def daily_volume_stream(spark: SparkSession, source_dir: str, out_dir: str, max_
 
 
 def current_daily_volume(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = _read_sink(spark, f"{out_dir}/daily_rows", T.StructType.fromDDL("review_day date, status string, review_seq long"))
+    rows = _read_sink(spark, f"{out_dir}/daily_rows", simple_schema("review_day date, status string, review_seq long"))
     return rows.groupBy("review_day", "status").agg(F.count(F.lit(1)).alias("reviews"))
 
 
@@ -241,7 +241,7 @@ def stream_queue_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ adjudication stream
 
-DECISION_SCHEMA = T.StructType.fromDDL(
+DECISION_SCHEMA = simple_schema(
     "submission_id bigint, image string, form string, accepted boolean, rejection_reason string, "
     "review_status string, reviewed_diagnosis string, reviewed_age string, reviewed_sex string, "
     "reviewer_confidence string, reviewer_notes string, reviewed_at timestamp"
