@@ -34,7 +34,7 @@ def case_groups(cases: DataFrame) -> DataFrame:
 
 def predictions_with_groups(predictions: DataFrame, cases: DataFrame) -> DataFrame:
     """Distinct prediction rows with the case's groups and ``correct``; unknown cases are 'missing'."""
-    distinct = predictions.select(*PREDICTION_COLUMNS).dropDuplicates()
+    distinct = predictions.dropDuplicates().select(*PREDICTION_COLUMNS)
     joined = distinct.join(case_groups(cases), "image", "left")
     return joined.select(
         *PREDICTION_COLUMNS,
@@ -158,15 +158,19 @@ def order_rereview(queue: DataFrame) -> DataFrame:
     return queue.orderBy("training_run_id", "rereview_reason", F.asc_nulls_last("confidence"), "image")
 
 
-def latest_run(queue: DataFrame) -> DataFrame:
-    """Rows of the run with the largest id (run ids sort by start time)."""
-    return queue.filter(F.col("training_run_id") == queue.select(F.max("training_run_id")).scalar())
+def latest_run(rows: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    """Rows of the latest run: the largest ``training_run_id`` of ``runs`` (default: of ``rows``).
+
+    Run ids sort by start time. The id is a scalar subquery, so no join is planned.
+    """
+    runs = rows if runs is None else runs
+    return rows.filter(F.col("training_run_id") == runs.select(F.max("training_run_id")).scalar())
 
 
-def rereview_page(queue: DataFrame, limit: int = 200) -> DataFrame:
+def rereview_page(queue: DataFrame, limit: int = 200, runs: DataFrame | None = None) -> DataFrame:
     """The first ``limit`` re-review rows of the latest run, low-confidence errors first."""
     order = (F.asc("rereview_reason"), F.asc_nulls_last("confidence"), F.asc("image"))
-    page = latest_run(queue).orderBy(*order).limit(limit)
+    page = latest_run(queue, runs).orderBy(*order).limit(limit)
     return with_position(page, order).select(
         "position",
         "training_run_id",
@@ -209,14 +213,14 @@ def run_group_accuracy_trend(metrics: DataFrame) -> DataFrame:
     )
 
 
-def rereview_outcomes(queue: DataFrame, decisions: DataFrame) -> DataFrame:
+def rereview_outcomes(queue: DataFrame, decisions: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """What happened to the latest run's re-review queue, per reason.
 
     ``decisions`` are adjudicated submissions; only the 'rereview' form counts.
     The latest accepted decision (largest ``submission_id``) sets confirmed or
     disputed; submissions that were all rejected give 'rejected_only'.
     """
-    latest_queue = latest_run(queue).select("image", "rereview_reason")
+    latest_queue = latest_run(queue, runs).select("image", "rereview_reason")
     rereviews = decisions.filter(F.col("form") == "rereview")
     per_image = rereviews.groupBy("image").agg(
         F.max_by(F.when(F.col("accepted"), F.col("review_status")), F.when(F.col("accepted"), F.col("submission_id"))).alias(

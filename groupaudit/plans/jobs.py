@@ -344,9 +344,8 @@ def group_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     from groupaudit.operators import evaluate
 
-    return evaluate.run_scores(read_table(spark, tables_dir, "model_predictions").select(
-        *evaluate.PREDICTION_COLUMNS
-    ).dropDuplicates().withColumn("correct", F.col("predicted_diagnosis") == F.col("final_diagnosis")))
+    distinct = read_table(spark, tables_dir, "model_predictions").dropDuplicates()
+    return evaluate.run_scores(distinct.withColumn("correct", F.col("predicted_diagnosis") == F.col("final_diagnosis")))
 
 
 def weak_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -368,7 +367,8 @@ def rereview_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rereview_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     from groupaudit.operators import evaluate
 
-    return evaluate.rereview_page(evaluate.rereview_queue(_scored(spark, tables_dir)))
+    scored = _scored(spark, tables_dir)
+    return evaluate.rereview_page(evaluate.rereview_queue(scored), runs=scored)
 
 
 def group_accuracy_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -388,11 +388,9 @@ def rereview_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     from groupaudit.operators.intake import adjudicate
 
     the_cases = cases(spark, tables_dir)
-    queue = evaluate.rereview_queue(
-        evaluate.predictions_with_groups(read_table(spark, tables_dir, "model_predictions"), the_cases)
-    )
+    scored = evaluate.predictions_with_groups(read_table(spark, tables_dir, "model_predictions"), the_cases)
     decisions = adjudicate(read_table(spark, tables_dir, "review_submissions"), the_cases)
-    return evaluate.rereview_outcomes(queue, decisions)
+    return evaluate.rereview_outcomes(evaluate.rereview_queue(scored), decisions, runs=scored)
 
 
 def workflow_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -402,9 +400,8 @@ def workflow_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     the_reviews = reviews(spark, tables_dir)
     queue = queue_ops.flag_review_queue(the_cases)
     with_status = queue_ops.attach_review_status(queue, the_reviews)
-    rereview = evaluate.latest_run(
-        evaluate.rereview_queue(evaluate.predictions_with_groups(read_table(spark, tables_dir, "model_predictions"), the_cases))
-    )
+    scored = evaluate.predictions_with_groups(read_table(spark, tables_dir, "model_predictions"), the_cases)
+    rereview = evaluate.latest_run(evaluate.rereview_queue(scored), runs=scored)
     return summary.workflow_summary(the_cases, queue, with_status, the_reviews, rereview)
 
 

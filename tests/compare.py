@@ -54,9 +54,23 @@ def _norm(value, digits: int):
     return value
 
 
+def _sort_key(row: tuple, digits: int) -> tuple:
+    return tuple((v is None, str(round(v, digits - 2) + 0.0) if isinstance(v, float) else str(v)) for v in row)
+
+
 def normalise_rows(rows: list[tuple], digits: int = 6) -> list[tuple]:
-    out = [tuple(_norm(v, digits) for v in row) for row in rows]
-    return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
+    out = [tuple(_norm(v, 12) for v in row) for row in rows]
+    return sorted(out, key=lambda r: _sort_key(r, digits))
+
+
+def _close(x, y, tol: float) -> bool:
+    if isinstance(x, float) or isinstance(y, float):
+        if x is None or y is None:
+            return x is y
+        return math.isclose(float(x), float(y), rel_tol=tol, abs_tol=tol)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, tol) for a, b in zip(x, y))
+    return x == y
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -74,5 +88,6 @@ def assert_same(spark_result, duck_result, digits: int = 6):
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
     a, b = normalise_rows(s_rows, digits), normalise_rows(d_rows, digits)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs duckdb {len(b)}"
+    tol = 10.0 ** -digits
     for x, y in zip(a, b):
-        assert x == y, f"first difference:\n spark  {x}\n duckdb {y}"
+        assert _close(x, y, tol), f"first difference:\n spark  {x}\n duckdb {y}"
