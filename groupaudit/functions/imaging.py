@@ -26,31 +26,32 @@ def _paeth(a: int, b: int, c: int) -> int:
 
 
 def _unfilter(rows: np.ndarray, bpp: int) -> np.ndarray:
-    """Undo PNG scanline filters; ``rows`` holds the filter byte in column 0."""
+    """Undo PNG scanline filters; ``rows`` holds the filter byte in column 0.
+
+    None and Up are whole-row NumPy operations; Sub, Average and Paeth depend
+    on the reconstructed byte to the left, so they run as a byte loop.
+    """
     height, width = rows.shape[0], rows.shape[1] - 1
     out = np.zeros((height, width), dtype=np.uint8)
     prior = np.zeros(width, dtype=np.uint8)
     for y in range(height):
-        kind, line = rows[y, 0], rows[y, 1:]
+        kind, line = int(rows[y, 0]), rows[y, 1:]
         if kind == 0:
             cur = line.copy()
-        elif kind == 1:
-            cur = np.empty(width, dtype=np.uint8)
-            for ch in range(bpp):
-                cur[ch::bpp] = np.cumsum(line[ch::bpp], dtype=np.uint8)
         elif kind == 2:
             cur = line + prior
-        elif kind in (3, 4):
-            cur = line.astype(np.int32)
-            up = prior.astype(np.int32)
+        elif kind in (1, 3, 4):
+            raw, up, rec = line.tobytes(), prior.tobytes(), bytearray(width)
             for x in range(width):
-                left = int(cur[x - bpp]) if x >= bpp else 0
-                if kind == 3:
-                    pred = (left + int(up[x])) >> 1
+                left = rec[x - bpp] if x >= bpp else 0
+                if kind == 1:
+                    pred = left
+                elif kind == 3:
+                    pred = (left + up[x]) >> 1
                 else:
-                    pred = _paeth(left, int(up[x]), int(up[x - bpp]) if x >= bpp else 0)
-                cur[x] = (int(cur[x]) + pred) & 0xFF
-            cur = cur.astype(np.uint8)
+                    pred = _paeth(left, up[x], up[x - bpp] if x >= bpp else 0)
+                rec[x] = (raw[x] + pred) & 0xFF
+            cur = np.frombuffer(bytes(rec), dtype=np.uint8)
         else:
             raise ValueError("unknown PNG filter")
         out[y] = cur

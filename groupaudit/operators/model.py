@@ -81,7 +81,8 @@ def train_classifier(
     features_col: str = "scaled",
     weight_col: str = "fit_weight",
     reg_param: float = 1e-4,
-    max_iter: int = 200,
+    max_iter: int = 100,
+    tol: float = 1e-4,
     labels: Sequence[str] = REVIEWABLE_DIAGNOSES,
 ) -> LogisticRegressionModel:
     """Fit a weighted multinomial logistic regression on standardised features."""
@@ -97,7 +98,7 @@ def train_classifier(
         elasticNetParam=0.0,
         standardization=False,
         maxIter=max_iter,
-        tol=1e-6,
+        tol=tol,
     )
     return lr.fit(data)
 
