@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import struct
 import zlib
+from functools import lru_cache
 
 import numpy as np
 
@@ -119,6 +120,7 @@ def _bicubic(x: np.ndarray, a: float = -0.5) -> np.ndarray:
     return np.where(x < 1.0, near, np.where(x < 2.0, far, 0.0))
 
 
+@lru_cache(maxsize=256)
 def resample_weights(in_size: int, out_size: int) -> np.ndarray:
     """``(out, in)`` bicubic weights, widened when shrinking (antialiasing), rows summing to 1."""
     scale = in_size / out_size

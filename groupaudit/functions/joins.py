@@ -30,17 +30,6 @@ def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     return small
 
 
-def join_small(
-    rows: DataFrame,
-    small: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join a small aggregate onto row-level data, broadcasting it when its size allows."""
-    return rows.join(checked_broadcast(small, max_rows), on=on, how=how)
-
-
 def reuse(df: DataFrame) -> DataFrame:
     """Keep ``df`` in executor memory (spilling to disk) because the caller reads it several times.
 

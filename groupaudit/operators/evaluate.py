@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from groupaudit.config import (
-    FAIRNESS_ATTRIBUTES,
     GROUP_SEPARATOR,
     LOW_CONFIDENCE_ERROR,
     MISSING,
@@ -60,10 +59,6 @@ def group_metrics(scored: DataFrame, attributes=("age_x_sex", "sex_clean", "age_
     )
 
 
-def run_accuracy(scored: DataFrame) -> DataFrame:
-    return scored.groupBy("training_run_id").agg(F.avg(F.col("correct").cast("double")).alias("global_accuracy"))
-
-
 def run_scores(scored: DataFrame) -> DataFrame:
     """Per run: rows, accuracy, balanced accuracy (labels in truth) and macro recall (truth or predicted)."""
     roles = scored.select(

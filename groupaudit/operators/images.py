@@ -1,10 +1,10 @@
 """Image archive jobs: locate files, decode thumbnails, image features, decode failures.
 
 Decoding is the one step that needs Python; it runs in ``mapInArrow`` over the
-archive table with only ``path`` and ``content`` read, so file bytes are never
-shuffled: each file is decoded where it is read, and only its 18 features (or
-its thumbnail) travel on. Cases are attached afterwards by a join on the
-expected path.
+archive table with only ``path`` and ``content`` read. A large archive is
+decoded where it is read, so file bytes are not shuffled and only the 18
+features (or the thumbnail) travel on; cases are attached afterwards by a join
+on the expected path.
 """
 
 from __future__ import annotations
@@ -32,38 +32,61 @@ def image_files_of_kind(files: DataFrame, extension: str = IMAGE_EXTENSION) -> D
     return files.filter(F.col("path").endswith(extension))
 
 
+def _list_column(values: np.ndarray, valid: np.ndarray) -> pa.Array:
+    """An Arrow ``list<double>`` column from an ``(n, width)`` array; rows where ``valid`` is false are null."""
+    n, width = values.shape
+    offsets = pa.array(np.arange(0, (n + 1) * width, width, dtype=np.int32))
+    return pa.ListArray.from_arrays(offsets, pa.array(values.reshape(-1)), mask=pa.array(~valid))
+
+
 def _decode_batches(side: int, with_pixels: bool):
+    pixels_per_image = side * side
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = batch.column("path").to_pylist()
             contents = batch.column("content").to_pylist()
-            statuses, thumbs = [], []
-            for content in contents:
+            n = len(contents)
+            statuses = []
+            thumbs = np.zeros((n, pixels_per_image, 3))
+            valid = np.zeros(n, dtype=bool)
+            for i, content in enumerate(contents):
                 if not content:
                     statuses.append("empty")
-                    thumbs.append(None)
                     continue
                 rgb = decode_png_rgb(content)
                 if rgb is None:
                     statuses.append("undecodable")
-                    thumbs.append(None)
-                else:
-                    statuses.append("ok")
-                    thumbs.append(resize_rgb(rgb, side).reshape(-1, 3) / 255.0)
-            ok = [i for i, t in enumerate(thumbs) if t is not None]
-            features: list = [None] * len(paths)
-            if ok:
-                stats = channel_statistics(np.stack([thumbs[i] for i in ok]))
-                for row, i in enumerate(ok):
-                    features[i] = stats[row].tolist()
-            columns = {"path": paths, "decode_status": statuses, "features": features}
+                    continue
+                statuses.append("ok")
+                thumbs[i] = resize_rgb(rgb, side).reshape(-1, 3) / 255.0
+                valid[i] = True
+            features = np.zeros((n, FEATURE_COUNT))
+            if valid.any():
+                features[valid] = channel_statistics(thumbs[valid])
+            columns = [batch.column("path"), pa.array(statuses, pa.string()), _list_column(features, valid)]
+            names = ["path", "decode_status", "features"]
             if with_pixels:
-                columns["pixels"] = [t.reshape(-1).tolist() if t is not None else None for t in thumbs]
-            yield pa.RecordBatch.from_pydict(columns)
+                columns.append(_list_column(thumbs.reshape(n, -1), valid))
+                names.append("pixels")
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return run
 
 
+def spread_for_decoding(files: DataFrame) -> DataFrame:
+    """Give the decode stage at least one task per core.
+
+    A large archive is read in many splits and is decoded where it is read.
+    Only when the scan yields fewer partitions than the cluster has cores (a
+    small table stored as a single row group) are the rows dealt round-robin
+    to more partitions first; the shuffle is then small by construction.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores)
+    return files
+
+
 def decode_archive(files: DataFrame, side: int = THUMBNAIL_SIDE, with_pixels: bool = False) -> DataFrame:
     """Decode every file to ``decode_status`` ('ok', 'empty', 'undecodable') and 18 features.
 
@@ -73,7 +96,8 @@ def decode_archive(files: DataFrame, side: int = THUMBNAIL_SIDE, with_pixels: bo
     schema = "path string, decode_status string, features array<double>"
     if with_pixels:
         schema += ", pixels array<double>"
-    return files.select("path", "content").mapInArrow(_decode_batches(side, with_pixels), schema)
+    pairs = spread_for_decoding(files.select("path", "content"))
+    return pairs.mapInArrow(_decode_batches(side, with_pixels), schema)
 
 
 def image_thumbnails(files: DataFrame, side: int = THUMBNAIL_SIDE, extension: str = IMAGE_EXTENSION) -> DataFrame:

@@ -93,18 +93,6 @@ def value_counts(cases: DataFrame, attributes: Sequence[str] = VALUE_COUNT_ATTRI
     )
 
 
-def _complete_grid(counts: DataFrame, row_keys: Sequence[str], col_key: str, within: Sequence[str] = ()) -> DataFrame:
-    """Counts over every observed ``row_keys`` value × every observed ``col_key`` value, zeros filled.
-
-    Observed values are gathered with ``collect_set`` over the small count
-    table (per ``within`` partition) and exploded, so no cross join is planned.
-    """
-    scope = Window.partitionBy(*within) if within else Window.partitionBy()
-    rows = counts.select(*within, *row_keys, F.collect_set(col_key).over(scope).alias("_cols")).distinct()
-    grid = rows.select(*within, *row_keys, F.explode("_cols").alias(col_key))
-    return grid.join(counts, [*within, *row_keys, col_key], "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long"))
-
-
 CATEGORY_ATTRIBUTES = ("sex_clean", "age_group", "diagnosis")
 
 
