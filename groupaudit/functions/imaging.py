@@ -8,11 +8,17 @@ reports anything else, empty or truncated bytes included, as undecodable.
 
 from __future__ import annotations
 
+import sys
 import struct
 import zlib
 from functools import lru_cache
 
 import numpy as np
+from pyspark import cloudpickle
+
+# Functions of this module run in Python workers; ship them by value so the
+# workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}

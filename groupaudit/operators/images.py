@@ -9,6 +9,7 @@ on the expected path.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,11 @@ from pyspark.sql import functions as F
 
 from groupaudit.config import IMAGE_EXTENSION, IMAGE_ROOT, THUMBNAIL_SIDE
 from groupaudit.functions.imaging import channel_statistics, decode_png_rgb, resize_rgb
+from pyspark import cloudpickle
+
+# Functions of this module run in Python workers; ship them by value so the
+# workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FEATURE_COUNT = 18
 

@@ -8,21 +8,29 @@ micro-batch is scanned chunk by chunk, never held whole.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
+from pyspark import cloudpickle
 
+# Functions of this module run in Python workers; ship them by value so the
+# workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _best_row(chunks: Iterator[pd.DataFrame], seq_col: str) -> pd.Series | None:
-    best = None
+
+def _newest(chunks: Iterator[pd.DataFrame], seq_col: str) -> tuple[int | None, pd.DataFrame | None]:
+    """The largest sequence number among the chunks and the one-row frame holding it."""
+    best_seq, best = None, None
     for chunk in chunks:
-        if chunk.empty:
+        if len(chunk) == 0:
             continue
-        row = chunk.loc[chunk[seq_col].idxmax()]
-        if best is None or row[seq_col] > best[seq_col]:
-            best = row
-    return best
+        seqs = chunk[seq_col].to_numpy()
+        i = int(seqs.argmax())
+        if best_seq is None or int(seqs[i]) > best_seq:
+            best_seq, best = int(seqs[i]), chunk.iloc[i : i + 1]
+    return best_seq, best
 
 
 def latest_row_changes(seq_col: str, columns: Sequence[str]):
@@ -34,10 +42,10 @@ def latest_row_changes(seq_col: str, columns: Sequence[str]):
 
     def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         seen = state.get[0] if state.exists else None
-        best = _best_row(chunks, seq_col)
-        if best is not None and (seen is None or int(best[seq_col]) > seen):
-            state.update((int(best[seq_col]),))
-            yield pd.DataFrame([best[columns].to_list()], columns=columns)
+        best_seq, best = _newest(chunks, seq_col)
+        if best is not None and (seen is None or best_seq > seen):
+            state.update((best_seq,))
+            yield best[columns]
 
     return step
 
@@ -47,14 +55,15 @@ def status_count_deltas(seq_col: str = "review_seq", status_col: str = "review_s
 
     def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         seen, old_status = state.get if state.exists else (None, None)
-        best = _best_row(chunks, seq_col)
-        if best is None or (seen is not None and int(best[seq_col]) <= seen):
+        best_seq, best = _newest(chunks, seq_col)
+        if best is None or (seen is not None and best_seq <= seen):
             return
-        new_status = best[status_col]
+        new_status = best[status_col].iloc[0]
         new_status = None if pd.isna(new_status) else str(new_status)
-        state.update((int(best[seq_col]), new_status))
-        rows = [(old_status, -1)] if seen is not None else []
-        rows.append((new_status, 1))
-        yield pd.DataFrame(rows, columns=[status_col, "delta"])
+        state.update((best_seq, new_status))
+        if seen is None:
+            yield pd.DataFrame({status_col: [new_status], "delta": [1]})
+        else:
+            yield pd.DataFrame({status_col: [old_status, new_status], "delta": [-1, 1]})
 
     return step
