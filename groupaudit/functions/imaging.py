@@ -11,7 +11,6 @@ from __future__ import annotations
 import sys
 import struct
 import zlib
-from functools import lru_cache
 
 import numpy as np
 from pyspark import cloudpickle
@@ -126,9 +125,17 @@ def _bicubic(x: np.ndarray, a: float = -0.5) -> np.ndarray:
     return np.where(x < 1.0, near, np.where(x < 2.0, far, 0.0))
 
 
-@lru_cache(maxsize=256)
+_WEIGHTS: dict[tuple[int, int], np.ndarray] = {}
+
+
 def resample_weights(in_size: int, out_size: int) -> np.ndarray:
-    """``(out, in)`` bicubic weights, widened when shrinking (antialiasing), rows summing to 1."""
+    """``(out, in)`` bicubic weights, widened when shrinking (antialiasing), rows summing to 1.
+
+    Weights depend only on the two sizes, so each pair is computed once per worker.
+    """
+    cached = _WEIGHTS.get((in_size, out_size))
+    if cached is not None:
+        return cached
     scale = in_size / out_size
     filter_scale = max(scale, 1.0)
     support = 2.0 * filter_scale
@@ -141,6 +148,7 @@ def resample_weights(in_size: int, out_size: int) -> np.ndarray:
         total = taps.sum()
         if total != 0:
             weights[i, lo:hi] = taps / total
+    _WEIGHTS[(in_size, out_size)] = weights
     return weights
 
 

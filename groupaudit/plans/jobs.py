@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from groupaudit.operators import cases as case_ops
 from groupaudit.operators import queue as queue_ops
 from groupaudit.operators import reviews as review_ops
+from groupaudit.functions.joins import reuse
 from groupaudit.session import new_output_path
 from groupaudit.sources.tables import read_table
 
@@ -396,7 +397,7 @@ def rereview_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def workflow_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     from groupaudit.operators import evaluate, summary
 
-    the_cases = cases(spark, tables_dir)
+    the_cases = reuse(cases(spark, tables_dir))
     the_reviews = reviews(spark, tables_dir)
     queue = queue_ops.flag_review_queue(the_cases)
     with_status = queue_ops.attach_review_status(queue, the_reviews)

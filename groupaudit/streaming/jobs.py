@@ -48,10 +48,13 @@ def table_stream(
     return reader.parquet(source_dir)
 
 
-def _run(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def _run(*queries) -> None:
+    """Wait for started queries (they run concurrently) and raise the first failure."""
+    for query in queries:
+        query.awaitTermination()
+    for query in queries:
+        if query.exception() is not None:
+            raise query.exception()
 
 
 def _file_sink(df: DataFrame, out_dir: str, name: str, available_now: bool = True):
@@ -111,8 +114,7 @@ def review_store_stream(spark: SparkSession, source_dir: str, out_dir: str, max_
         "append",
         GroupStateTimeout.NoTimeout,
     )
-    _run(_file_sink(changes, out_dir, "store_changes"))
-    _run(_file_sink(post_quarantine(checked), out_dir, "quarantine"))
+    _run(_file_sink(changes, out_dir, "store_changes"), _file_sink(post_quarantine(checked), out_dir, "quarantine"))
 
 
 def post_quarantine(checked: DataFrame) -> DataFrame:
@@ -254,10 +256,8 @@ def adjudication_stream(
     """Judge form answers as they arrive against labels read once; append decisions and accepted reviews."""
     submissions = table_stream(spark, source_dir, "review_submissions", max_files_per_trigger)
     decisions = intake.adjudicate(submissions, cases)
-    _run(_file_sink(decisions, out_dir, "decisions"))
-    submissions_again = table_stream(spark, source_dir, "review_submissions", max_files_per_trigger)
-    accepted = intake.accepted_reviews(intake.adjudicate(submissions_again, cases))
-    _run(_file_sink(accepted, out_dir, "review_store"))
+    accepted = intake.accepted_reviews(intake.adjudicate(submissions, cases))
+    _run(_file_sink(decisions, out_dir, "decisions"), _file_sink(accepted, out_dir, "review_store"))
 
 
 def current_decisions(spark: SparkSession, out_dir: str) -> DataFrame:
