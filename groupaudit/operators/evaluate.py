@@ -20,6 +20,7 @@ from groupaudit.config import (
     WEAK_GROUP_CONFIDENCE,
     WEAK_GROUP_MIN_N,
 )
+from groupaudit.functions.joins import checked_broadcast
 from groupaudit.operators.queue import with_position
 
 PREDICTION_COLUMNS = ("training_run_id", "image", "final_diagnosis", "predicted_diagnosis", "confidence")
@@ -128,10 +129,11 @@ REREVIEW_COLUMNS = (
 def rereview_queue(scored: DataFrame, low_confidence: float = LOW_CONFIDENCE_ERROR, **thresholds) -> DataFrame:
     """Wrong predictions in a weak group or with low confidence, per run, with the reason.
 
-    The weak-group table (runs x groups) is small and is joined back by
-    ``(run, group)``; AQE broadcasts it at run time.
+    The weak-group table (runs x groups) is joined back by ``(run, group)``,
+    broadcast after a size check, so a group holding most rows is never a
+    skewed shuffle key.
     """
-    flags = weak_group_flags(scored, **thresholds).select("training_run_id", "age_x_sex", "weak")
+    flags = checked_broadcast(weak_group_flags(scored, **thresholds).select("training_run_id", "age_x_sex", "weak"))
     joined = scored.filter(~F.col("correct")).join(flags, ["training_run_id", "age_x_sex"], "left")
     low = F.coalesce(F.col("confidence") < low_confidence, F.lit(False))
     is_weak = F.coalesce(F.col("weak"), F.lit(False))

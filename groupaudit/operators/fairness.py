@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from groupaudit.config import FAIRNESS_ATTRIBUTES, REPRESENTATION_THRESHOLD
+from groupaudit.config import FAIRNESS_ATTRIBUTES, REPRESENTATION_THRESHOLD, REVIEWABLE_DIAGNOSES
 
 
 def attribute_counts(
@@ -213,3 +213,39 @@ def audit_risk_report(cases: DataFrame, attributes: Sequence[str] = FAIRNESS_ATT
         "largest_shift_group",
         shift_warning().alias("split_shift_warning"),
     ).orderBy("attribute", "split")
+
+
+def group_label_shift(
+    cases: DataFrame,
+    group_col: str = "age_x_sex",
+    labels: Sequence[str] = REVIEWABLE_DIAGNOSES,
+) -> DataFrame:
+    """Per group present in both splits: how far the test label mix drifts from the training one.
+
+    Label shares are taken within each (group, split) over rows whose
+    diagnosis is one of ``labels`` (the classes a model is trained on), aligned
+    over the union of labels with 0 for an absent one. Output: rows per split,
+    total variation distance, and the label with the largest gap (ties to the
+    smaller name) with that gap in percentage points. Everything is computed on
+    the ``(group, split, label)`` count table.
+    """
+    labelled = cases.filter(F.col("diagnosis").isin(*labels) & F.col("split").isin("train", "test"))
+    counts = labelled.groupBy(group_col, "split", "diagnosis").agg(F.count(F.lit(1)).alias("n"))
+    shares = counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(group_col, "split")))
+    aligned = shares.groupBy(group_col, "diagnosis").agg(
+        F.coalesce(F.sum(F.when(F.col("split") == "train", F.col("share"))), F.lit(0.0)).alias("p"),
+        F.coalesce(F.sum(F.when(F.col("split") == "test", F.col("share"))), F.lit(0.0)).alias("q"),
+        F.sum(F.when(F.col("split") == "train", F.col("n"))).alias("_train_n"),
+        F.sum(F.when(F.col("split") == "test", F.col("n"))).alias("_test_n"),
+    )
+    gap = F.abs(F.col("p") - F.col("q"))
+    per_group = aligned.groupBy(group_col).agg(
+        F.coalesce(F.sum("_train_n"), F.lit(0)).cast("long").alias("train_rows"),
+        F.coalesce(F.sum("_test_n"), F.lit(0)).cast("long").alias("test_rows"),
+        (F.sum(gap) / 2).alias("total_variation_distance"),
+        F.min_by("diagnosis", F.struct(-gap, F.col("diagnosis"))).alias("largest_shift_label"),
+        (F.lit(100.0) * F.max(gap)).alias("largest_shift_pp"),
+    )
+    return per_group.filter((F.col("train_rows") > 0) & (F.col("test_rows") > 0)).orderBy(
+        F.desc("total_variation_distance"), group_col
+    )

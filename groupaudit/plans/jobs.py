@@ -188,6 +188,12 @@ def audit_risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fairness.audit_risk_report(cases(spark, tables_dir))
 
 
+def group_label_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from groupaudit.operators import fairness
+
+    return fairness.group_label_shift(cases(spark, tables_dir))
+
+
 def split_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     from groupaudit.operators import profile
 
