@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from groupaudit.config import MAX_TRAIN_ROWS, MAX_VALIDATION_ROWS
 from groupaudit.operators import evaluate, model
+from groupaudit.functions.joins import reuse
 from groupaudit.operators.intake import accepted_reviews, adjudicate
 from groupaudit.plans import jobs, training
 from groupaudit.session import new_output_path
@@ -53,7 +54,8 @@ def weighted_model_fairness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Both fits use the same sample and split; only the group weights differ.
     """
-    inputs = _inputs(spark, tables_dir)
+    cases, reviews, metadata, files = _inputs(spark, tables_dir)
+    inputs = (reuse(cases), reviews, metadata, files)
     weighted = training.run_training(spark, *inputs, use_group_weights=True, run_id="weighted")
     plain = training.run_training(spark, *inputs, use_group_weights=False, run_id="unweighted")
     both = evaluate.group_metrics(weighted.scored.unionByName(plain.scored), ("age_x_sex",))
@@ -85,8 +87,10 @@ def review_training_rounds(
     after ``max_rounds``. Returns one metrics row per round.
     """
     cases, reviews, metadata, files = _inputs(spark, tables_dir)
+    # Both are read in every round; keep them instead of recomputing the joins.
+    cases = reuse(cases)
     submissions = read_table(spark, tables_dir, "review_submissions").filter(F.col("form") == "rereview")
-    decisions = adjudicate(submissions, cases)
+    decisions = reuse(adjudicate(submissions, cases))
     out = new_output_path(spark, "review_rounds")
     store = reviews
     rounds = []

@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groupaudit.config import IMAGE_EXTENSION, IMAGE_ROOT, MAX_TRAIN_ROWS, MAX_VALIDATION_ROWS, SEED
-from groupaudit.functions.joins import checked_broadcast
+from groupaudit.functions.joins import checked_broadcast, materialize, reuse
 from groupaudit.operators import evaluate, images, model, weights
-from groupaudit.session import checkpoint_root
 
 
 @dataclass
@@ -63,11 +62,11 @@ def run_training(
         frame = frame.withColumn("sample_weight", F.lit(1.0))
     sample = weights.training_sample(frame, max_train_rows, max_validation_rows, seed)
     feats = features_for(sample, metadata, files)
-    scaled = model.standardize(feats).checkpoint()
+    scaled = materialize(model.standardize(feats))
     fitted = model.train_classifier(scaled.filter(F.col("part") == "train"))
     validation = scaled.filter(F.col("part") == "validation")
     predicted = model.predict_confidence(fitted, validation)
-    scored = predicted.select(
+    scored = reuse(predicted.select(
         F.lit(run_id).alias("training_run_id"),
         "image",
         "final_diagnosis",
@@ -77,7 +76,7 @@ def run_training(
         "sex_clean",
         "age_x_sex",
         "correct",
-    )
+    ))
     metrics = evaluate.group_metrics(scored)
     weak = evaluate.weak_groups(scored)
     rereview = evaluate.rereview_queue(scored)
@@ -113,6 +112,3 @@ def write_run(run: TrainingRun, out_dir: str) -> None:
     evaluate.order_rereview(run.rereview).write.mode("append").partitionBy("training_run_id").parquet(f"{out_dir}/rereview")
     run.group_metrics.write.mode("append").partitionBy("training_run_id").parquet(f"{out_dir}/group_metrics")
 
-
-def default_output(spark: SparkSession) -> str:
-    return f"{checkpoint_root(spark)}/training_runs"
