@@ -12,6 +12,7 @@ decode step.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +56,7 @@ def run_training(
     run_id: str | None = None,
 ) -> TrainingRun:
     """Run one training round and return its parts; nothing is written."""
-    run_id = run_id or spark.range(1).select(F.date_format(F.current_timestamp(), "yyyyMMdd'T'HHmmss'Z'")).first()[0]
+    run_id = run_id or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
     weighted = weights.training_weights(cases, reviews)
     frame = weights.training_frame(weighted)
     if not use_group_weights:

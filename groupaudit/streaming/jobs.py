@@ -1,12 +1,15 @@
 """Streaming jobs: keep the review store, its counts and the queue current as data arrives.
 
-Each job reads an input table as a file stream with its declared schema and
-writes through Spark's file sink, whose metadata log makes every committed
-micro-batch visible exactly once, even when a batch is replayed after a
-failure. Progress and operator state live in the checkpoint folder, so
-calling a job again with the same output folder resumes where it stopped.
-The current result is then a batch read of the sink, which any reader may run
-after any micro-batch.
+Each job reads an input table as a file stream with its declared schema.
+Append-only outputs go through Spark's file sink, whose metadata log makes
+every committed micro-batch visible exactly once, even when a batch is
+replayed after a failure. "Newest row per case" is a streaming ``max_by``
+aggregation whose state Spark keeps; each micro-batch's updates are published
+to a new folder and readers take the newest row over all of them, which a
+replayed batch cannot change. Progress and operator state live in the
+checkpoint folder, so calling a job again with the same output folder resumes
+where it stopped. The current result is a batch read of the published rows,
+which any reader may run after any micro-batch.
 
 The ``*_stream`` functions take explicit source and output folders; the
 ``(spark, tables_dir)`` jobs run them to completion on a fresh output folder
@@ -15,6 +18,9 @@ and return the result.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +33,7 @@ from groupaudit.operators.reviews import latest_by_key
 from groupaudit.plans import jobs as batch_jobs
 from groupaudit.session import new_output_path
 from groupaudit.sources.tables import SCHEMAS, simple_schema
-from groupaudit.streaming.state import latest_row_changes, status_count_deltas
+from groupaudit.streaming.state import status_count_deltas
 
 
 def table_stream(
@@ -65,6 +71,32 @@ def _file_sink(df: DataFrame, out_dir: str, name: str, available_now: bool = Tru
     return writer.start(f"{out_dir}/{name}")
 
 
+def _latest_sink(df: DataFrame, key: str, seq: str, columns: Sequence[str], out_dir: str, name: str):
+    """Keep the newest row per ``key`` in Spark state and publish each micro-batch's updates.
+
+    The aggregation runs in update mode; every micro-batch writes the rows it
+    changed to a new folder under ``<out_dir>/<name>``. Readers take the newest
+    row per key over all published rows, so a micro-batch replayed after a
+    failure (same rows, another folder) changes nothing, and nothing is ever
+    deleted.
+    """
+    values = [c for c in columns if c != key]
+    newest = df.groupBy(key).agg(F.max_by(F.struct(*values), F.col(seq)).alias("_row")).select(
+        key, *[F.col(f"_row.{c}").alias(c) for c in values]
+    )
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("errorifexists").parquet(f"{out_dir}/{name}/epoch={epoch}/attempt={uuid.uuid4().hex}")
+
+    return (
+        newest.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
+        .foreachBatch(publish)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def _read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
@@ -107,14 +139,10 @@ def review_store_stream(spark: SparkSession, source_dir: str, out_dir: str, max_
     posts = table_stream(spark, source_dir, "review_posts", max_files_per_trigger)
     checked = posts.withColumn("problem", intake.post_problem())
     records = intake.post_records(checked).withColumnRenamed("review_seq", "post_id").select(*STORE_COLUMNS)
-    changes = records.groupBy("image").applyInPandasWithState(
-        latest_row_changes("post_id", STORE_COLUMNS),
-        STORE_SCHEMA,
-        T.StructType([T.StructField("post_id", T.LongType())]),
-        "append",
-        GroupStateTimeout.NoTimeout,
+    _run(
+        _latest_sink(records, "image", "post_id", STORE_COLUMNS, out_dir, "store_changes"),
+        _file_sink(post_quarantine(checked), out_dir, "quarantine"),
     )
-    _run(_file_sink(changes, out_dir, "store_changes"), _file_sink(post_quarantine(checked), out_dir, "quarantine"))
 
 
 def post_quarantine(checked: DataFrame) -> DataFrame:
@@ -153,17 +181,6 @@ def stream_post_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 REVIEW_ROW_COLUMNS = tuple(f.name for f in SCHEMAS["label_reviews"].fields)
 
 
-def latest_review_changes(reviews: DataFrame) -> DataFrame:
-    """Per image, the review row whenever a larger ``review_seq`` arrives."""
-    return reviews.groupBy("image").applyInPandasWithState(
-        latest_row_changes("review_seq", REVIEW_ROW_COLUMNS),
-        SCHEMAS["label_reviews"],
-        T.StructType([T.StructField("review_seq", T.LongType())]),
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-
-
 def status_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int | None = None) -> None:
     """Maintain per-status case counts as ``(status, delta)`` rows: -1 old status, +1 new one."""
     reviews = table_stream(spark, source_dir, "label_reviews", max_files_per_trigger)
@@ -222,7 +239,7 @@ def stream_daily_review_volume(spark: SparkSession, tables_dir: str) -> DataFram
 def queue_status_stream(spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int | None = None) -> None:
     """Track each image's newest review as decisions stream in."""
     reviews = table_stream(spark, source_dir, "label_reviews", max_files_per_trigger)
-    _run(_file_sink(latest_review_changes(reviews), out_dir, "review_changes"))
+    _run(_latest_sink(reviews, "image", "review_seq", REVIEW_ROW_COLUMNS, out_dir, "review_changes"))
 
 
 def current_queue_status(spark: SparkSession, queue: DataFrame, out_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Per-key state functions for ``applyInPandasWithState``.
 
 State is the smallest thing that decides the outcome: the largest sequence
-number seen per key (and the status it carried, for counting). Input rows of a
+number seen per key and the status it carried, so a count can be moved from
+the old status to the new one. Input rows of a
 key arrive as an iterator of pandas chunks, so a hot key with many rows in a
 micro-batch is scanned chunk by chunk, never held whole.
 """
@@ -9,7 +10,7 @@ micro-batch is scanned chunk by chunk, never held whole.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
@@ -33,23 +34,6 @@ def _newest(chunks: Iterator[pd.DataFrame], seq_col: str) -> tuple[int | None, p
     return best_seq, best
 
 
-def latest_row_changes(seq_col: str, columns: Sequence[str]):
-    """Emit a key's newest row whenever it beats the largest sequence number seen before.
-
-    A late row with a smaller sequence number, or a replayed copy, emits nothing.
-    """
-    columns = list(columns)
-
-    def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen = state.get[0] if state.exists else None
-        best_seq, best = _newest(chunks, seq_col)
-        if best is not None and (seen is None or best_seq > seen):
-            state.update((best_seq,))
-            yield best[columns]
-
-    return step
-
-
 def status_count_deltas(seq_col: str = "review_seq", status_col: str = "review_status"):
     """Emit ``(status, delta)`` pairs: -1 for a key's previous status, +1 for its new one."""
 
