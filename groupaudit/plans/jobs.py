@@ -130,7 +130,8 @@ def export_review_store_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     from groupaudit.sources.tables import REVIEW_SCHEMA
 
     out = new_output_path(spark, "review_store_csv")
-    write_csv(latest_reviews(spark, tables_dir), out)
+    # The target folder is this run's own, so overwriting it removes nothing else.
+    write_csv(latest_reviews(spark, tables_dir), out, overwrite=True)
     return read_csv_by_header(spark, out, REVIEW_SCHEMA)
 
 

@@ -52,9 +52,13 @@ CSV_READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a header CSV folder, replacing whatever the target folder held."""
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, overwrite: bool = False) -> None:
+    """Write a header CSV folder.
+
+    An existing folder is refused unless ``overwrite`` is set; callers set it
+    only for a target folder they own.
+    """
+    df.write.mode("overwrite" if overwrite else "errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -30,7 +30,7 @@ def test_csv_round_trip_is_exact(spark, tmp_path):
     df = spark.createDataFrame(rows, REVIEW_SCHEMA)
     out = str(tmp_path / "store")
     write_csv(df, out)
-    write_csv(df, out)
+    write_csv(df, out, overwrite=True)
     back = {r.image: r for r in read_csv_by_header(spark, out, REVIEW_SCHEMA).collect()}
     assert len(back) == len(rows)
     for image, _, _, _, _, _, note, when, seq in rows:

@@ -54,6 +54,7 @@ def posts(spark, bodies):
 
 
 def test_post_validity(spark):
+    # Made up for the test, including deliberately broken bodies.
     bodies = [
         json.dumps({"image": "LX1"}),
         json.dumps({"image": ""}),
@@ -130,3 +131,14 @@ def test_decision_table(spark):
     assert (got[11].review_status, got[11].reviewer_confidence) == ("exclude from training", "high")
     assert got[2].reviewed_age == "50-59" and got[2].reviewed_sex == "male" and got[2].reviewed_at == T0
     assert got[1].review_status is None and got[1].reviewed_at is None
+
+
+def test_rerunning_the_same_posts_gives_the_same_store(spark):
+    store = spark.createDataFrame([review("LX1", 100), review("LX9", 3)], REVIEW_SCHEMA)
+    # Made-up posts, one of them a client retry of the same body.
+    bodies = [json.dumps({"image": "LX1", "reviewer_notes": "first"}), json.dumps({"image": "LX9"}),
+              json.dumps({"image": "LX1", "reviewer_notes": "first"})]
+    once, _ = ingest_posts(store, posts(spark, bodies))
+    twice, _ = ingest_posts(once.drop("from_post"), posts(spark, bodies))
+    key = lambda r: (r.image, r.review_seq, r.reviewer_notes)
+    assert sorted(map(key, once.collect())) == sorted(map(key, twice.collect()))

@@ -52,6 +52,7 @@ def test_status_counts_stream_equals_batch_after_restart(spark, tmp_path):
 
 
 def post_rows():
+    # Made-up posts; every 13th body is deliberately truncated, every 17th lacks an image.
     bodies = []
     for pid in range(1, 41):
         image = "hot" if pid % 4 == 0 else f"c{pid % 5}"
