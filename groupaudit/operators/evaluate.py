@@ -242,3 +242,38 @@ def rereview_outcomes(queue: DataFrame, decisions: DataFrame, runs: DataFrame |
         F.count_if(F.col("_outcome") == "rejected_only").alias("rejected_only"),
         F.count_if(F.col("_outcome") == "untouched").alias("untouched"),
     )
+
+
+def group_calibration(scored: DataFrame, bins: int = 10, group_col: str = "age_x_sex") -> DataFrame:
+    """Per run and group: accuracy, mean confidence, their gap and the expected calibration error.
+
+    Confidence is cut into ``bins`` equal bins on [0, 1] (1.0 falls in the
+    last); the error is ``sum_b n_b / n * |accuracy_b - confidence_b|`` over
+    rows with a confidence. A positive gap means the model is over-confident
+    for the group. Both levels are aggregations on small per-bin tables.
+    """
+    rated = scored.filter(F.col("confidence").isNotNull()).withColumn(
+        "_bin", F.least(F.greatest(F.floor(F.col("confidence") * bins), F.lit(0)), F.lit(bins - 1))
+    )
+    per_bin = rated.groupBy("training_run_id", group_col, "_bin").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.avg(F.col("correct").cast("double")).alias("_acc"),
+        F.avg("confidence").alias("_conf"),
+    )
+    ece = per_bin.groupBy("training_run_id", group_col).agg(
+        (F.sum(F.col("_n") * F.abs(F.col("_acc") - F.col("_conf"))) / F.sum("_n")).alias("expected_calibration_error")
+    )
+    overall = scored.groupBy("training_run_id", group_col).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.col("correct").cast("double")).alias("accuracy"),
+        F.avg("confidence").alias("mean_confidence"),
+    )
+    return overall.join(ece, ["training_run_id", group_col], "left").select(
+        "training_run_id",
+        group_col,
+        "n",
+        "accuracy",
+        "mean_confidence",
+        (F.col("mean_confidence") - F.col("accuracy")).alias("calibration_gap"),
+        "expected_calibration_error",
+    )

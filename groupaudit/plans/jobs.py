@@ -379,6 +379,12 @@ def rereview_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluate.rereview_page(evaluate.rereview_queue(scored), runs=scored)
 
 
+def group_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from groupaudit.operators import evaluate
+
+    return evaluate.group_calibration(_scored(spark, tables_dir))
+
+
 def group_accuracy_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     from groupaudit.operators import evaluate
 
