@@ -25,15 +25,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from groupaudit.functions.cleaning import strip_unicode, utc_day
 from groupaudit.operators import intake, queue as queue_ops
-from groupaudit.operators.reviews import latest_by_key
+from groupaudit.operators.reviews import latest_by_key, review_status_counts
 from groupaudit.plans import jobs as batch_jobs
 from groupaudit.session import new_output_path
 from groupaudit.sources.tables import SCHEMAS, simple_schema
-from groupaudit.streaming.state import status_count_deltas
 
 
 def table_stream(
@@ -182,22 +180,20 @@ REVIEW_ROW_COLUMNS = tuple(f.name for f in SCHEMAS["label_reviews"].fields)
 
 
 def status_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int | None = None) -> None:
-    """Maintain per-status case counts as ``(status, delta)`` rows: -1 old status, +1 new one."""
+    """Keep each case's current review in Spark state and publish the cases whose review changed."""
     reviews = table_stream(spark, source_dir, "label_reviews", max_files_per_trigger)
-    deltas = reviews.groupBy("image").applyInPandasWithState(
-        status_count_deltas(),
-        "review_status string, delta long",
-        "review_seq long, review_status string",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    _run(_file_sink(deltas, out_dir, "status_deltas"))
+    _run(_latest_sink(reviews, "image", "review_seq", REVIEW_ROW_COLUMNS, out_dir, "review_changes"))
+
+
+def current_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each case's current review after the micro-batches committed so far."""
+    changes = _read_sink(spark, f"{out_dir}/review_changes", SCHEMAS["label_reviews"])
+    return latest_by_key(changes, "image", "review_seq", list(REVIEW_ROW_COLUMNS))
 
 
 def current_status_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    deltas = _read_sink(spark, f"{out_dir}/status_deltas", simple_schema("review_status string, delta long"))
-    counts = deltas.groupBy("review_status").agg(F.sum("delta").alias("cases"))
-    return counts.filter(F.col("cases") > 0)
+    """Cases per current review status; a null status is its own row."""
+    return review_status_counts(current_reviews(spark, out_dir))
 
 
 def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,8 +240,7 @@ def queue_status_stream(spark: SparkSession, source_dir: str, out_dir: str, max_
 
 def current_queue_status(spark: SparkSession, queue: DataFrame, out_dir: str) -> DataFrame:
     """The queue with each row's newest streamed review, or 'pending'."""
-    changes = _read_sink(spark, f"{out_dir}/review_changes", SCHEMAS["label_reviews"])
-    with_status = queue_ops.attach_review_status(queue, changes)
+    with_status = queue_ops.attach_review_status(queue, current_reviews(spark, out_dir))
     return with_status.select(
         "image", "diagnosis", "age_x_sex", "review_reason", "priority_score", "review_status", "reviewed_diagnosis", "review_seq"
     )
