@@ -20,9 +20,16 @@ PROFILE_COLUMNS = ("image", "age_approx", "age", "age_group", "sex", "sex_clean"
 
 
 def split_sizes(cases: DataFrame) -> DataFrame:
-    """Rows per split plus an 'all' row with the total."""
-    counted = cases.rollup("split").agg(F.count(F.lit(1)).alias("rows"), F.grouping("split").alias("_g"))
-    return counted.select(F.when(F.col("_g") == 1, F.lit("all")).otherwise(F.col("split")).alias("split"), "rows")
+    """Rows per split plus an 'all' row with the total (0 for an empty table).
+
+    The total is a global aggregate of the small per-split table, so it exists
+    even without rows, and the scan and its shuffle are shared by both parts.
+    """
+    per_split = cases.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
+    total = per_split.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows")).select(
+        F.lit("all").alias("split"), "rows"
+    )
+    return per_split.unionByName(total)
 
 
 def column_profile(cases: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS) -> DataFrame:
