@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from groupaudit.config import REVIEW_COLUMNS
 from groupaudit.functions.cleaning import blank_to_null
+from groupaudit.functions.joins import reuse
 from groupaudit.operators.reviews import latest_by_key, latest_reviews
 
 POST_FIELDS = (
@@ -77,9 +78,10 @@ def ingest_posts(store: DataFrame, posts: DataFrame) -> tuple[DataFrame, DataFra
 
     The store is reduced to its latest row per image; every image with a valid
     post is replaced whole by its latest valid post (largest ``post_id``).
-    ``from_post`` tells which rows came from posts.
+    ``from_post`` tells which rows came from posts. The classified posts feed
+    both results, so they are kept rather than parsed twice.
     """
-    classified = classify_posts(posts)
+    classified = reuse(classify_posts(posts))
     records = post_records(classified)
     newest = latest_by_key(records, "image", "review_seq", list(REVIEW_COLUMNS)).select(*REVIEW_COLUMNS)
     current = latest_reviews(store)

@@ -12,12 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groupaudit.functions.joins import reuse
 from groupaudit.operators import cases as case_ops
+from groupaudit.operators import evaluate, fairness, images, model, profile, quality, summary, weights
 from groupaudit.operators import queue as queue_ops
 from groupaudit.operators import reviews as review_ops
-from groupaudit.functions.joins import reuse
+from groupaudit.operators.intake import accepted_reviews, adjudicate, ingest_posts
+from groupaudit.plans import training
 from groupaudit.session import new_output_path
-from groupaudit.sources.tables import read_table
+from groupaudit.sources.exports import read_csv_by_header, write_csv, write_json_records
+from groupaudit.sources.reviews import read_review_store
+from groupaudit.sources.tables import REVIEW_SCHEMA, read_table
 
 
 # ---------------------------------------------------------------- inputs
@@ -89,8 +94,6 @@ def export_queue_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the first queue page as JSON lines, one object per row with nulls kept; return it read back."""
     page = queue_ops.queue_page(_queue_with_status(spark, tables_dir))
     out = new_output_path(spark, "queue_json")
-    from groupaudit.sources.exports import write_json_records
-
     write_json_records(page, out)
     back = spark.read.text(out)
     return back.select(
@@ -119,16 +122,11 @@ def approx_reviewed_cases_daily(spark: SparkSession, tables_dir: str) -> DataFra
 
 def conformed_review_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The review log conformed to the fixed review columns; empty with that schema if absent."""
-    from groupaudit.sources.reviews import read_review_store
-
     return read_review_store(spark, f"{tables_dir.rstrip('/')}/label_reviews.parquet")
 
 
 def export_review_store_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the current review per case as header CSV and return the folder read back."""
-    from groupaudit.sources.exports import read_csv_by_header, write_csv
-    from groupaudit.sources.tables import REVIEW_SCHEMA
-
     out = new_output_path(spark, "review_store_csv")
     # The target folder is this run's own, so overwriting it removes nothing else.
     write_csv(latest_reviews(spark, tables_dir), out, overwrite=True)
@@ -141,8 +139,6 @@ def ingest_review_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both results are written as new folders under the work folder; the merged
     store is returned read back.
     """
-    from groupaudit.operators.intake import ingest_posts
-
     merged, quarantine = ingest_posts(reviews(spark, tables_dir), read_table(spark, tables_dir, "review_posts"))
     out = new_output_path(spark, "review_store")
     quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
@@ -152,8 +148,6 @@ def ingest_review_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def adjudicate_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge review-form answers; append accepted decisions to a review store in submission order."""
-    from groupaudit.operators.intake import accepted_reviews, adjudicate
-
     decisions = adjudicate(read_table(spark, tables_dir, "review_submissions"), cases(spark, tables_dir))
     out = new_output_path(spark, "adjudicated")
     decisions.write.mode("errorifexists").parquet(f"{out}/decisions")
@@ -166,110 +160,74 @@ def adjudicate_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def representation_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import fairness
-
     return fairness.representation_metrics(cases(spark, tables_dir))
 
 
 def group_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import fairness
-
     return fairness.group_parity(cases(spark, tables_dir))
 
 
 def split_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import fairness
-
     return fairness.split_shift(cases(spark, tables_dir))
 
 
 def audit_risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import fairness
-
     return fairness.audit_risk_report(cases(spark, tables_dir))
 
 
 def group_label_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import fairness
-
     return fairness.group_label_shift(cases(spark, tables_dir))
 
 
 def split_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import profile
-
     return profile.split_sizes(cases(spark, tables_dir))
 
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import profile
-
     return profile.column_profile(cases(spark, tables_dir))
 
 
 def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import profile
-
     return profile.duplicate_keys(read_table(spark, tables_dir, "lesion_metadata"))
 
 
 def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import profile
-
     return profile.split_summary(cases(spark, tables_dir))
 
 
 def value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import profile
-
     return profile.value_counts(cases(spark, tables_dir))
 
 
 def category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import profile
-
     return profile.category_counts(cases(spark, tables_dir))
 
 
 def age_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import profile
-
     return profile.age_histogram(cases(spark, tables_dir))
 
 
 def label_by_group_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import profile
-
     return profile.label_by_group_pct(cases(spark, tables_dir))
 
 
 def age_by_split_sex_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import profile
-
     return profile.age_by_split_sex_counts(cases(spark, tables_dir))
 
 
 def age_sex_share_of_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import profile
-
     return profile.age_sex_share_of_split(cases(spark, tables_dir))
 
 
 def approx_age_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import quality
-
     return quality.approx_age_quantiles(case_ops.clean_demographics(read_table(spark, tables_dir, "lesion_metadata")))
 
 
 def split_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import quality
-
     return quality.split_leakage(read_table(spark, tables_dir, "lesion_metadata"))
 
 
 def orphan_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import quality
-
     return quality.orphan_labels(read_table(spark, tables_dir, "lesion_metadata"), read_table(spark, tables_dir, "lesion_truth"))
 
 
@@ -277,60 +235,42 @@ def orphan_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import weights
-
     return weights.training_weights(cases(spark, tables_dir), reviews(spark, tables_dir))
 
 
 def _frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import weights
-
     return weights.training_frame(weights.training_weights(cases(spark, tables_dir), reviews(spark, tables_dir)))
 
 
 def capped_class_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import weights
-
     return weights.capped_class_sample(_frame(spark, tables_dir)).select("image", "final_diagnosis", "sample_weight")
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import weights
-
     return weights.stratified_split(_frame(spark, tables_dir)).select("image", "final_diagnosis", "part")
 
 
 def balanced_class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import weights
-
     return weights.balanced_class_weights(_frame(spark, tables_dir)).select(
         "image", "final_diagnosis", "sample_weight", "class_weight", "fit_weight"
     )
 
 
 def training_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import weights
-
     return weights.training_sample(_frame(spark, tables_dir)).select(
         "image", "final_diagnosis", "part", "sample_weight", "class_weight", "fit_weight"
     )
 
 
 def label_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import quality
-
     return quality.label_corrections(cases(spark, tables_dir), reviews(spark, tables_dir))
 
 
 def disagreement_rate_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import quality
-
     return quality.disagreement_rate_by_group(cases(spark, tables_dir), reviews(spark, tables_dir))
 
 
 def weighted_group_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import quality, weights
-
     return quality.weighted_group_shares(weights.training_weights(cases(spark, tables_dir), reviews(spark, tables_dir)))
 
 
@@ -338,34 +278,24 @@ def weighted_group_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import evaluate
-
     return evaluate.predictions_with_groups(read_table(spark, tables_dir, "model_predictions"), cases(spark, tables_dir))
 
 
 def group_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import evaluate
-
     return evaluate.group_metrics(_scored(spark, tables_dir))
 
 
 def run_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import evaluate
-
     distinct = read_table(spark, tables_dir, "model_predictions").dropDuplicates()
     return evaluate.run_scores(distinct.withColumn("correct", F.col("predicted_diagnosis") == F.col("final_diagnosis")))
 
 
 def weak_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import evaluate
-
     return evaluate.weak_groups(_scored(spark, tables_dir))
 
 
 def rereview_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-review queue of every past run, written partitioned by run and returned in order."""
-    from groupaudit.operators import evaluate
-
     out = new_output_path(spark, "rereview")
     evaluate.rereview_queue(_scored(spark, tables_dir)).write.mode("errorifexists").partitionBy("training_run_id").parquet(out)
     back = spark.read.parquet(out).select(*evaluate.REREVIEW_COLUMNS)
@@ -373,34 +303,23 @@ def rereview_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rereview_page(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import evaluate
-
     scored = _scored(spark, tables_dir)
     return evaluate.rereview_page(evaluate.rereview_queue(scored), runs=scored)
 
 
 def group_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import evaluate
-
     return evaluate.group_calibration(_scored(spark, tables_dir))
 
 
 def group_accuracy_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import evaluate
-
     return evaluate.group_accuracy_gap(evaluate.group_metrics(_scored(spark, tables_dir), ("age_x_sex",)))
 
 
 def run_group_accuracy_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import evaluate
-
     return evaluate.run_group_accuracy_trend(evaluate.group_metrics(_scored(spark, tables_dir), ("age_x_sex",)))
 
 
 def rereview_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import evaluate
-    from groupaudit.operators.intake import adjudicate
-
     the_cases = cases(spark, tables_dir)
     scored = evaluate.predictions_with_groups(read_table(spark, tables_dir, "model_predictions"), the_cases)
     decisions = adjudicate(read_table(spark, tables_dir, "review_submissions"), the_cases)
@@ -408,8 +327,6 @@ def rereview_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def workflow_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import evaluate, summary
-
     the_cases = reuse(cases(spark, tables_dir))
     the_reviews = reviews(spark, tables_dir)
     queue = queue_ops.flag_review_queue(the_cases)
@@ -427,52 +344,38 @@ def _image_inputs(spark: SparkSession, tables_dir: str):
 
 
 def image_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import images
-
     return images.image_lookup(*_image_inputs(spark, tables_dir))
 
 
 def image_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Image status and 18 features per case, written as one row per case and read back."""
-    from groupaudit.operators import images
-
     out = new_output_path(spark, "image_features")
     images.image_features(*_image_inputs(spark, tables_dir)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
 def image_thumbnails(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import images
-
     return images.image_thumbnails(read_table(spark, tables_dir, "image_files"))
 
 
 def image_decode_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Empty or undecodable image files, written as a quarantine list for repair and read back."""
-    from groupaudit.operators import images
-
     out = new_output_path(spark, "image_quarantine")
     images.image_decode_failures(read_table(spark, tables_dir, "image_files")).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
 def missing_images_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import images
-
     meta, files = _image_inputs(spark, tables_dir)
     return images.missing_images_by_group(images.image_features(meta, files), case_ops.clean_demographics(meta))
 
 
 def one_hot_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import model
-
     demo = case_ops.clean_demographics(read_table(spark, tables_dir, "lesion_metadata"))
     return demo.select("image", "split", "age_group", "sex_clean", model.one_hot().alias("onehot"))
 
 
 def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.plans import training
-
     meta, files = _image_inputs(spark, tables_dir)
     return training.features_for(_frame(spark, tables_dir), meta, files).select(
         "image", "final_diagnosis", "features", "feature_names"
@@ -480,9 +383,6 @@ def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from groupaudit.operators import model, weights
-    from groupaudit.plans import training
-
     meta, files = _image_inputs(spark, tables_dir)
     split = weights.stratified_split(_frame(spark, tables_dir))
     return model.standardize(training.features_for(split, meta, files)).select("image", "part", "final_diagnosis", "scaled")
