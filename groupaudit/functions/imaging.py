@@ -34,8 +34,9 @@ def _paeth(a: int, b: int, c: int) -> int:
 def _unfilter(rows: np.ndarray, bpp: int) -> np.ndarray:
     """Undo PNG scanline filters; ``rows`` holds the filter byte in column 0.
 
-    None and Up are whole-row NumPy operations; Sub, Average and Paeth depend
-    on the reconstructed byte to the left, so they run as a byte loop.
+    None, Up and Sub are whole-row NumPy operations (Sub is a running sum per
+    channel that wraps at 256); Average and Paeth depend on the reconstructed
+    byte to the left through a non-linear step, so they run as a byte loop.
     """
     height, width = rows.shape[0], rows.shape[1] - 1
     out = np.zeros((height, width), dtype=np.uint8)
@@ -46,13 +47,15 @@ def _unfilter(rows: np.ndarray, bpp: int) -> np.ndarray:
             cur = line.copy()
         elif kind == 2:
             cur = line + prior
-        elif kind in (1, 3, 4):
+        elif kind == 1:
+            cur = np.empty(width, dtype=np.uint8)
+            for channel in range(bpp):
+                cur[channel::bpp] = np.cumsum(line[channel::bpp], dtype=np.uint8)
+        elif kind in (3, 4):
             raw, up, rec = line.tobytes(), prior.tobytes(), bytearray(width)
             for x in range(width):
                 left = rec[x - bpp] if x >= bpp else 0
-                if kind == 1:
-                    pred = left
-                elif kind == 3:
+                if kind == 3:
                     pred = (left + up[x]) >> 1
                 else:
                     pred = _paeth(left, up[x], up[x - bpp] if x >= bpp else 0)

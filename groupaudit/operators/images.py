@@ -87,10 +87,14 @@ def spread_for_decoding(files: DataFrame) -> DataFrame:
     small table stored as a single row group) are the rows dealt round-robin
     to more partitions first; the shuffle is then small by construction.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        return files.repartition(cores)
-    return files
+    try:
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        splits = files.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the cluster context (Spark Connect)
+        # keep the scan's own splits.
+        return files
+    return files.repartition(cores) if splits < cores else files
 
 
 def decode_archive(files: DataFrame, side: int = THUMBNAIL_SIDE, with_pixels: bool = False) -> DataFrame:

@@ -39,12 +39,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     fresh local one only when neither is configured.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Spark Connect sessions have no local context; the setting is all there is.
+        context = None
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="groupaudit-")
-        spark.sparkContext.setCheckpointDir(root)
+        if context is not None:
+            context.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
+    elif context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
