@@ -178,3 +178,79 @@ def missing_images_by_group(features: DataFrame, demographics: DataFrame) -> Dat
     return per_group.withColumn(
         "unusable_pct", F.lit(100.0) * (F.col("absent_images") + F.col("corrupt_images")) / F.col("cases")
     )
+
+
+def _resize_decoded_batches(side: int):
+    """Resize images already decoded by Spark's image source (BGR or grey bytes) and compute features."""
+    pixels_per_image = side * side
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            heights = batch.column("height").to_pylist()
+            widths = batch.column("width").to_pylist()
+            channels = batch.column("nChannels").to_pylist()
+            data = batch.column("data").to_pylist()
+            n = len(heights)
+            statuses = []
+            thumbs = np.zeros((n, pixels_per_image, 3))
+            valid = np.zeros(n, dtype=bool)
+            for i in range(n):
+                h, w, c, raw = heights[i], widths[i], channels[i], data[i]
+                if not raw or h is None or h < 1 or w < 1 or c not in (1, 3, 4):
+                    statuses.append("undecodable")
+                    continue
+                pixels = np.frombuffer(raw, dtype=np.uint8).reshape(h, w, c)
+                rgb = np.repeat(pixels, 3, axis=2) if c == 1 else pixels[:, :, 2::-1]
+                thumbs[i] = resize_rgb(rgb, side).reshape(-1, 3) / 255.0
+                valid[i] = True
+                statuses.append("ok")
+            features = np.zeros((n, FEATURE_COUNT))
+            if valid.any():
+                features[valid] = channel_statistics(thumbs[valid])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("path"), pa.array(statuses, pa.string()), _list_column(features, valid)],
+                names=["path", "decode_status", "features"],
+            )
+
+    return run
+
+
+def decode_image_folder(spark, folder: str, file_glob: str = "*.jpg", side: int = THUMBNAIL_SIDE) -> DataFrame:
+    """Decode an archive stored as image files with Spark's image source, then resize and describe.
+
+    The JVM decoder (any format it reads, JPEG and PNG included) runs on the
+    executors that read each file; only the resize and the 18 statistics run
+    in Python, on Arrow batches. Files that fail to decode are kept with
+    status 'undecodable'. Paths are as Spark reports them (``file:/...``).
+    """
+    decoded = (
+        spark.read.format("image")
+        .option("dropInvalid", "false")
+        .option("pathGlobFilter", file_glob)
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+    )
+    rows = decoded.select(
+        F.col("image.origin").alias("path"), "image.height", "image.width", "image.nChannels", "image.data"
+    )
+    return rows.mapInArrow(_resize_decoded_batches(side), "path string, decode_status string, features array<double>")
+
+
+def image_features_from_folder(
+    metadata: DataFrame, decoded: DataFrame, root: str, extension: str = ".jpg"
+) -> DataFrame:
+    """Per distinct (image, split): status and features from a decoded image folder (see above)."""
+    keys = case_keys(metadata).withColumn("_path", expected_path(root, extension))
+    joined = keys.join(decoded.withColumnRenamed("path", "_path"), "_path", "left")
+    status = (
+        F.when(F.col("decode_status").isNull(), F.lit("absent"))
+        .when(F.col("decode_status") == "ok", F.lit("ok"))
+        .otherwise(F.lit("corrupt"))
+    )
+    zeros = F.array_repeat(F.lit(0.0), FEATURE_COUNT)
+    return joined.select(
+        "image",
+        "split",
+        status.alias("image_status"),
+        F.when(F.col("decode_status") == "ok", F.col("features")).otherwise(zeros).alias("features"),
+    )

@@ -133,3 +133,27 @@ def test_image_features_status_and_zeros(spark):
     assert got["none"] == ("absent", [0.0] * 18)
     failures = {r.path: r.reason for r in image_decode_failures(files).collect()}
     assert failures == {"file:/archive/lesions/train/broken.png": "undecodable", "file:/archive/lesions/train/empty.png": "empty"}
+
+
+def test_image_folder_matches_the_archive_table(spark, tmp_path):
+    import datetime as dt
+
+    folder = tmp_path / "lesions" / "train"
+    folder.mkdir(parents=True)
+    images = {"a": gradient(9, 13), "b": gradient(14, 6), "c": (np.arange(7 * 8).reshape(7, 8) * 3 % 256).astype(np.uint8)}
+    rows = []
+    for name, pixels in images.items():
+        data = encode_png(pixels, (4, 1, 2))
+        (folder / f"{name}.png").write_bytes(data)
+        rows.append((f"file:/archive/lesions/train/{name}.png", dt.datetime(2025, 1, 1), len(data), data))
+    # A made-up damaged file.
+    (folder / "d.png").write_bytes(encode_png(gradient(8, 8))[:40])
+    from groupaudit.operators.images import decode_archive, decode_image_folder
+
+    from_folder = {r.path.rsplit("/", 1)[-1]: r for r in decode_image_folder(spark, str(tmp_path / "lesions"), "*.png").collect()}
+    table = spark.createDataFrame(rows, "path string, modificationTime timestamp, length long, content binary")
+    from_table = {r.path.rsplit("/", 1)[-1]: r for r in decode_archive(table).collect()}
+    assert from_folder["d.png"].decode_status == "undecodable"
+    for name in ("a.png", "b.png", "c.png"):
+        assert from_folder[name].decode_status == "ok"
+        assert from_folder[name].features == pytest.approx(from_table[name].features, abs=1e-12)
