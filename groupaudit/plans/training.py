@@ -84,27 +84,56 @@ def run_training(
     return TrainingRun(run_id, sample, scaled, fitted, scored, metrics, weak, rereview)
 
 
+RUN_METRICS = (
+    "training_rows",
+    "validation_rows",
+    "feature_count",
+    "accuracy",
+    "balanced_accuracy",
+    "macro_recall",
+    "weak_group_count",
+    "post_training_rereview_count",
+)
+COUNT_METRICS = {"training_rows", "validation_rows", "feature_count", "weak_group_count", "post_training_rereview_count"}
+
+
+def _long(df: DataFrame, **named) -> DataFrame:
+    """One aggregation of ``df`` as ``(metric, value)`` rows."""
+    row = df.agg(*[expr.cast("double").alias(name) for name, expr in named.items()])
+    pairs = F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).alias("value")) for n in named])
+    return row.select(F.explode(pairs).alias("m")).select("m.*")
+
+
 def run_metrics(run: TrainingRun) -> DataFrame:
-    """The eight run metrics as one row, with the run id."""
+    """The eight run metrics as one row, with the run id.
+
+    Each source is aggregated once into ``(metric, value)`` rows; the union is
+    pivoted into a single row in one job, without joining one-row tables.
+    """
     scores = evaluate.run_scores(run.scored)
-    counts = run.sample.agg(
-        F.count_if(F.col("part") == "train").alias("training_rows"),
-        F.count_if(F.col("part") == "validation").alias("validation_rows"),
-    )
-    weak_n = run.weak_groups.agg(F.count(F.lit(1)).alias("weak_group_count"))
-    rereview_n = run.rereview.agg(F.count(F.lit(1)).alias("post_training_rereview_count"))
-    return (
-        scores.select(
-            F.col("training_run_id"),
-            F.col("accuracy"),
-            F.col("balanced_accuracy"),
-            F.col("macro_recall"),
-        )
-        .withColumn("training_rows", counts.select("training_rows").scalar())
-        .withColumn("validation_rows", counts.select("validation_rows").scalar())
-        .withColumn("feature_count", F.lit(len(model.FEATURE_NAMES)))
-        .withColumn("weak_group_count", weak_n.select("weak_group_count").scalar())
-        .withColumn("post_training_rereview_count", rereview_n.select("post_training_rereview_count").scalar())
+    parts = [
+        _long(
+            scores,
+            accuracy=F.first("accuracy"),
+            balanced_accuracy=F.first("balanced_accuracy"),
+            macro_recall=F.first("macro_recall"),
+        ),
+        _long(
+            run.sample,
+            training_rows=F.count_if(F.col("part") == "train"),
+            validation_rows=F.count_if(F.col("part") == "validation"),
+            feature_count=F.lit(len(model.FEATURE_NAMES)),
+        ),
+        _long(run.weak_groups, weak_group_count=F.count(F.lit(1))),
+        _long(run.rereview, post_training_rereview_count=F.count(F.lit(1))),
+    ]
+    long = parts[0]
+    for part in parts[1:]:
+        long = long.unionByName(part)
+    wide = long.groupBy().pivot("metric", list(RUN_METRICS)).agg(F.first("value"))
+    return wide.select(
+        F.lit(run.run_id).alias("training_run_id"),
+        *[(F.col(m).cast("long") if m in COUNT_METRICS else F.col(m)).alias(m) for m in RUN_METRICS],
     )
 
 
