@@ -10,8 +10,6 @@ falls back to a shuffle join, where adaptive execution splits skewed keys.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +20,9 @@ from groupaudit.config import BROADCAST_MAX_ROWS
 def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Return ``small`` marked for broadcast if it has at most ``max_rows`` rows.
 
-    The table is cached first so counting it does not compute it twice.
+    The table is cached first so counting it does not compute it twice; the
+    count is one short job over an aggregate. Beyond the limit the plain table
+    is returned and the join shuffles.
     """
     small = small.cache()
     if small.count() <= max_rows:
@@ -42,9 +42,11 @@ def reuse(df: DataFrame) -> DataFrame:
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
 
-    For results that are expensive to recompute (decoded image features):
-    their lineage no longer reaches back to the scans, so a lost executor
-    costs a re-read of the checkpoint, not a recomputation.
+    For inputs an operator reads several times: the sampling steps (whose
+    plans would otherwise repeat the whole upstream plan for every use) and
+    the scaled image features. The lineage no longer reaches back to the
+    scans, so a lost executor costs a re-read of the checkpoint, not a
+    recomputation.
     """
     from groupaudit.session import checkpoint_root
 
