@@ -114,3 +114,36 @@ def weighted_group_shares(weights: DataFrame) -> DataFrame:
         "held_out_rows",
     )
 
+
+
+def reviewer_agreement_by_group(cases: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per group of training rows: how often the latest reviewed label agrees with the original label.
+
+    Only rows whose case's latest review names a diagnosis (not null, not
+    empty) count. Labels compare exactly. The confidence mix shows how sure
+    reviewers were; anything outside 'high', 'medium', 'low' (null included)
+    counts as other.
+    """
+    train = cases.filter(F.col("split") == "train").select("image", "diagnosis", "age_x_sex")
+    latest = latest_reviews(reviews).select(
+        "image", F.col("reviewed_diagnosis").alias("_reviewed"), F.col("reviewer_confidence").alias("_confidence")
+    ).filter(F.col("_reviewed").isNotNull() & (F.col("_reviewed") != ""))
+    joined = train.join(latest, "image")
+    confidence = F.col("_confidence")
+    return joined.groupBy("age_x_sex").agg(
+        F.count(F.lit(1)).alias("reviewed_rows"),
+        F.count_if(F.col("_reviewed") == F.col("diagnosis")).alias("agreeing_rows"),
+        F.count_if(confidence == "high").alias("high_confidence_rows"),
+        F.count_if(confidence == "medium").alias("medium_confidence_rows"),
+        F.count_if(confidence == "low").alias("low_confidence_rows"),
+        F.count_if(~F.coalesce(confidence.isin("high", "medium", "low"), F.lit(False))).alias("other_confidence_rows"),
+    ).withColumn("agreement_pct", F.lit(100.0) * F.col("agreeing_rows") / F.col("reviewed_rows")).select(
+        "age_x_sex",
+        "reviewed_rows",
+        "agreeing_rows",
+        "agreement_pct",
+        "high_confidence_rows",
+        "medium_confidence_rows",
+        "low_confidence_rows",
+        "other_confidence_rows",
+    )

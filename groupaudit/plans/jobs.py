@@ -270,6 +270,10 @@ def disagreement_rate_by_group(spark: SparkSession, tables_dir: str) -> DataFram
     return quality.disagreement_rate_by_group(cases(spark, tables_dir), reviews(spark, tables_dir))
 
 
+def reviewer_agreement_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.reviewer_agreement_by_group(cases(spark, tables_dir), reviews(spark, tables_dir))
+
+
 def weighted_group_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.weighted_group_shares(weights.training_weights(cases(spark, tables_dir), reviews(spark, tables_dir)))
 
