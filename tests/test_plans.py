@@ -45,3 +45,28 @@ def test_lookup_reads_only_paths(spark, medium_tables, capsys):
 def test_cases_read_only_declared_columns(spark, medium_tables, capsys):
     text = plan_text(jobs.clean_demographics(spark, medium_tables), capsys)
     assert "anatom_site" not in text and "lesion_id" not in text
+
+
+def test_checked_broadcast_falls_back_to_a_shuffle_join(spark, capsys):
+    from groupaudit.functions.joins import checked_broadcast
+
+    big = spark.range(0, 5000).withColumnRenamed("id", "k")
+    small = spark.range(0, 50).withColumnRenamed("id", "k").selectExpr("k", "1 AS v")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan_text(big.join(checked_broadcast(small), "k"), capsys)
+        assert "BroadcastHashJoin" not in plan_text(big.join(checked_broadcast(small, max_rows=10), "k"), capsys)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_single_split_archive_is_spread_over_cores(spark):
+    from groupaudit.operators.images import spread_for_decoding
+
+    one = spark.range(0, 100).coalesce(1)
+    spread = spread_for_decoding(one)
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism or spark.sparkContext.defaultParallelism == 1
+    many = spark.range(0, 100, numPartitions=spark.sparkContext.defaultParallelism * 2)
+    assert spread_for_decoding(many).rdd.getNumPartitions() == many.rdd.getNumPartitions()
