@@ -112,6 +112,9 @@ def review_training_rounds(
         answered = answered.withColumn("review_seq", F.col("review_seq") + offset)
         store.unionByName(answered.select(*store.columns)).write.mode("errorifexists").parquet(f"{out}/stores/round={number}")
         store = spark.read.parquet(f"{out}/stores/round={number}")
+    # The result is read back from the written rounds, so the kept inputs can go.
+    cases.unpersist()
+    decisions.unpersist()
     return spark.read.parquet(f"{out}/rounds").filter(F.col("round").isin(rounds)).select(
         "round",
         "training_run_id",
