@@ -34,6 +34,7 @@ def cases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored review log."""
     return read_table(spark, tables_dir, "label_reviews")
 
 
@@ -48,6 +49,7 @@ def load_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned sex, numeric age, age group and their intersection per metadata row."""
     meta = read_table(spark, tables_dir, "lesion_metadata")
     return case_ops.clean_demographics(meta).select(
         "image", "split", "age_approx", "sex", "sex_clean", "age", "age_group", "age_x_sex"
@@ -55,6 +57,7 @@ def clean_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One diagnosis per ground-truth row."""
     truth = read_table(spark, tables_dir, "lesion_truth")
     return case_ops.decode_labels(truth).select("image", "split", "diagnosis")
 
@@ -63,30 +66,37 @@ def decode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training cases a human should review first, highest priority first."""
     return queue_ops.review_queue(cases(spark, tables_dir))
 
 
 def review_queue_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 50 queued cases by reason, smallest groups and rarest cells first."""
     return queue_ops.review_queue_by_reason(cases(spark, tables_dir))
 
 
 def review_queue_with_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The review queue with each case's latest stored review, or 'pending'."""
     return queue_ops.review_queue_with_status(cases(spark, tables_dir), reviews(spark, tables_dir))
 
 
 def _queue_with_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The unordered queue with review status, shared by the page jobs."""
     return queue_ops.attach_review_status(queue_ops.flag_review_queue(cases(spark, tables_dir)), reviews(spark, tables_dir))
 
 
 def queue_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 100 pending queue rows."""
     return queue_ops.queue_page(_queue_with_status(spark, tables_dir))
 
 
 def blinded_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next five pending cases, without labels or review content."""
     return queue_ops.blinded_batch(_queue_with_status(spark, tables_dir))
 
 
 def review_coverage_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Queued, pending and reviewed rows per age x sex group."""
     return queue_ops.review_coverage_by_group(_queue_with_status(spark, tables_dir))
 
 
@@ -105,18 +115,22 @@ def export_queue_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest stored review per case."""
     return review_ops.latest_reviews(reviews(spark, tables_dir))
 
 
 def most_reviewed_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 cases with the most stored reviews."""
     return review_ops.most_reviewed_cases(reviews(spark, tables_dir))
 
 
 def review_store_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid, null, empty and invalid values per checked review column."""
     return review_ops.review_store_validation(reviews(spark, tables_dir), read_table(spark, tables_dir, "lesion_metadata"))
 
 
 def approx_reviewed_cases_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct reviewed cases per UTC day and overall."""
     return review_ops.approx_reviewed_cases_daily(reviews(spark, tables_dir))
 
 
@@ -160,74 +174,92 @@ def adjudicate_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def representation_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How evenly each split spreads over the demographic groups."""
     return fairness.representation_metrics(cases(spark, tables_dir))
 
 
 def group_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per group, train and test shares against uniform and pooled baselines."""
     return fairness.group_parity(cases(spark, tables_dir))
 
 
 def split_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the test split's group mix drifts from the training split's."""
     return fairness.split_shift(cases(spark, tables_dir))
 
 
 def audit_risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Graded imbalance and train/test shift per split and attribute."""
     return fairness.audit_risk_report(cases(spark, tables_dir))
 
 
 def group_label_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per age x sex group, drift of the label mix between the splits."""
     return fairness.group_label_shift(cases(spark, tables_dir))
 
 
 def split_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Case rows per split and in total."""
     return profile.split_sizes(cases(spark, tables_dir))
 
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type, missing values and distinct values of the case columns."""
     return profile.column_profile(cases(spark, tables_dir))
 
 
 def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Surplus rows per (split, image) and rows whose image repeats."""
     return profile.duplicate_keys(read_table(spark, tables_dir, "lesion_metadata"))
 
 
 def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, distinct cases, missing values and age statistics per split."""
     return profile.split_summary(cases(spark, tables_dir))
 
 
 def value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and within-split shares per value of each attribute."""
     return profile.value_counts(cases(spark, tables_dir))
 
 
 def category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts per value and split with each value's display position."""
     return profile.category_counts(cases(spark, tables_dir))
 
 
 def age_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age density per split on 20 shared bins."""
     return profile.age_histogram(cases(spark, tables_dir))
 
 
 def label_by_group_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each training diagnosis falling in each sex and age group."""
     return profile.label_by_group_pct(cases(spark, tables_dir))
 
 
 def age_by_split_sex_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age group against split and sex, zero counts included."""
     return profile.age_by_split_sex_counts(cases(spark, tables_dir))
 
 
 def age_sex_share_of_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each age group and sex cell as a percentage of its split."""
     return profile.age_sex_share_of_split(cases(spark, tables_dir))
 
 
 def approx_age_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate age quartiles and 90th percentile per split and sex."""
     return quality.approx_age_quantiles(case_ops.clean_demographics(read_table(spark, tables_dir, "lesion_metadata")))
 
 
 def split_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Case ids in both splits and whether their demographics agree."""
     return quality.split_leakage(read_table(spark, tables_dir, "lesion_metadata"))
 
 
 def orphan_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per split, cases without a truth row and truth rows without a case."""
     return quality.orphan_labels(read_table(spark, tables_dir, "lesion_metadata"), read_table(spark, tables_dir, "lesion_truth"))
 
 
@@ -235,46 +267,56 @@ def orphan_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group-aware sample weights of the training rows after applying reviews."""
     return weights.training_weights(cases(spark, tables_dir), reviews(spark, tables_dir))
 
 
 def _frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct trainable cases the sampling jobs start from."""
     return weights.training_frame(weights.training_weights(cases(spark, tables_dir), reviews(spark, tables_dir)))
 
 
 def capped_class_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training frame capped to the row budget with a minimum per label."""
     return weights.capped_class_sample(_frame(spark, tables_dir)).select("image", "final_diagnosis", "sample_weight")
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An exact-size, label-stratified train/validation split of the frame."""
     return weights.stratified_split(_frame(spark, tables_dir)).select("image", "final_diagnosis", "part")
 
 
 def balanced_class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class-balanced weights multiplied into the sample weights."""
     return weights.balanced_class_weights(_frame(spark, tables_dir)).select(
         "image", "final_diagnosis", "sample_weight", "class_weight", "fit_weight"
     )
 
 
 def training_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The capped, split frame with class-balanced fit weights."""
     return weights.training_sample(_frame(spark, tables_dir)).select(
         "image", "final_diagnosis", "part", "sample_weight", "class_weight", "fit_weight"
     )
 
 
 def label_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per (original, final) label pair changed by reviews."""
     return quality.label_corrections(cases(spark, tables_dir), reviews(spark, tables_dir))
 
 
 def disagreement_rate_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per group, the share of reviewed cases disputed or held out."""
     return quality.disagreement_rate_by_group(cases(spark, tables_dir), reviews(spark, tables_dir))
 
 
 def reviewer_agreement_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per group, how often the reviewed label agrees with the original."""
     return quality.reviewer_agreement_by_group(cases(spark, tables_dir), reviews(spark, tables_dir))
 
 
 def weighted_group_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each group's share of rows against its share of sample weight."""
     return quality.weighted_group_shares(weights.training_weights(cases(spark, tables_dir), reviews(spark, tables_dir)))
 
 
@@ -282,19 +324,23 @@ def weighted_group_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct past predictions with the cases' groups and correctness."""
     return evaluate.predictions_with_groups(read_table(spark, tables_dir, "model_predictions"), cases(spark, tables_dir))
 
 
 def group_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored cases, accuracy and mean confidence per run and group."""
     return evaluate.group_metrics(_scored(spark, tables_dir))
 
 
 def run_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy, balanced accuracy and macro recall per run."""
     distinct = read_table(spark, tables_dir, "model_predictions").dropDuplicates()
     return evaluate.run_scores(distinct.withColumn("correct", F.col("predicted_diagnosis") == F.col("final_diagnosis")))
 
 
 def weak_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age x sex groups each run serves badly."""
     return evaluate.weak_groups(_scored(spark, tables_dir))
 
 
@@ -307,23 +353,28 @@ def rereview_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rereview_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 200 re-review rows of the latest run."""
     scored = _scored(spark, tables_dir)
     return evaluate.rereview_page(evaluate.rereview_queue(scored), runs=scored)
 
 
 def group_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and group, confidence against accuracy and the calibration error."""
     return evaluate.group_calibration(_scored(spark, tables_dir))
 
 
 def group_accuracy_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, the best and worst served groups and their gap."""
     return evaluate.group_accuracy_gap(evaluate.group_metrics(_scored(spark, tables_dir), ("age_x_sex",)))
 
 
 def run_group_accuracy_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each group's accuracy against its previous run."""
     return evaluate.run_group_accuracy_trend(evaluate.group_metrics(_scored(spark, tables_dir), ("age_x_sex",)))
 
 
 def rereview_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What happened to the latest run's re-review queue, per reason."""
     the_cases = cases(spark, tables_dir)
     scored = evaluate.predictions_with_groups(read_table(spark, tables_dir, "model_predictions"), the_cases)
     decisions = adjudicate(read_table(spark, tables_dir, "review_submissions"), the_cases)
@@ -331,6 +382,7 @@ def rereview_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def workflow_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row status of the review workflow."""
     the_cases = reuse(cases(spark, tables_dir))
     the_reviews = reviews(spark, tables_dir)
     queue = queue_ops.flag_review_queue(the_cases)
@@ -344,10 +396,12 @@ def workflow_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _image_inputs(spark: SparkSession, tables_dir: str):
+    """The metadata and archive tables read by the image jobs."""
     return read_table(spark, tables_dir, "lesion_metadata"), read_table(spark, tables_dir, "image_files")
 
 
 def image_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each case's archive path, or null when no file exists."""
     return images.image_lookup(*_image_inputs(spark, tables_dir))
 
 
@@ -359,6 +413,7 @@ def image_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def image_thumbnails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every archived image decoded into a 32 x 32 RGB thumbnail."""
     return images.image_thumbnails(read_table(spark, tables_dir, "image_files"))
 
 
@@ -370,16 +425,19 @@ def image_decode_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def missing_images_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per split and group, cases without a usable image."""
     meta, files = _image_inputs(spark, tables_dir)
     return images.missing_images_by_group(images.image_features(meta, files), case_ops.clean_demographics(meta))
 
 
 def one_hot_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fixed-vocabulary one-hot encoding of age group and sex."""
     demo = case_ops.clean_demographics(read_table(spark, tables_dir, "lesion_metadata"))
     return demo.select("image", "split", "age_group", "sex_clean", model.one_hot().alias("onehot"))
 
 
 def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 30 named model features per training-frame case."""
     meta, files = _image_inputs(spark, tables_dir)
     return training.features_for(_frame(spark, tables_dir), meta, files).select(
         "image", "final_diagnosis", "features", "feature_names"
@@ -387,6 +445,7 @@ def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features z-scored with the training part's statistics."""
     meta, files = _image_inputs(spark, tables_dir)
     split = weights.stratified_split(_frame(spark, tables_dir))
     return model.standardize(training.features_for(split, meta, files)).select("image", "part", "final_diagnosis", "scaled")
