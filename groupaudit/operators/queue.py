@@ -236,3 +236,46 @@ def review_coverage_by_group(queue_with_status: DataFrame) -> DataFrame:
         .withColumn("reviewed_rows", F.col("queue_rows") - F.col("pending_rows"))
         .withColumn("reviewed_pct", F.lit(100.0) * F.col("reviewed_rows") / F.col("queue_rows"))
     )
+
+
+DEFAULT_THRESHOLD_GRID = tuple(
+    (rep, rare) for rep in (0.5, 0.6, 0.7, 0.8, 0.9, 1.0) for rare in (5, 10, 25, 50)
+)
+
+
+def queue_threshold_sensitivity(cases: DataFrame, grid=DEFAULT_THRESHOLD_GRID) -> DataFrame:
+    """Queue rows per reason for each (representation, rare-cell) threshold pair of ``grid``.
+
+    The rules only read cell-level values (group, label, group ratio, cell
+    size), so they are evaluated on the cell table: each cell row is repeated
+    once per threshold pair with ``explode`` and its row count summed per
+    reason. The data is scanned and aggregated once for the whole grid.
+    """
+    train = cases.filter(F.col("split") == "train")
+    cells = train.groupBy("age_x_sex", "age_group", "sex_clean", "diagnosis").agg(F.count(F.lit(1)).alias("_rows"))
+    everything = Window.partitionBy()
+    cells = (
+        cells.withColumn("_group_n", F.sum("_rows").over(Window.partitionBy("age_x_sex")))
+        .withColumn("_total", F.sum("_rows").over(everything))
+        .withColumn("_groups", F.size(F.collect_set("age_x_sex").over(everything)))
+        .withColumn("age_x_sex_ratio_to_uniform", (F.col("_group_n") / F.col("_total")) / (F.lit(1.0) / F.col("_groups")))
+        .withColumn("diagnosis_age_x_sex_n", F.when(F.col("diagnosis").isNotNull(), F.col("_rows")))
+    )
+    pairs = F.array(
+        *[F.struct(F.lit(float(rep)).alias("representation_threshold"), F.lit(int(rare)).alias("rare_combo_threshold")) for rep, rare in grid]
+    )
+    expanded = cells.select("*", F.explode(pairs).alias("_t")).select("*", "_t.*")
+    reason = (
+        F.when((F.col("sex_clean") == MISSING) | (F.col("age_group") == MISSING), F.lit(REASON_MISSING))
+        .when(F.col("age_x_sex_ratio_to_uniform") < F.col("representation_threshold"), F.lit(REASON_UNDERREPRESENTED))
+        .when(F.col("diagnosis_age_x_sex_n") < F.col("rare_combo_threshold"), F.lit(REASON_RARE))
+    )
+    flagged = expanded.withColumn("review_reason", reason)
+    return flagged.groupBy("representation_threshold", "rare_combo_threshold").agg(
+        F.coalesce(F.sum(F.when(F.col("review_reason").isNotNull(), F.col("_rows"))), F.lit(0)).cast("long").alias("queue_rows"),
+        F.coalesce(F.sum(F.when(F.col("review_reason") == REASON_MISSING, F.col("_rows"))), F.lit(0)).cast("long").alias("missing_rows"),
+        F.coalesce(F.sum(F.when(F.col("review_reason") == REASON_UNDERREPRESENTED, F.col("_rows"))), F.lit(0)).cast("long").alias(
+            "underrepresented_rows"
+        ),
+        F.coalesce(F.sum(F.when(F.col("review_reason") == REASON_RARE, F.col("_rows"))), F.lit(0)).cast("long").alias("rare_rows"),
+    )

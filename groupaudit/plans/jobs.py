@@ -80,6 +80,11 @@ def review_queue_with_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return queue_ops.review_queue_with_status(cases(spark, tables_dir), reviews(spark, tables_dir))
 
 
+def queue_threshold_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Queue rows per reason over a grid of representation and rare-cell thresholds."""
+    return queue_ops.queue_threshold_sensitivity(cases(spark, tables_dir))
+
+
 def _queue_with_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The unordered queue with review status, shared by the page jobs."""
     return queue_ops.attach_review_status(queue_ops.flag_review_queue(cases(spark, tables_dir)), reviews(spark, tables_dir))
