@@ -83,3 +83,14 @@ def test_capped_sample_on_the_largest_tables(spark, medium_tables):
         kept = sum(min(n, 812) for n in per_label.values())
         assert len(rows) == min(kept, 6500)
     assert len({r.image for r in rows}) == len(rows)
+
+
+def test_threshold_grid_agrees_with_the_queue_at_default_thresholds(spark, medium_tables):
+    grid = {(r.representation_threshold, r.rare_combo_threshold): r for r in jobs.queue_threshold_sensitivity(spark, medium_tables).collect()}
+    row = grid[(0.8, 25)]
+    queue = jobs.review_queue(spark, medium_tables).groupBy("review_reason").count().collect()
+    per_reason = {r.review_reason: r["count"] for r in queue}
+    assert row.queue_rows == sum(per_reason.values())
+    assert row.missing_rows == per_reason.get("missing age or sex metadata", 0)
+    assert row.underrepresented_rows == per_reason.get("underrepresented age x sex group", 0)
+    assert row.rare_rows == per_reason.get("rare diagnosis within age x sex group", 0)
