@@ -55,7 +55,8 @@ def bucket_directory(keys: DataFrame, capacity: int, bits: int = DIRECTORY_BITS)
     prefix = F.expr(f"shiftrightunsigned(slot, {bits} - depth)")
     doubled = slots.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(bits)))).withColumn("bucket", prefix)
     full = doubled.groupBy("depth", "bucket").agg(F.sum("held").alias("held"))
-    fits = doubled.drop("held").join(full, ["depth", "bucket"]).filter((F.col("held") <= capacity) | (F.col("depth") == bits))
+    # Twice as many rows as the directory has slots, at most.
+    fits = doubled.drop("held").join(F.broadcast(full), ["depth", "bucket"]).filter((F.col("held") <= capacity) | (F.col("depth") == bits))
     return fits.groupBy("slot").agg(F.min_by(F.struct("depth", "bucket"), "depth").alias("b")).select("slot", "b.depth", "b.bucket")
 
 
