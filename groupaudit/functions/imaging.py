@@ -1,9 +1,9 @@
 """Per-image helpers run inside Arrow batches on executors: PNG decode, resize, statistics.
 
 Spark's image source reads files, but the archive arrives as a table of file
-bytes, so decoding happens in Python workers. The decoder covers
-non-interlaced 8-bit PNG (grey, RGB, palette, with or without alpha) and
-reports anything else, empty or truncated bytes included, as undecodable.
+bytes, so decoding happens in Python workers. The decoder covers PNG of every
+colour type and bit depth, interlaced or not, and reports anything else, empty
+or truncated bytes included, as undecodable.
 """
 
 from __future__ import annotations
@@ -21,6 +21,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+_DEPTHS = {0: (1, 2, 4, 8, 16), 2: (8, 16), 3: (1, 2, 4, 8), 4: (8, 16), 6: (8, 16)}
+
+# First column and row, and the steps between columns and rows, of each interlace pass.
+_WHOLE = [(0, 0, 1, 1)]
+_PASSES = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)]
 
 
 def _paeth(a: int, b: int, c: int) -> int:
@@ -68,6 +73,34 @@ def _unfilter(rows: np.ndarray, bpp: int) -> np.ndarray:
     return out
 
 
+def _samples(rows: np.ndarray, width: int, channels: int, depth: int) -> np.ndarray:
+    """Sample values of unfiltered rows as ``(h, w, channels)``."""
+    if depth == 16:
+        values = rows.reshape(len(rows), -1, 2).astype(np.uint16)
+        values = values[:, :, 0] << 8 | values[:, :, 1]
+    elif depth == 8:
+        values = rows
+    else:
+        bits = np.unpackbits(rows, axis=1).reshape(len(rows), -1, depth)
+        values = bits @ (1 << np.arange(depth)[::-1]).astype(np.uint8)
+    return values[:, : width * channels].reshape(len(rows), width, channels)
+
+
+def _pixels(raw: bytes, width: int, height: int, channels: int, depth: int, interlaced: bool) -> np.ndarray:
+    """All samples of an image from its decompressed data; raises ValueError if there is too little."""
+    out = np.zeros((height, width, channels), dtype=np.uint16 if depth == 16 else np.uint8)
+    place = 0
+    for left, top, across, down in _PASSES if interlaced else _WHOLE:
+        columns, lines = -(-(width - left) // across), -(-(height - top) // down)
+        if columns <= 0 or lines <= 0:
+            continue
+        stride = -(-columns * channels * depth // 8) + 1
+        rows = np.frombuffer(raw, dtype=np.uint8, count=lines * stride, offset=place).reshape(lines, stride)
+        place += lines * stride
+        out[top::down, left::across] = _samples(_unfilter(rows, max(1, channels * depth // 8)), columns, channels, depth)
+    return out
+
+
 def decode_png_rgb(data: bytes | None) -> np.ndarray | None:
     """Decode PNG bytes to an ``(h, w, 3)`` uint8 RGB array, or None if they do not decode.
 
@@ -100,22 +133,23 @@ def decode_png_rgb(data: bytes | None) -> np.ndarray | None:
         if not ended or header is None:
             return None
         width, height, depth, color, _, _, interlace = header
-        if depth != 8 or interlace != 0 or color not in _CHANNELS or width == 0 or height == 0:
+        if depth not in _DEPTHS.get(color, ()) or interlace > 1 or width == 0 or height == 0:
             return None
         channels = _CHANNELS[color]
         inflater = zlib.decompressobj()
         raw = inflater.decompress(b"".join(parts))
-        stride = width * channels + 1
-        if not inflater.eof or len(raw) < height * stride:
+        if not inflater.eof:
             return None
-        rows = np.frombuffer(raw[: height * stride], dtype=np.uint8).reshape(height, stride)
-        pixels = _unfilter(rows, channels).reshape(height, width, channels)
+        pixels = _pixels(raw, width, height, channels, depth, interlace == 1)
     except (ValueError, zlib.error, struct.error, IndexError):
         return None
     if color == 3:
         if palette is None or int(pixels.max()) >= len(palette):
             return None
         return palette[pixels[:, :, 0]]
+    if depth != 8:
+        # To the full range of eight bits, rounded.
+        pixels = ((pixels.astype(np.uint32) * 255 * 2 + (1 << depth) - 1) // (2 * ((1 << depth) - 1))).astype(np.uint8)
     if channels in (1, 2):
         return np.repeat(pixels[:, :, :1], 3, axis=2)
     return np.ascontiguousarray(pixels[:, :, :3])

@@ -57,7 +57,9 @@ def load_cases(metadata: DataFrame, truth: DataFrame, label_columns: Sequence[st
     Exact repeats of a truth row count once; a case without a truth row keeps
     null label columns and a null diagnosis. Metadata repeats are kept.
     """
-    labels = decode_labels(truth.select("image", "split", *label_columns).dropDuplicates(), label_columns)
+    # Dealt by the join's keys first, so that one shuffle serves the de-duplication and the join.
+    rows = truth.select("image", "split", *label_columns).repartition("image", "split").dropDuplicates()
+    labels = decode_labels(rows, label_columns)
     joined = metadata.select("image", "split", "age_approx", "sex").join(labels, ["image", "split"], "left")
     return clean_demographics(joined).select(*CASE_COLUMNS)
 

@@ -80,21 +80,12 @@ def _decode_batches(side: int, with_pixels: bool):
 
 
 def spread_for_decoding(files: DataFrame) -> DataFrame:
-    """Give the decode stage at least one task per core.
+    """Deal the files evenly to the session's shuffle partitions.
 
-    A large archive is read in many splits and is decoded where it is read.
-    Only when the scan yields fewer partitions than the cluster has cores (a
-    small table stored as a single row group) are the rows dealt round-robin
-    to more partitions first; the shuffle is then small by construction.
+    How a table was written decides how many tasks read it; one row group is one
+    task. Decoding costs far more than moving the bytes once, so they always move.
     """
-    try:
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        splits = files.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the cluster context (Spark Connect)
-        # keep the scan's own splits.
-        return files
-    return files.repartition(cores) if splits < cores else files
+    return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def decode_archive(files: DataFrame, side: int = THUMBNAIL_SIDE, with_pixels: bool = False) -> DataFrame:
@@ -106,8 +97,7 @@ def decode_archive(files: DataFrame, side: int = THUMBNAIL_SIDE, with_pixels: bo
     schema = "path string, decode_status string, features array<double>"
     if with_pixels:
         schema += ", pixels array<double>"
-    pairs = spread_for_decoding(files.select("path", "content"))
-    return pairs.mapInArrow(_decode_batches(side, with_pixels), schema)
+    return spread_for_decoding(files.select("path", "content")).mapInArrow(_decode_batches(side, with_pixels), schema)
 
 
 def image_thumbnails(files: DataFrame, side: int = THUMBNAIL_SIDE, extension: str = IMAGE_EXTENSION) -> DataFrame:

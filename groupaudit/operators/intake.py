@@ -35,12 +35,17 @@ POST_DEFAULTS = {"review_status": "confirm labels", "reviewer_confidence": "medi
 
 def post_problem() -> Column:
     """Why a post is invalid: 'unparseable', 'no image', or null for a valid post."""
-    parsed = F.try_parse_json(F.col("body"))
-    kind = F.schema_of_variant(parsed)
+    # The parser stops after the first value. Inside an array and an object, text after the value is an error
+    # or a second value.
+    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    valued = F.try_parse_json(F.concat(F.lit('{"body":'), "body", F.lit("}")))
+    alone = listed.isNotNull() & valued.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    parsed = F.try_variant_get(listed, "$[0]", "variant")
+    kind = F.coalesce(F.schema_of_variant(parsed), F.lit(""))
     image_kind = F.schema_of_variant(F.try_variant_get(parsed, "$.image", "variant"))
     image_text = F.try_variant_get(parsed, "$.image", "string")
     return (
-        F.when(parsed.isNull() | ~kind.startswith("OBJECT"), F.lit("unparseable"))
+        F.when(~alone | ~kind.startswith("OBJECT"), F.lit("unparseable"))
         .when(image_kind.isNull() | (image_kind != "STRING") | (image_text == ""), F.lit("no image"))
     )
 

@@ -141,12 +141,15 @@ def daily_review_volume(reviews: DataFrame) -> DataFrame:
 def approx_reviewed_cases_daily(reviews: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct reviewed cases per UTC day and overall.
 
-    ``rollup`` gives the per-day rows and the whole-table row (day null) in one
-    aggregation; the review count is exact over distinct ``review_seq``.
+    The whole-table row has a null day. Distinct ``review_seq`` are counted
+    exactly, in an aggregation of their own: next to a distinct count, Spark
+    would carry a sketch for every single review through the shuffle.
     """
-    timed = reviews.filter(F.col("reviewed_at").isNotNull()).withColumn("review_day", utc_day("reviewed_at"))
-    return timed.rollup("review_day").agg(
-        F.approx_count_distinct("image", relative_sd).alias("cases_estimate"),
-        F.count_distinct("review_seq").alias("reviews"),
-        F.grouping("review_day").alias("_total"),
-    ).select("review_day", "cases_estimate", "reviews")
+    timed = reviews.filter(F.col("reviewed_at").isNotNull()).select(utc_day("reviewed_at").alias("review_day"), "image", "review_seq")
+    estimates = timed.rollup("review_day").agg(F.approx_count_distinct("image", relative_sd).alias("cases_estimate"))
+    daily = timed.select("review_day", "review_seq").distinct().groupBy("review_day").agg(F.count("review_seq").alias("reviews"))
+    overall = timed.select("review_seq").distinct().agg(F.lit(None).cast("date").alias("review_day"), F.count("review_seq").alias("reviews"))
+    exact = daily.unionByName(overall).withColumnRenamed("review_day", "_day")
+    return estimates.join(exact, F.col("review_day").eqNullSafe(F.col("_day")), "left").select(
+        "review_day", "cases_estimate", F.coalesce("reviews", F.lit(0)).alias("reviews")
+    )

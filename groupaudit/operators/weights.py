@@ -202,3 +202,11 @@ def training_sample(
     capped = capped_class_sample(frame, max_train_rows, max_validation_rows, seed=seed)
     split = materialize(stratified_split(capped, max_validation_rows=max_validation_rows, seed=seed))
     return balanced_class_weights(split, "part")
+
+
+def training_and_held_out(frame: DataFrame, max_train_rows: int = MAX_TRAIN_ROWS, seed: int = SEED) -> DataFrame:
+    """Hold out a stratified quarter of the whole frame, cap only the training part, and add fit weights."""
+    split = materialize(stratified_split(frame, seed=seed))
+    train = capped_class_sample(split.filter(F.col("part") == "train"), max_train_rows, 0, seed=seed)
+    held_out = split.filter(F.col("part") == "validation")
+    return balanced_class_weights(materialize(train.unionByName(held_out)), "part")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groupaudit.functions.joins import reuse
+from groupaudit.functions.joins import materialize, reuse
 from groupaudit.operators import cases as case_ops
 from groupaudit.operators import evaluate, fairness, images, model, profile, quality, summary, weights
 from groupaudit.operators import queue as queue_ops
@@ -22,7 +22,7 @@ from groupaudit.plans import training
 from groupaudit.session import new_output_path
 from groupaudit.sources.exports import read_csv_by_header, write_csv, write_json_records
 from groupaudit.sources.reviews import read_review_store
-from groupaudit.sources.tables import REVIEW_SCHEMA, read_table
+from groupaudit.sources.tables import REVIEW_SCHEMA, SCHEMAS, read_table, write_table
 
 
 # ---------------------------------------------------------------- inputs
@@ -33,9 +33,10 @@ def cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return case_ops.load_cases(read_table(spark, tables_dir, "lesion_metadata"), read_table(spark, tables_dir, "lesion_truth"))
 
 
-def reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored review log."""
-    return read_table(spark, tables_dir, "label_reviews")
+def reviews(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The stored review log, with what jobs have appended to the review store in ``store_dir``."""
+    log = read_table(spark, tables_dir, "label_reviews")
+    return log.unionByName(spark.read.schema(SCHEMAS["label_reviews"]).parquet(store_dir)) if store_dir else log
 
 
 # ---------------------------------------------------------------- cases
@@ -44,8 +45,7 @@ def reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the cases table, write it partitioned by split, and return it read back."""
     out = new_output_path(spark, "cases")
-    cases(spark, tables_dir).write.mode("errorifexists").partitionBy("split").parquet(out)
-    return spark.read.parquet(out).select(*case_ops.CASE_COLUMNS)
+    return write_table(cases(spark, tables_dir), out, partition_by="split").select(*case_ops.CASE_COLUMNS)
 
 
 def clean_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,9 +75,9 @@ def review_queue_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     return queue_ops.review_queue_by_reason(cases(spark, tables_dir))
 
 
-def review_queue_with_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+def review_queue_with_status(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """The review queue with each case's latest stored review, or 'pending'."""
-    return queue_ops.review_queue_with_status(cases(spark, tables_dir), reviews(spark, tables_dir))
+    return queue_ops.review_queue_with_status(cases(spark, tables_dir), reviews(spark, tables_dir, store_dir))
 
 
 def queue_threshold_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,17 +161,25 @@ def ingest_review_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged, quarantine = ingest_posts(reviews(spark, tables_dir), read_table(spark, tables_dir, "review_posts"))
     out = new_output_path(spark, "review_store")
     quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    merged.write.mode("errorifexists").parquet(f"{out}/store")
-    return spark.read.parquet(f"{out}/store")
+    return write_table(merged, f"{out}/store")
 
 
-def adjudicate_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Judge review-form answers; append accepted decisions to a review store in submission order."""
+def adjudicate_submissions(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Judge review-form answers; append accepted decisions to the review store in submission order.
+
+    They are numbered after everything stored, so they count as the newest
+    reviews of their cases. ``store_dir`` names a store that later jobs read;
+    without it a new one is made.
+    """
     decisions = adjudicate(read_table(spark, tables_dir, "review_submissions"), cases(spark, tables_dir))
     out = new_output_path(spark, "adjudicated")
-    decisions.write.mode("errorifexists").parquet(f"{out}/decisions")
-    written = spark.read.parquet(f"{out}/decisions")
-    accepted_reviews(written).orderBy("review_seq").write.mode("append").parquet(f"{out}/review_store")
+    written = write_table(decisions, f"{out}/decisions")
+    store_dir = store_dir or f"{out}/review_store"
+    # An empty store can be read from the start.
+    spark.createDataFrame([], SCHEMAS["label_reviews"]).write.mode("append").parquet(store_dir)
+    last = reviews(spark, tables_dir, store_dir).agg(F.coalesce(F.max("review_seq"), F.lit(0))).first()[0]
+    accepted = accepted_reviews(written).withColumn("review_seq", F.col("review_seq") + last)
+    accepted.orderBy("review_seq").write.mode("append").parquet(store_dir)
     return written
 
 
@@ -352,9 +360,8 @@ def weak_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rereview_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-review queue of every past run, written partitioned by run and returned in order."""
     out = new_output_path(spark, "rereview")
-    evaluate.rereview_queue(_scored(spark, tables_dir)).write.mode("errorifexists").partitionBy("training_run_id").parquet(out)
-    back = spark.read.parquet(out).select(*evaluate.REREVIEW_COLUMNS)
-    return evaluate.order_rereview(back)
+    back = write_table(evaluate.rereview_queue(_scored(spark, tables_dir)), out, partition_by="training_run_id")
+    return evaluate.order_rereview(back.select(*evaluate.REREVIEW_COLUMNS))
 
 
 def rereview_page(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -413,8 +420,7 @@ def image_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def image_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Image status and 18 features per case, written as one row per case and read back."""
     out = new_output_path(spark, "image_features")
-    images.image_features(*_image_inputs(spark, tables_dir)).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    return write_table(images.image_features(*_image_inputs(spark, tables_dir)), out)
 
 
 def image_thumbnails(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -425,8 +431,7 @@ def image_thumbnails(spark: SparkSession, tables_dir: str) -> DataFrame:
 def image_decode_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Empty or undecodable image files, written as a quarantine list for repair and read back."""
     out = new_output_path(spark, "image_quarantine")
-    images.image_decode_failures(read_table(spark, tables_dir, "image_files")).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    return write_table(images.image_decode_failures(read_table(spark, tables_dir, "image_files")), out)
 
 
 def missing_images_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -453,4 +458,4 @@ def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features z-scored with the training part's statistics."""
     meta, files = _image_inputs(spark, tables_dir)
     split = weights.stratified_split(_frame(spark, tables_dir))
-    return model.standardize(training.features_for(split, meta, files)).select("image", "part", "final_diagnosis", "scaled")
+    return model.standardize(materialize(training.features_for(split, meta, files))).select("image", "part", "final_diagnosis", "scaled")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groupaudit.config import MAX_TRAIN_ROWS, MAX_VALIDATION_ROWS
+from groupaudit.config import MAX_TRAIN_ROWS
 from groupaudit.operators import evaluate, model
 from groupaudit.functions.joins import reuse
 from groupaudit.operators.intake import accepted_reviews, adjudicate
@@ -76,7 +76,6 @@ def review_training_rounds(
     tables_dir: str,
     max_rounds: int = 3,
     max_train_rows: int = MAX_TRAIN_ROWS,
-    max_validation_rows: int = MAX_VALIDATION_ROWS,
 ) -> DataFrame:
     """Iterate review, reweighting, training and re-review until the queue stops shrinking.
 
@@ -97,7 +96,7 @@ def review_training_rounds(
     previous = None
     for number in range(1, max_rounds + 1):
         run = training.run_training(
-            spark, cases, store, metadata, files, max_train_rows, max_validation_rows, run_id=f"round_{number:02d}"
+            spark, cases, store, metadata, files, max_train_rows, run_id=f"round_{number:02d}"
         )
         metrics = training.run_metrics(run)
         metrics.write.mode("errorifexists").parquet(f"{out}/rounds/round={number}")

@@ -18,7 +18,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groupaudit.config import IMAGE_EXTENSION, IMAGE_ROOT, MAX_TRAIN_ROWS, MAX_VALIDATION_ROWS, SEED
+from groupaudit.config import IMAGE_EXTENSION, IMAGE_ROOT, MAX_TRAIN_ROWS, SEED
 from groupaudit.functions.joins import checked_broadcast, materialize, reuse
 from groupaudit.operators import evaluate, images, model, weights
 
@@ -50,19 +50,22 @@ def run_training(
     metadata: DataFrame,
     files: DataFrame,
     max_train_rows: int = MAX_TRAIN_ROWS,
-    max_validation_rows: int = MAX_VALIDATION_ROWS,
     seed: int = SEED,
     use_group_weights: bool = True,
     run_id: str | None = None,
 ) -> TrainingRun:
-    """Run one training round and return its parts; nothing is written."""
+    """Run one training round and return its parts; no result tables are written.
+
+    ``max_train_rows`` bounds what the model is fitted on; every held-out case is scored.
+    """
     run_id = run_id or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
     weighted = weights.training_weights(cases, reviews)
     frame = weights.training_frame(weighted)
     if not use_group_weights:
         frame = frame.withColumn("sample_weight", F.lit(1.0))
-    sample = weights.training_sample(frame, max_train_rows, max_validation_rows, seed)
-    feats = features_for(sample, metadata, files)
+    sample = weights.training_and_held_out(frame, max_train_rows, seed)
+    # Written before scaling, which reads the features twice.
+    feats = materialize(features_for(sample, metadata, files))
     scaled = materialize(model.standardize(feats))
     fitted = model.train_classifier(scaled.filter(F.col("part") == "train"))
     validation = scaled.filter(F.col("part") == "validation")

@@ -47,9 +47,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root and context is not None:
         root = context.getCheckpointDir()
     if not root:
+        if context is None or not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="groupaudit-")
-        if context is not None:
-            context.setCheckpointDir(root)
+        context.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
     elif context is not None and not context.getCheckpointDir():
         context.setCheckpointDir(root)

@@ -91,6 +91,16 @@ REVIEW_SCHEMA = _schema(
 )
 
 
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` to a new folder and return it read back with its own schema.
+
+    The declared schema keeps empty tables readable and partition values of
+    their type, for example ids that look like numbers.
+    """
+    df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from groupaudit.functions.cleaning import strip_unicode, utc_day
+from groupaudit.functions.joins import materialize
 from groupaudit.operators import intake, queue as queue_ops
 from groupaudit.operators.reviews import latest_by_key, review_status_counts
 from groupaudit.plans import jobs as batch_jobs
@@ -43,13 +44,14 @@ def table_stream(
 ) -> DataFrame:
     """Stream the Parquet files of one table from ``source_dir`` with the table's declared schema.
 
-    By default the files named ``<name>*.parquet`` are picked up, so one folder
-    can hold several tables; new matching files are read as they appear.
+    By default the table is everything named ``<name>*.parquet``, files as well
+    as folders of part files, so one folder can hold several tables; new files
+    are read as they appear.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", file_glob or f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{file_glob or f'{name}*.parquet'}")
 
 
 def _run(*queries) -> None:
@@ -96,9 +98,12 @@ def _latest_sink(df: DataFrame, key: str, seq: str, columns: Sequence[str], out_
 
 
 def _read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The published rows; none if nothing has been published yet. Any other failure to read is raised."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -266,6 +271,7 @@ def adjudication_stream(
     spark: SparkSession, source_dir: str, cases: DataFrame, out_dir: str, max_files_per_trigger: int | None = None
 ) -> None:
     """Judge form answers as they arrive against labels read once; append decisions and accepted reviews."""
+    cases = materialize(cases)
     submissions = table_stream(spark, source_dir, "review_submissions", max_files_per_trigger)
     decisions = intake.adjudicate(submissions, cases)
     accepted = intake.accepted_reviews(intake.adjudicate(submissions, cases))

@@ -157,3 +157,40 @@ def test_image_folder_matches_the_archive_table(spark, tmp_path):
     for name in ("a.png", "b.png", "c.png"):
         assert from_folder[name].decode_status == "ok"
         assert from_folder[name].features == pytest.approx(from_table[name].features, abs=1e-12)
+
+
+def packed_png(samples: np.ndarray, color: int, depth: int, interlaced: bool, palette: bytes = b"") -> bytes:
+    """A PNG of any depth, unfiltered, from ``(h, w, channels)`` sample values."""
+    height, width, _ = samples.shape
+    passes = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)] if interlaced else [(0, 0, 1, 1)]
+    data = b""
+    for x, y, dx, dy in passes:
+        for row in samples[y::dy, x::dx]:
+            if row.size:
+                bits = "".join(format(int(v), f"0{depth}b") for v in row.ravel())
+                bits += "0" * (-len(bits) % 8)
+                data += b"\0" + int(bits, 2).to_bytes(len(bits) // 8, "big")
+    header = struct.pack(">IIBBBBB", width, height, depth, color, 0, 0, int(interlaced))
+    chunks = [_chunk(b"IHDR", header)] + ([_chunk(b"PLTE", palette)] if palette else [])
+    return b"\x89PNG\r\n\x1a\n" + b"".join([*chunks, _chunk(b"IDAT", zlib.compress(data)), _chunk(b"IEND", b"")])
+
+
+@pytest.mark.parametrize("interlaced", [False, True])
+@pytest.mark.parametrize("color, depth", [(0, 1), (0, 2), (0, 4), (0, 8), (0, 16), (2, 8), (2, 16), (3, 1), (3, 2), (3, 4), (3, 8), (4, 8), (4, 16), (6, 8), (6, 16)])
+def test_every_kind_of_png_decodes(spark, tmp_path, color, depth, interlaced):
+    channels = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}[color]
+    random = np.random.default_rng(depth)
+    samples = random.integers(0, 1 << depth, (11, 13, channels))
+    palette = random.integers(0, 256, (1 << depth, 3)).astype(np.uint8) if color == 3 else None
+    data = packed_png(samples, color, depth, interlaced, palette.tobytes() if color == 3 else b"")
+    if color == 3:
+        wanted = palette[samples[:, :, 0]]
+    else:
+        scaled = np.floor(samples * 255 / ((1 << depth) - 1) + 0.5).astype(np.uint8)
+        wanted = scaled[:, :, :3] if channels >= 3 else np.repeat(scaled[:, :, :1], 3, axis=2)
+    assert (decode_png_rgb(data) == wanted).all()
+    if color in (2, 3):
+        (tmp_path / "image.png").write_bytes(data)
+        image = spark.read.format("image").load(str(tmp_path)).first().image
+        theirs = np.frombuffer(image.data, dtype=np.uint8).reshape(11, 13, -1)[:, :, 2::-1]
+        assert np.abs(theirs.astype(int) - wanted).max() <= (1 if depth == 16 else 0)

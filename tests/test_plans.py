@@ -62,11 +62,22 @@ def test_checked_broadcast_falls_back_to_a_shuffle_join(spark, capsys):
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
 
 
-def test_single_split_archive_is_spread_over_cores(spark):
+def test_single_split_archive_is_decoded_in_several_tasks(spark):
     from groupaudit.operators.images import spread_for_decoding
 
     one = spark.range(0, 100).coalesce(1)
-    spread = spread_for_decoding(one)
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism or spark.sparkContext.defaultParallelism == 1
-    many = spark.range(0, 100, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert spread_for_decoding(many).rdd.getNumPartitions() == many.rdd.getNumPartitions()
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    held = spread_for_decoding(one).rdd.glom().map(len).collect()
+    assert len(held) == partitions and max(held) <= 2 * 100 // partitions
+
+
+def test_truth_is_shuffled_once(spark, small_tables):
+    from groupaudit.plans import jobs
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jobs.cases(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # One exchange for each side of the join.
+    assert plan.count("Exchange hashpartitioning") == 2

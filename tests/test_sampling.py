@@ -74,3 +74,12 @@ def test_class_weights_balance_labels(spark):
     for value in per.values():
         assert abs(value - target) < 1e-6
     assert all(r.class_weight is None for r in rows if r.part == "validation")
+
+
+def test_cap_bounds_training_but_not_held_out_cases(spark):
+    from groupaudit.operators.weights import training_and_held_out
+
+    rows = training_and_held_out(frame(spark, {"NV": 6000, "MEL": 2000}), max_train_rows=500)
+    parts = {r.part: r["count"] for r in rows.groupBy("part").count().collect()}
+    assert parts == {"train": 500, "validation": 2000}
+    assert rows.filter("part = 'validation' AND fit_weight IS NOT NULL").count() == 0
