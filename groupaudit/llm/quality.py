@@ -29,7 +29,7 @@ from groupaudit.llm.workers import text_slices
 SYMBOLS = b"#*$%&|<>"
 
 #: Bytes of text whose suffixes are sorted together.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_500_000
 
 
 @dataclass(frozen=True)
