@@ -81,5 +81,5 @@ REVIEW_COLUMNS = (
     "review_seq",
 )
 
-# Rows above which a small aggregate is no longer broadcast but shuffle-joined.
-BROADCAST_MAX_ROWS = 2_000_000
+# Size above which a small aggregate is no longer broadcast but shuffle-joined.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024

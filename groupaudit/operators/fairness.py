@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from groupaudit.config import FAIRNESS_ATTRIBUTES, REPRESENTATION_THRESHOLD, REVIEWABLE_DIAGNOSES
+from groupaudit.functions.joins import materialize
 
 
 def attribute_counts(
@@ -195,7 +196,7 @@ def shift_warning(tv_col: str = "total_variation_distance"):
 
 def audit_risk_report(cases: DataFrame, attributes: Sequence[str] = FAIRNESS_ATTRIBUTES) -> DataFrame:
     """One graded row per split and attribute: imbalance and train/test shift."""
-    counts = attribute_counts(cases, attributes).cache()
+    counts = materialize(attribute_counts(cases, attributes))
     balance = representation_from_counts(counts)
     shift = shift_from_counts(counts)
     report = balance.join(shift, "attribute", "left")

@@ -79,6 +79,17 @@ def _decode_batches(side: int, with_pixels: bool):
     return run
 
 
+def _check_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        statuses = [
+            "empty" if not content else "undecodable" if decode_png_rgb(content) is None else "ok"
+            for content in batch.column("content").to_pylist()
+        ]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("path"), batch.column("length"), pa.array(statuses, pa.string())], names=["path", "length", "decode_status"]
+        )
+
+
 def spread_for_decoding(files: DataFrame) -> DataFrame:
     """Deal the files evenly to the session's shuffle partitions.
 
@@ -100,6 +111,13 @@ def decode_archive(files: DataFrame, side: int = THUMBNAIL_SIDE, with_pixels: bo
     return spread_for_decoding(files.select("path", "content")).mapInArrow(_decode_batches(side, with_pixels), schema)
 
 
+def check_archive(files: DataFrame) -> DataFrame:
+    """``path, length, decode_status`` of every file, without thumbnails or features."""
+    return spread_for_decoding(files.select("path", "length", "content")).mapInArrow(
+        _check_batches, "path string, length bigint, decode_status string"
+    )
+
+
 def image_thumbnails(files: DataFrame, side: int = THUMBNAIL_SIDE, extension: str = IMAGE_EXTENSION) -> DataFrame:
     """Every archived image decoded on the cluster into a thumbnail scaled to [0, 1]."""
     decoded = decode_archive(image_files_of_kind(files, extension), side, with_pixels=True)
@@ -110,12 +128,8 @@ def image_thumbnails(files: DataFrame, side: int = THUMBNAIL_SIDE, extension: st
 
 def image_decode_failures(files: DataFrame, extension: str = IMAGE_EXTENSION) -> DataFrame:
     """Image files that are empty or do not decode, with their stored length."""
-    pngs = image_files_of_kind(files, extension)
-    decoded = decode_archive(pngs).filter(F.col("decode_status") != "ok")
-    lengths = pngs.select("path", "length")
-    return decoded.join(lengths, "path").select(
-        "path", "length", F.col("decode_status").alias("reason")
-    )
+    checked = check_archive(image_files_of_kind(files, extension))
+    return checked.filter(F.col("decode_status") != "ok").select("path", "length", F.col("decode_status").alias("reason"))
 
 
 def case_keys(metadata: DataFrame) -> DataFrame:
@@ -133,32 +147,42 @@ def image_lookup(metadata: DataFrame, files: DataFrame, root: str = IMAGE_ROOT,
     return joined.select("image", "split", F.when(F.col("_exists"), F.col("_path")).alias("path"))
 
 
+def _image_status():
+    return (
+        F.when(F.col("decode_status").isNull(), F.lit("absent"))
+        .when(F.col("decode_status") == "ok", F.lit("ok"))
+        .otherwise(F.lit("corrupt"))
+    )
+
+
+def image_status(metadata: DataFrame, files: DataFrame, root: str = IMAGE_ROOT, extension: str = IMAGE_EXTENSION) -> DataFrame:
+    """Per distinct (image, split): whether its file is 'ok', 'corrupt' or 'absent'."""
+    keys = case_keys(metadata).withColumn("_path", expected_path(root, extension))
+    checked = check_archive(image_files_of_kind(files, extension)).select(F.col("path").alias("_path"), "decode_status")
+    return keys.join(checked, "_path", "left").select("image", "split", _image_status().alias("image_status"))
+
+
 def image_features(metadata: DataFrame, files: DataFrame, root: str = IMAGE_ROOT, extension: str = IMAGE_EXTENSION) -> DataFrame:
     """Per distinct (image, split): image status and 18 channel statistics, zeros when unusable."""
     keys = case_keys(metadata).withColumn("_path", expected_path(root, extension))
     decoded = decode_archive(image_files_of_kind(files, extension)).withColumnRenamed("path", "_path")
     joined = keys.join(decoded, "_path", "left")
-    status = (
-        F.when(F.col("decode_status").isNull(), F.lit("absent"))
-        .when(F.col("decode_status") == "ok", F.lit("ok"))
-        .otherwise(F.lit("corrupt"))
-    )
     zeros = F.array_repeat(F.lit(0.0), FEATURE_COUNT)
     return joined.select(
         "image",
         "split",
-        status.alias("image_status"),
+        _image_status().alias("image_status"),
         F.when(F.col("decode_status") == "ok", F.col("features")).otherwise(zeros).alias("features"),
     )
 
 
-def missing_images_by_group(features: DataFrame, demographics: DataFrame) -> DataFrame:
+def missing_images_by_group(statuses: DataFrame, demographics: DataFrame) -> DataFrame:
     """Per split and ``age_x_sex``: cases, and how many lack a usable image.
 
     An image with several groups within a split counts in each.
     """
     groups = demographics.select("image", "split", "age_x_sex").dropDuplicates()
-    joined = groups.join(features.select("image", "split", "image_status"), ["image", "split"], "left")
+    joined = groups.join(statuses.select("image", "split", "image_status"), ["image", "split"], "left")
     per_group = joined.groupBy("split", "age_x_sex").agg(
         F.count(F.lit(1)).alias("cases"),
         F.count_if(F.col("image_status") == "ok").alias("ok_images"),
@@ -232,15 +256,10 @@ def image_features_from_folder(
     """Per distinct (image, split): status and features from a decoded image folder (see above)."""
     keys = case_keys(metadata).withColumn("_path", expected_path(root, extension))
     joined = keys.join(decoded.withColumnRenamed("path", "_path"), "_path", "left")
-    status = (
-        F.when(F.col("decode_status").isNull(), F.lit("absent"))
-        .when(F.col("decode_status") == "ok", F.lit("ok"))
-        .otherwise(F.lit("corrupt"))
-    )
     zeros = F.array_repeat(F.lit(0.0), FEATURE_COUNT)
     return joined.select(
         "image",
         "split",
-        status.alias("image_status"),
+        _image_status().alias("image_status"),
         F.when(F.col("decode_status") == "ok", F.col("features")).otherwise(zeros).alias("features"),
     )

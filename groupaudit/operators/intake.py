@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from groupaudit.config import REVIEW_COLUMNS
 from groupaudit.functions.cleaning import blank_to_null
-from groupaudit.functions.joins import reuse
+from groupaudit.functions.joins import materialize
 from groupaudit.operators.reviews import latest_by_key, latest_reviews
 
 POST_FIELDS = (
@@ -86,7 +86,7 @@ def ingest_posts(store: DataFrame, posts: DataFrame) -> tuple[DataFrame, DataFra
     ``from_post`` tells which rows came from posts. The classified posts feed
     both results, so they are kept rather than parsed twice.
     """
-    classified = reuse(classify_posts(posts))
+    classified = materialize(classify_posts(posts))
     records = post_records(classified)
     newest = latest_by_key(records, "image", "review_seq", list(REVIEW_COLUMNS)).select(*REVIEW_COLUMNS)
     current = latest_reviews(store)

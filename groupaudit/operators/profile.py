@@ -2,13 +2,14 @@
 
 As elsewhere, rows are aggregated once and the shaping (shares, complete grids
 with zero cells, positions) happens on the small aggregate. Complete grids are
-built by exploding the set of observed values gathered over the small table,
-never by a cross join of row-level data.
+built by exploding the sets of observed values, gathered once from the small
+table, never by a cross join of row-level data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,24 +33,36 @@ def split_sizes(cases: DataFrame) -> DataFrame:
     return per_split.unionByName(total)
 
 
-def column_profile(cases: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS) -> DataFrame:
-    """Per column: Spark type, missing count and share, distinct values (null counts as one)."""
+def column_profile(cases: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS, keys: Sequence[str] = ("image",)) -> DataFrame:
+    """Per column: Spark type, missing count and share, distinct values (null counts as one).
+
+    Rows are combined once into a count per combination of values, on which the
+    distinct counts run. Columns named in ``keys`` have about as many values as
+    there are rows; each of them is grouped by itself.
+    """
     types = dict(cases.dtypes)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in columns:
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"{c}__missing"), F.count_distinct(c).alias(f"{c}__distinct")]
-    totals = cases.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.lit(types[c]).alias("dtype"),
-            F.col(f"{c}__missing").alias("missing_n"),
-            F.try_divide(F.lit(100.0) * F.col(f"{c}__missing"), F.col("_rows")).alias("missing_pct"),
-            (F.col(f"{c}__distinct") + F.when(F.col(f"{c}__missing") > 0, 1).otherwise(0)).cast("long").alias("unique_n"),
-        )
-        for c in columns
-    ]
-    return totals.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+
+    def measured(*names: str) -> DataFrame:
+        counts = cases.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
+        aggs = [F.coalesce(F.sum("_n"), F.lit(0)).alias("_rows")]
+        for c in names:
+            missing = F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("_n"))), F.lit(0))
+            aggs += [missing.alias(f"{c}__missing"), F.count_distinct(c).alias(f"{c}__distinct")]
+        entries = [
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.lit(types[c]).alias("dtype"),
+                F.col(f"{c}__missing").alias("missing_n"),
+                F.try_divide(F.lit(100.0) * F.col(f"{c}__missing"), F.col("_rows")).alias("missing_pct"),
+                (F.col(f"{c}__distinct") + F.when(F.col(f"{c}__missing") > 0, 1).otherwise(0)).cast("long").alias("unique_n"),
+            )
+            for c in names
+        ]
+        return counts.agg(*aggs).select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+
+    parts = [measured(key) for key in columns if key in keys]
+    valued = [c for c in columns if c not in keys]
+    return reduce(DataFrame.unionByName, parts + [measured(*valued)] * bool(valued))
 
 
 def duplicate_keys(metadata: DataFrame) -> DataFrame:
@@ -68,11 +81,12 @@ def split_summary(cases: DataFrame) -> DataFrame:
     """Per split: size, distinct cases, missing counts, age statistics and share of all rows.
 
     The exact median keeps one counter per distinct age, so a large split
-    costs memory in proportion to its distinct ages, not its rows.
+    costs memory in proportion to its distinct ages, not its rows. Distinct
+    cases are counted apart, or every case would carry such counters.
     """
+    images = cases.select("split", "image").distinct().groupBy("split").agg(F.count("image").alias("unique_images"))
     per_split = cases.groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("image").alias("unique_images"),
         F.count_if(F.col("age").isNull()).alias("age_missing"),
         F.count_if(F.col("sex_clean") == "missing").alias("sex_missing"),
         F.count_if(F.col("diagnosis").isNull()).alias("diagnosis_missing"),
@@ -81,8 +95,13 @@ def split_summary(cases: DataFrame) -> DataFrame:
         F.min("age").alias("age_min"),
         F.max("age").alias("age_max"),
     )
-    return per_split.withColumn(
-        "share_of_total_pct", F.lit(100.0) * F.col("rows") / F.sum("rows").over(Window.partitionBy())
+    both = per_split.join(images.withColumnRenamed("split", "_split"), F.col("split").eqNullSafe(F.col("_split")))
+    return both.select(
+        "split",
+        "rows",
+        "unique_images",
+        *per_split.columns[2:],
+        (F.lit(100.0) * F.col("rows") / F.sum("rows").over(Window.partitionBy())).alias("share_of_total_pct"),
     )
 
 
@@ -127,14 +146,10 @@ def category_counts(cases: DataFrame) -> DataFrame:
 
 def _grid_with_age_vocab(counts: DataFrame, age_vocab) -> DataFrame:
     """Every observed (attribute, value) × every observed split, plus the full age vocabulary."""
-    everything = Window.partitionBy()
-    keyed = counts.withColumn("_splits", F.collect_set("split").over(everything))
-    values = keyed.select("attribute", "value", "_splits").dropDuplicates(["attribute", "value"])
-    vocab_rows = keyed.limit(1).select(
-        F.lit("age_group").alias("attribute"), F.explode(age_vocab).alias("value"), "_splits"
-    )
-    all_values = values.unionByName(vocab_rows).dropDuplicates(["attribute", "value"])
-    grid = all_values.select("attribute", "value", F.explode("_splits").alias("split"))
+    listed = F.transform(age_vocab, lambda v: F.struct(F.lit("age_group").alias("attribute"), v.alias("value")))
+    axes = counts.agg(F.collect_set(F.struct("attribute", "value")).alias("_values"), F.collect_set("split").alias("_splits"))
+    all_values = axes.select(F.explode(F.array_union("_values", listed)).alias("v"), "_splits")
+    grid = all_values.select("v.attribute", "v.value", F.explode("_splits").alias("split"))
     return grid.join(counts.select("attribute", "value", "split", "n"), ["attribute", "value", "split"], "left").withColumn(
         "n", F.coalesce(F.col("n"), F.lit(0)).cast("long")
     )
@@ -187,8 +202,7 @@ def label_by_group_pct(cases: DataFrame, attributes: Sequence[str] = ("sex_clean
         "n",
     ).select("g.attribute", "diagnosis", "g.group_value", "n")
     counts = long.groupBy("attribute", "diagnosis", "group_value").agg(F.sum("n").alias("n"))
-    per_attr = Window.partitionBy("attribute")
-    diagnoses = counts.select("attribute", F.collect_set("diagnosis").over(per_attr).alias("_d"), F.collect_set("group_value").over(per_attr).alias("_g")).dropDuplicates(["attribute"])
+    diagnoses = counts.groupBy("attribute").agg(F.collect_set("diagnosis").alias("_d"), F.collect_set("group_value").alias("_g"))
     grid = diagnoses.select("attribute", F.explode("_d").alias("diagnosis"), "_g").select(
         "attribute", "diagnosis", F.explode("_g").alias("group_value")
     )
@@ -203,11 +217,7 @@ def label_by_group_pct(cases: DataFrame, attributes: Sequence[str] = ("sex_clean
 def age_by_split_sex_counts(cases: DataFrame) -> DataFrame:
     """Age group × observed (split, sex) pairs, zero counts included."""
     counts = cases.groupBy("age_group", "split", "sex_clean").agg(F.count(F.lit(1)).alias("n"))
-    everything = Window.partitionBy()
-    axes = counts.select(
-        F.collect_set("age_group").over(everything).alias("_ages"),
-        F.collect_set(F.struct("split", "sex_clean")).over(everything).alias("_pairs"),
-    ).limit(1)
+    axes = counts.agg(F.collect_set("age_group").alias("_ages"), F.collect_set(F.struct("split", "sex_clean")).alias("_pairs"))
     grid = axes.select(F.explode("_ages").alias("age_group"), "_pairs").select(
         "age_group", F.explode("_pairs").alias("p")
     ).select("age_group", "p.split", "p.sex_clean")
@@ -225,13 +235,11 @@ def age_sex_share_of_split(cases: DataFrame, splits: Sequence[str] = ("train", "
     counts = cases.filter(F.col("split").isin(*splits)).groupBy("split", "age_group", "sex_clean").agg(
         F.count(F.lit(1)).alias("n")
     )
-    per_split = Window.partitionBy("split")
-    axes = counts.select(
-        "split",
-        F.collect_set("sex_clean").over(per_split).alias("_sexes"),
-        F.collect_set("age_group").over(per_split).alias("_ages_seen"),
-        F.sum("n").over(per_split).alias("_split_rows"),
-    ).dropDuplicates(["split"])
+    axes = counts.groupBy("split").agg(
+        F.collect_set("sex_clean").alias("_sexes"),
+        F.collect_set("age_group").alias("_ages_seen"),
+        F.sum("n").alias("_split_rows"),
+    )
     vocab = F.array(*[F.lit(v) for v in AGE_GROUP_ORDER])
     grid = axes.select(
         "split", "_sexes", "_ages_seen", "_split_rows", F.posexplode(vocab).alias("_pos", "age_group")

@@ -62,14 +62,15 @@ def group_frequencies(train: DataFrame, group_col: str = "age_x_sex", label_col:
     return (
         cells.withColumn(f"{group_col}_n", F.sum("_cell_n").over(by_group))
         .withColumn("_rows", F.sum("_cell_n").over(everything))
-        .withColumn("_groups", F.size(F.collect_set(group_col).over(everything)))
+        .withColumn("_first", F.row_number().over(by_group.orderBy(label_col)) == 1)
+        .withColumn("_groups", F.count_if(F.col("_first") & F.col(group_col).isNotNull()).over(everything))
         .withColumn(f"{group_col}_share", F.col(f"{group_col}_n") / F.col("_rows"))
         .withColumn(
             f"{group_col}_ratio_to_uniform",
             F.col(f"{group_col}_share") / (F.lit(1.0) / F.col("_groups")),
         )
         .withColumn(f"{label_col}_{group_col}_n", F.when(F.col(label_col).isNotNull(), F.col("_cell_n")))
-        .drop("_cell_n", "_rows", "_groups")
+        .drop("_cell_n", "_rows", "_first", "_groups")
     )
 
 
@@ -254,10 +255,12 @@ def queue_threshold_sensitivity(cases: DataFrame, grid=DEFAULT_THRESHOLD_GRID) -
     train = cases.filter(F.col("split") == "train")
     cells = train.groupBy("age_x_sex", "age_group", "sex_clean", "diagnosis").agg(F.count(F.lit(1)).alias("_rows"))
     everything = Window.partitionBy()
+    by_group = Window.partitionBy("age_x_sex")
     cells = (
-        cells.withColumn("_group_n", F.sum("_rows").over(Window.partitionBy("age_x_sex")))
+        cells.withColumn("_group_n", F.sum("_rows").over(by_group))
         .withColumn("_total", F.sum("_rows").over(everything))
-        .withColumn("_groups", F.size(F.collect_set("age_x_sex").over(everything)))
+        .withColumn("_first", F.row_number().over(by_group.orderBy("diagnosis", "age_group", "sex_clean")) == 1)
+        .withColumn("_groups", F.count_if(F.col("_first") & F.col("age_x_sex").isNotNull()).over(everything))
         .withColumn("age_x_sex_ratio_to_uniform", (F.col("_group_n") / F.col("_total")) / (F.lit(1.0) / F.col("_groups")))
         .withColumn("diagnosis_age_x_sex_n", F.when(F.col("diagnosis").isNotNull(), F.col("_rows")))
     )

@@ -67,15 +67,11 @@ def review_store_validation(reviews: DataFrame, known_images: DataFrame) -> Data
     """Count valid, null, empty and invalid values per checked column of the review store.
 
     Repeated log rows (same ``review_seq``) count once. Values must match the
-    vocabularies exactly, so case or space variants are invalid. The image check
-    is a left-semi style lookup against the distinct known ids.
+    vocabularies exactly, so case or space variants are invalid. Counts are taken
+    per case first, so a case with very many reviews is one row when ids are looked up.
     """
-    distinct_reviews = reviews.dropDuplicates(["review_seq"])
-    known = known_images.select(F.col("image").alias("_known_image")).distinct().withColumn("_is_known", F.lit(True))
-    flagged = distinct_reviews.join(known, distinct_reviews["image"] == known["_known_image"], "left")
-
     checks = {
-        "image": F.col("_is_known").isNotNull(),
+        "image": F.lit(True),
         "review_status": F.col("review_status").isin(*REVIEW_STATUSES),
         "reviewed_diagnosis": F.col("reviewed_diagnosis").isin(*REVIEWABLE_DIAGNOSES),
         "reviewer_confidence": F.col("reviewer_confidence").isin(*REVIEWER_CONFIDENCES),
@@ -92,7 +88,12 @@ def review_store_validation(reviews: DataFrame, known_images: DataFrame) -> Data
             F.count_if(is_null).alias(f"{name}__null"),
             F.count_if(is_empty).alias(f"{name}__empty"),
         ]
-    totals = flagged.agg(*aggs)
+    per_case = reviews.dropDuplicates(["review_seq"]).groupBy("image").agg(*aggs)
+    known = known_images.select(F.col("image").alias("_known_image")).distinct()
+    looked_up = per_case.join(known, F.col("image") == F.col("_known_image"), "left")
+    looked_up = looked_up.withColumn("image__valid", F.when(F.col("_known_image").isNotNull(), F.col("image__valid")))
+    counted = [c for c in per_case.columns if c != "image"]
+    totals = looked_up.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counted])
     rows = [
         F.struct(
             F.lit(name).alias("column_name"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groupaudit.functions.joins import materialize, reuse
+from groupaudit.functions.joins import materialize
 from groupaudit.operators import cases as case_ops
 from groupaudit.operators import evaluate, fairness, images, model, profile, quality, summary, weights
 from groupaudit.operators import queue as queue_ops
@@ -395,7 +395,7 @@ def rereview_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def workflow_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row status of the review workflow."""
-    the_cases = reuse(cases(spark, tables_dir))
+    the_cases = materialize(cases(spark, tables_dir))
     the_reviews = reviews(spark, tables_dir)
     queue = queue_ops.flag_review_queue(the_cases)
     with_status = queue_ops.attach_review_status(queue, the_reviews)
@@ -437,7 +437,7 @@ def image_decode_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 def missing_images_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per split and group, cases without a usable image."""
     meta, files = _image_inputs(spark, tables_dir)
-    return images.missing_images_by_group(images.image_features(meta, files), case_ops.clean_demographics(meta))
+    return images.missing_images_by_group(images.image_status(meta, files), case_ops.clean_demographics(meta))
 
 
 def one_hot_features(spark: SparkSession, tables_dir: str) -> DataFrame:

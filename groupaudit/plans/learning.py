@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groupaudit.config import MAX_TRAIN_ROWS
+from groupaudit.functions.joins import materialize
 from groupaudit.operators import evaluate, model
-from groupaudit.functions.joins import reuse
 from groupaudit.operators.intake import accepted_reviews, adjudicate
 from groupaudit.plans import jobs, training
 from groupaudit.session import new_output_path
-from groupaudit.sources.tables import read_table
+from groupaudit.sources.tables import read_table, write_table
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
@@ -55,7 +55,7 @@ def weighted_model_fairness(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both fits use the same sample and split; only the group weights differ.
     """
     cases, reviews, metadata, files = _inputs(spark, tables_dir)
-    inputs = (reuse(cases), reviews, metadata, files)
+    inputs = (materialize(cases), reviews, metadata, files)
     weighted = training.run_training(spark, *inputs, use_group_weights=True, run_id="weighted")
     plain = training.run_training(spark, *inputs, use_group_weights=False, run_id="unweighted")
     both = evaluate.group_metrics(weighted.scored.unionByName(plain.scored), ("age_x_sex",))
@@ -87,11 +87,12 @@ def review_training_rounds(
     """
     cases, reviews, metadata, files = _inputs(spark, tables_dir)
     # Both are read in every round; keep them instead of recomputing the joins.
-    cases = reuse(cases)
+    cases = materialize(cases)
     submissions = read_table(spark, tables_dir, "review_submissions").filter(F.col("form") == "rereview")
-    decisions = reuse(adjudicate(submissions, cases))
+    decisions = materialize(adjudicate(submissions, cases))
     out = new_output_path(spark, "review_rounds")
     store = reviews
+    waiting = decisions
     rounds = []
     previous = None
     for number in range(1, max_rounds + 1):
@@ -105,15 +106,15 @@ def review_training_rounds(
         if previous is not None and size >= previous:
             break
         previous = size
-        answered = accepted_reviews(decisions.join(run.rereview.select("image").distinct(), "image", "left_semi"))
+        queued = run.rereview.select("image").distinct()
+        answered = accepted_reviews(waiting.join(queued, "image", "left_semi"))
         # Appended decisions arrive after everything stored, so they must sort last.
         offset = store.select(F.coalesce(F.max("review_seq"), F.lit(0))).scalar()
         answered = answered.withColumn("review_seq", F.col("review_seq") + offset)
-        store.unionByName(answered.select(*store.columns)).write.mode("errorifexists").parquet(f"{out}/stores/round={number}")
-        store = spark.read.parquet(f"{out}/stores/round={number}")
-    # The result is read back from the written rounds, so the kept inputs can go.
-    cases.unpersist()
-    decisions.unpersist()
+        # Only the round's own answers are written; the log before them stays as it is.
+        store = store.unionByName(write_table(answered.select(*store.columns), f"{out}/answers-{number}"))
+        # Answers count once, however often their case is queued again.
+        waiting = materialize(waiting.join(queued, "image", "left_anti"))
     return spark.read.parquet(f"{out}/rounds").filter(F.col("round").isin(rounds)).select(
         "round",
         "training_run_id",

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groupaudit.config import IMAGE_EXTENSION, IMAGE_ROOT, MAX_TRAIN_ROWS, SEED
-from groupaudit.functions.joins import checked_broadcast, materialize, reuse
+from groupaudit.functions.joins import checked_broadcast, materialize
 from groupaudit.operators import evaluate, images, model, weights
 
 
@@ -70,7 +70,7 @@ def run_training(
     fitted = model.train_classifier(scaled.filter(F.col("part") == "train"))
     validation = scaled.filter(F.col("part") == "validation")
     predicted = model.predict_confidence(fitted, validation)
-    scored = reuse(predicted.select(
+    scored = materialize(predicted.select(
         F.lit(run_id).alias("training_run_id"),
         "image",
         "final_diagnosis",

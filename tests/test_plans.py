@@ -56,7 +56,7 @@ def test_checked_broadcast_falls_back_to_a_shuffle_join(spark, capsys):
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
         assert "BroadcastHashJoin" in plan_text(big.join(checked_broadcast(small), "k"), capsys)
-        assert "BroadcastHashJoin" not in plan_text(big.join(checked_broadcast(small, max_rows=10), "k"), capsys)
+        assert "BroadcastHashJoin" not in plan_text(big.join(checked_broadcast(small, max_bytes=10), "k"), capsys)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
