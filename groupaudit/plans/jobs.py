@@ -152,16 +152,32 @@ def export_review_store_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_csv_by_header(spark, out, REVIEW_SCHEMA)
 
 
-def ingest_review_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def append_reviews(spark: SparkSession, tables_dir: str, store_dir: str, accepted: DataFrame) -> None:
+    """Append reviews to the store in ``store_dir`` in their order, numbered after everything stored.
+
+    One job at a time may append to a store.
+    """
+    # An empty store can be read from the start.
+    spark.createDataFrame([], SCHEMAS["label_reviews"]).write.mode("append").parquet(store_dir)
+    last = reviews(spark, tables_dir, store_dir).agg(F.coalesce(F.max("review_seq"), F.lit(0))).first()[0]
+    numbered = accepted.withColumn("review_seq", F.col("review_seq") + last).select(*SCHEMAS["label_reviews"].names)
+    numbered.orderBy("review_seq").write.mode("append").parquet(store_dir)
+
+
+def ingest_review_posts(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge valid JSON review posts into the review store; quarantine the rest.
 
     Both results are written as new folders under the work folder; the merged
-    store is returned read back.
+    store is returned read back. With ``store_dir`` the newest valid post of each
+    case is also appended to that store, where later jobs read it.
     """
     merged, quarantine = ingest_posts(reviews(spark, tables_dir), read_table(spark, tables_dir, "review_posts"))
     out = new_output_path(spark, "review_store")
     quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    return write_table(merged, f"{out}/store")
+    stored = write_table(merged, f"{out}/store")
+    if store_dir:
+        append_reviews(spark, tables_dir, store_dir, stored.filter("from_post"))
+    return stored
 
 
 def adjudicate_submissions(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -174,12 +190,7 @@ def adjudicate_submissions(spark: SparkSession, tables_dir: str, store_dir: str
     decisions = adjudicate(read_table(spark, tables_dir, "review_submissions"), cases(spark, tables_dir))
     out = new_output_path(spark, "adjudicated")
     written = write_table(decisions, f"{out}/decisions")
-    store_dir = store_dir or f"{out}/review_store"
-    # An empty store can be read from the start.
-    spark.createDataFrame([], SCHEMAS["label_reviews"]).write.mode("append").parquet(store_dir)
-    last = reviews(spark, tables_dir, store_dir).agg(F.coalesce(F.max("review_seq"), F.lit(0))).first()[0]
-    accepted = accepted_reviews(written).withColumn("review_seq", F.col("review_seq") + last)
-    accepted.orderBy("review_seq").write.mode("append").parquet(store_dir)
+    append_reviews(spark, tables_dir, store_dir or f"{out}/review_store", accepted_reviews(written))
     return written
 
 

@@ -5,8 +5,8 @@ Append-only outputs go through Spark's file sink, whose metadata log makes
 every committed micro-batch visible exactly once, even when a batch is
 replayed after a failure. "Newest row per case" is a streaming ``max_by``
 aggregation whose state Spark keeps; each micro-batch's updates are published
-to a new folder and readers take the newest row over all of them, which a
-replayed batch cannot change. Progress and operator state live in the
+to a new folder, folded into a snapshot from time to time, and readers take the
+newest row over both, which a replayed batch cannot change. Progress and operator state live in the
 checkpoint folder, so calling a job again with the same output folder resumes
 where it stopped. The current result is a batch read of the published rows,
 which any reader may run after any micro-batch.
@@ -19,7 +19,7 @@ and return the result.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from groupaudit.functions.cleaning import strip_unicode, utc_day
 from groupaudit.functions.joins import materialize
 from groupaudit.operators import intake, queue as queue_ops
-from groupaudit.operators.reviews import latest_by_key, review_status_counts
+from groupaudit.operators.reviews import latest_by_key
 from groupaudit.plans import jobs as batch_jobs
 from groupaudit.session import new_output_path
 from groupaudit.sources.tables import SCHEMAS, simple_schema
@@ -71,22 +71,48 @@ def _file_sink(df: DataFrame, out_dir: str, name: str, available_now: bool = Tru
     return writer.start(f"{out_dir}/{name}")
 
 
-def _latest_sink(df: DataFrame, key: str, seq: str, columns: Sequence[str], out_dir: str, name: str):
+#: Micro-batches after which the published changes are folded into a snapshot.
+SNAPSHOT_EVERY = 20
+
+SNAPSHOT_LOG = simple_schema("epoch long, path string")
+
+
+def _latest_sink(
+    df: DataFrame,
+    key: str,
+    seq: str,
+    schema: T.StructType,
+    out_dir: str,
+    name: str,
+    follow: Callable[[DataFrame, int], None] | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
+):
     """Keep the newest row per ``key`` in Spark state and publish each micro-batch's updates.
 
     The aggregation runs in update mode; every micro-batch writes the rows it
-    changed to a new folder under ``<out_dir>/<name>``. Readers take the newest
-    row per key over all published rows, so a micro-batch replayed after a
-    failure (same rows, another folder) changes nothing, and nothing is ever
+    changed to a new folder under ``<out_dir>/<name>`` and then calls
+    ``follow`` with them. Every ``snapshot_every`` micro-batches the newest rows
+    are written as a snapshot, so readers start there and not at the first
+    change. Readers take the newest row per key, so a micro-batch replayed after
+    a failure (same rows, another folder) changes nothing, and nothing is ever
     deleted.
     """
-    values = [c for c in columns if c != key]
+    values = [c for c in schema.names if c != key]
     newest = df.groupBy(key).agg(F.max_by(F.struct(*values), F.col(seq)).alias("_row")).select(
         key, *[F.col(f"_row.{c}").alias(c) for c in values]
     )
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("errorifexists").parquet(f"{out_dir}/{name}/epoch={epoch}/attempt={uuid.uuid4().hex}")
+        spark = batch.sparkSession
+        folder = f"{out_dir}/{name}/epoch={epoch}/attempt={uuid.uuid4().hex}"
+        batch.write.mode("errorifexists").parquet(folder)
+        if follow:
+            follow(spark.read.schema(schema).parquet(folder), epoch)
+        if (epoch + 1) % snapshot_every == 0:
+            path = f"{out_dir}/{name}_snapshots/{uuid.uuid4().hex}"
+            latest_by_key(_published(spark, out_dir, name, schema, epoch + 1), key, seq, schema.names).write.parquet(path)
+            # Only a finished snapshot is listed.
+            _append_file(spark.createDataFrame([(epoch, path)], SNAPSHOT_LOG), f"{out_dir}/{name}_snapshot_log")
 
     return (
         newest.writeStream.outputMode("update")
@@ -97,6 +123,24 @@ def _latest_sink(df: DataFrame, key: str, seq: str, columns: Sequence[str], out_
     )
 
 
+def _append_file(small: DataFrame, path: str) -> None:
+    """Append a few rows as one file, which readers see whole or not at all."""
+    small.coalesce(1).write.mode("append").parquet(path)
+
+
+def _published(spark: SparkSession, out_dir: str, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The newest snapshot and all changes after it, of micro-batches below ``before`` if given; keys may repeat."""
+    log = _read_sink(spark, f"{out_dir}/{name}_snapshot_log", SNAPSHOT_LOG)
+    changes = _read_sink(spark, f"{out_dir}/{name}", T.StructType([*schema, T.StructField("epoch", T.LongType())]))
+    if before is not None:
+        log, changes = log.filter(F.col("epoch") < before), changes.filter(F.col("epoch") < before)
+    snapshot = log.orderBy(F.desc("epoch")).first()
+    if snapshot is None:
+        return changes.select(*schema.names)
+    later = changes.filter(F.col("epoch") > snapshot.epoch).select(*schema.names)
+    return spark.read.schema(schema).parquet(snapshot.path).unionByName(later)
+
+
 def _read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The published rows; none if nothing has been published yet. Any other failure to read is raised."""
     try:
@@ -143,7 +187,7 @@ def review_store_stream(spark: SparkSession, source_dir: str, out_dir: str, max_
     checked = posts.withColumn("problem", intake.post_problem())
     records = intake.post_records(checked).withColumnRenamed("review_seq", "post_id").select(*STORE_COLUMNS)
     _run(
-        _latest_sink(records, "image", "post_id", STORE_COLUMNS, out_dir, "store_changes"),
+        _latest_sink(records, "image", "post_id", STORE_SCHEMA, out_dir, "store_changes"),
         _file_sink(post_quarantine(checked), out_dir, "quarantine"),
     )
 
@@ -158,7 +202,7 @@ def post_quarantine(checked: DataFrame) -> DataFrame:
 
 def current_review_store(spark: SparkSession, out_dir: str) -> DataFrame:
     """The store after the micro-batches committed so far: one row per image, newest post."""
-    changes = _read_sink(spark, f"{out_dir}/store_changes", STORE_SCHEMA)
+    changes = _published(spark, out_dir, "store_changes", STORE_SCHEMA)
     return latest_by_key(changes, "image", "post_id", list(STORE_COLUMNS)).select(*STORE_COLUMNS)
 
 
@@ -181,24 +225,54 @@ def stream_post_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ review log streams
 
-REVIEW_ROW_COLUMNS = tuple(f.name for f in SCHEMAS["label_reviews"].fields)
+REVIEW_LOG = SCHEMAS["label_reviews"]
+
+COUNTS_SCHEMA = simple_schema("epoch long, review_status string, cases long")
 
 
-def status_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int | None = None) -> None:
-    """Keep each case's current review in Spark state and publish the cases whose review changed."""
+def status_counts_stream(
+    spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int | None = None, snapshot_every: int = SNAPSHOT_EVERY
+) -> None:
+    """Keep each case's current review and, after each micro-batch, publish the cases per status.
+
+    The counts of a micro-batch are those before it, less what its cases had,
+    plus what they have now; all other cases are left alone.
+    """
+
+    def publish_counts(changed: DataFrame, epoch: int) -> None:
+        cases = changed.select(F.col("image").alias("_case"))
+        earlier = _published(spark, out_dir, "review_changes", REVIEW_LOG, epoch)
+        earlier = earlier.join(cases, F.col("image").eqNullSafe(F.col("_case")), "left_semi")
+        replaced = latest_by_key(earlier, "image", "review_seq", ["image", "review_status"])
+        counts = (
+            _newest_counts(spark, out_dir, epoch)
+            .unionByName(changed.select("review_status", F.lit(1).cast("long").alias("cases")))
+            .unionByName(replaced.select("review_status", F.lit(-1).cast("long").alias("cases")))
+        )
+        counts = counts.groupBy("review_status").agg(F.sum("cases").alias("cases")).filter("cases > 0")
+        _append_file(counts.select(F.lit(epoch).cast("long").alias("epoch"), "review_status", "cases"), f"{out_dir}/status_counts")
+
     reviews = table_stream(spark, source_dir, "label_reviews", max_files_per_trigger)
-    _run(_latest_sink(reviews, "image", "review_seq", REVIEW_ROW_COLUMNS, out_dir, "review_changes"))
+    _run(_latest_sink(reviews, "image", "review_seq", REVIEW_LOG, out_dir, "review_changes", publish_counts, snapshot_every))
+
+
+def _newest_counts(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    counts = _read_sink(spark, f"{out_dir}/status_counts", COUNTS_SCHEMA)
+    if before is not None:
+        counts = counts.filter(F.col("epoch") < before)
+    last = counts.agg(F.max("epoch")).first()[0]
+    # A replayed micro-batch publishes the same counts again.
+    return counts.filter(F.col("epoch") == F.lit(last)).distinct().select("review_status", "cases")
 
 
 def current_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each case's current review after the micro-batches committed so far."""
-    changes = _read_sink(spark, f"{out_dir}/review_changes", SCHEMAS["label_reviews"])
-    return latest_by_key(changes, "image", "review_seq", list(REVIEW_ROW_COLUMNS))
+    return latest_by_key(_published(spark, out_dir, "review_changes", REVIEW_LOG), "image", "review_seq", REVIEW_LOG.names)
 
 
 def current_status_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Cases per current review status; a null status is its own row."""
-    return review_status_counts(current_reviews(spark, out_dir))
+    """Cases per current review status as last published; a null status is its own row."""
+    return _newest_counts(spark, out_dir)
 
 
 def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,24 +311,42 @@ def stream_daily_review_volume(spark: SparkSession, tables_dir: str) -> DataFram
     return current_daily_volume(spark, out)
 
 
-def queue_status_stream(spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int | None = None) -> None:
-    """Track each image's newest review as decisions stream in."""
+QUEUE_STATUS_COLUMNS = (
+    "image",
+    "diagnosis",
+    "age_x_sex",
+    "review_reason",
+    "priority_score",
+    "review_status",
+    "reviewed_diagnosis",
+    "review_seq",
+)
+
+
+def queue_status_stream(
+    spark: SparkSession, source_dir: str, queue: DataFrame, out_dir: str, max_files_per_trigger: int | None = None
+) -> None:
+    """Follow the reviews of queued cases; each micro-batch publishes the queue rows it changed to ``queue_updates``."""
+
+    def publish_rows(changed: DataFrame, epoch: int) -> None:
+        rows = queue.join(changed.select("image"), "image", "left_semi")
+        updated = queue_ops.attach_review_status(rows, changed).select(*QUEUE_STATUS_COLUMNS)
+        updated.write.parquet(f"{out_dir}/queue_updates/epoch={epoch}/attempt={uuid.uuid4().hex}")
+
     reviews = table_stream(spark, source_dir, "label_reviews", max_files_per_trigger)
-    _run(_latest_sink(reviews, "image", "review_seq", REVIEW_ROW_COLUMNS, out_dir, "review_changes"))
+    _run(_latest_sink(reviews, "image", "review_seq", REVIEW_LOG, out_dir, "review_changes", publish_rows))
 
 
 def current_queue_status(spark: SparkSession, queue: DataFrame, out_dir: str) -> DataFrame:
     """The queue with each row's newest streamed review, or 'pending'."""
-    with_status = queue_ops.attach_review_status(queue, current_reviews(spark, out_dir))
-    return with_status.select(
-        "image", "diagnosis", "age_x_sex", "review_reason", "priority_score", "review_status", "reviewed_diagnosis", "review_seq"
-    )
+    return queue_ops.attach_review_status(queue, current_reviews(spark, out_dir)).select(*QUEUE_STATUS_COLUMNS)
 
 
 def stream_queue_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_output_path(spark, "stream_queue_status")
-    queue_status_stream(spark, tables_dir, out)
-    queue = queue_ops.flag_review_queue(batch_jobs.cases(spark, tables_dir))
+    # Computed once; every micro-batch reads the written queue.
+    queue = materialize(queue_ops.flag_review_queue(batch_jobs.cases(spark, tables_dir)))
+    queue_status_stream(spark, tables_dir, queue, out)
     return current_queue_status(spark, queue, out).orderBy(*queue_ops.queue_order())
 
 

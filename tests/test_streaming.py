@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+from collections import Counter
 
+from groupaudit.operators.queue import flag_review_queue
 from groupaudit.operators.reviews import latest_reviews, review_status_counts
+from groupaudit.plans import jobs
 from groupaudit.sources.tables import SCHEMAS
 from groupaudit.streaming import jobs as stream
 
@@ -51,6 +54,37 @@ def test_status_counts_stream_equals_batch_after_restart(spark, tmp_path):
     assert got == {r.review_status: r.cases for r in batch.collect()}
 
 
+def test_counts_are_published_between_micro_batches_and_after_snapshots(spark, tmp_path):
+    rows = review_rows()
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    os.makedirs(src)
+    arrived = []
+    for chunk in (range(40, 61), range(10, 40), range(0, 10)):
+        add_files(spark, tmp_path, src, "label_reviews", rows, SCHEMAS["label_reviews"], [list(chunk)])
+        arrived += [rows[i] for i in chunk]
+        stream.status_counts_stream(spark, src, out, snapshot_every=2)
+        latest = latest_reviews(spark.createDataFrame(arrived, SCHEMAS["label_reviews"]))
+        published = Counter(map(tuple, stream.current_status_counts(spark, out).collect()))
+        assert published == Counter(map(tuple, review_status_counts(latest).collect()))
+        current = stream.current_reviews(spark, out).select(*latest.columns)
+        assert Counter(map(tuple, current.collect())) == Counter(map(tuple, latest.collect()))
+    assert len(os.listdir(f"{out}/review_changes_snapshots")) == 1
+
+
+def test_queue_updates_hold_the_changed_rows(spark, small_tables, tmp_path):
+    queue = flag_review_queue(jobs.cases(spark, small_tables)).limit(20).checkpoint()
+    image = queue.first().image
+    rows = [(1, image, "confirm labels", "NV", None, None, "low", "", T0), (2, "not queued", "confirm labels", "NV", None, None, "low", "", T0)]
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    os.makedirs(src)
+    add_files(spark, tmp_path, src, "label_reviews", rows, SCHEMAS["label_reviews"], [[0, 1]])
+    stream.queue_status_stream(spark, src, queue, out)
+    updates = spark.read.parquet(f"{out}/queue_updates").collect()
+    assert {(r.image, r.review_status) for r in updates} == {(image, "confirm labels")}
+    after = stream.current_queue_status(spark, queue, out).collect()
+    assert len(after) == queue.count() and all((r.review_status == "pending") == (r.image != image) for r in after)
+
+
 def post_rows():
     # Made-up posts; every 13th body is deliberately truncated, every 17th lacks an image.
     bodies = []
