@@ -116,11 +116,10 @@ def drop_exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text_
     index = build_index(documents, id_column, text_column, **options)
     folder = new_output_path(documents.sparkSession, "exact-dropped")
     groups = index.texts.filter("group_size > 1").select("key", "digest", "keep_id")
-    copies = index.rows.join(groups, ["key", "digest"]).withColumn("stays", F.col("id").eqNullSafe(F.col("keep_id")))
+    # Counted by id before the join: after it, all copies of a text would be counted in one task.
+    copies = index.rows.groupBy("id", "key", "digest").count().join(groups, ["key", "digest"]).withColumn("stays", F.col("id").eqNullSafe(F.col("keep_id")))
     # One row for each document that goes, or that stays but has rows equal to it in id and text.
-    copies.groupBy("id", "key", "digest", "stays").count().filter("NOT stays OR count > 1").select(
-        F.col("id").alias("__id"), F.col("key").alias("__key"), "stays"
-    ).write.parquet(folder)
+    copies.filter("NOT stays OR count > 1").select(F.col("id").alias("__id"), F.col("key").alias("__key"), "stays").write.parquet(folder)
     marked = documents.sparkSession.read.parquet(folder)
 
     keyed = documents.withColumn("__text_key", options.get("key", text_key)(normalized(text_column)))
