@@ -7,11 +7,12 @@ come from a per-(run, label) confusion count table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groupaudit.config import (
     GROUP_SEPARATOR,
+    HOLD_OUT_STATUSES,
     LOW_CONFIDENCE_ERROR,
     MISSING,
     REASON_LOW_CONFIDENCE,
@@ -22,14 +23,18 @@ from groupaudit.config import (
 )
 from groupaudit.functions.joins import checked_broadcast
 from groupaudit.operators.queue import with_position
+from groupaudit.operators.reviews import latest_reviews
 
 PREDICTION_COLUMNS = ("training_run_id", "image", "final_diagnosis", "predicted_diagnosis", "confidence")
 
 
-def case_groups(cases: DataFrame) -> DataFrame:
-    """One demographic group per training image: its smallest ``age_x_sex`` if its rows disagree."""
+GROUP_ATTRIBUTES = ("age_x_sex", "sex_clean", "age_group")
+
+
+def case_groups(cases: DataFrame, split: str = "train") -> DataFrame:
+    """One demographic group per image of the split: its smallest ``age_x_sex`` if its rows disagree."""
     smallest = F.min(F.struct("age_x_sex", "age_group", "sex_clean")).alias("_g")
-    return cases.filter(F.col("split") == "train").groupBy("image").agg(smallest).select("image", "_g.*")
+    return cases.filter(F.col("split") == split).groupBy("image").agg(smallest).select("image", "_g.*")
 
 
 def predictions_with_groups(predictions: DataFrame, cases: DataFrame) -> DataFrame:
@@ -45,14 +50,16 @@ def predictions_with_groups(predictions: DataFrame, cases: DataFrame) -> DataFra
     )
 
 
-def group_metrics(scored: DataFrame, attributes=("age_x_sex", "sex_clean", "age_group")) -> DataFrame:
+def _per_attribute(scored: DataFrame, attributes, *columns: str) -> DataFrame:
+    """Each row once per demographic attribute, with the group it falls in."""
+    groups = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("group_value")) for a in attributes])
+    long = scored.select("training_run_id", *columns, F.explode(groups).alias("g"))
+    return long.select("training_run_id", "g.attribute", "g.group_value", *columns)
+
+
+def group_metrics(scored: DataFrame, attributes=GROUP_ATTRIBUTES) -> DataFrame:
     """Per run, attribute and group: scored rows, accuracy and mean confidence (nulls ignored)."""
-    long = scored.select(
-        "training_run_id",
-        "correct",
-        "confidence",
-        F.explode(F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("group_value")) for a in attributes])).alias("g"),
-    ).select("training_run_id", "g.attribute", "g.group_value", "correct", "confidence")
+    long = _per_attribute(scored, attributes, "correct", "confidence")
     return long.groupBy("training_run_id", "attribute", "group_value").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.col("correct").cast("double")).alias("accuracy"),
@@ -81,12 +88,89 @@ def run_scores(scored: DataFrame) -> DataFrame:
     )
 
 
-def weak_group_flags(
-    scored: DataFrame,
+def missed_diagnoses_by_group(scored: DataFrame, min_cases: int = WEAK_GROUP_MIN_N, attributes=GROUP_ATTRIBUTES) -> DataFrame:
+    """Per run, diagnosis and group: missed cases, false alarms, and the recall gap to the best-served group.
+
+    Only groups with at least ``min_cases`` cases of the diagnosis are compared.
+    Everything follows from one count table of true and predicted labels.
+    """
+    group = ["training_run_id", "attribute", "group_value"]
+    labels = ["final_diagnosis", "predicted_diagnosis"]
+    counts = _per_attribute(scored, attributes, *labels).groupBy(*group, *labels).agg(F.count(F.lit(1)).alias("n"))
+    wrong = F.when(F.col("final_diagnosis") != F.col("predicted_diagnosis"), F.col("n")).otherwise(F.lit(0).cast("long"))
+    none = F.lit(0).cast("long")
+
+    def role(label: str, cases: Column, missed: Column, false_alarms: Column) -> Column:
+        return F.struct(
+            F.col(label).alias("diagnosis"), cases.alias("cases"), missed.alias("missed"), false_alarms.alias("false_alarms")
+        )
+
+    roles = F.array(role("final_diagnosis", F.col("n"), wrong, none), role("predicted_diagnosis", none, none, wrong))
+    per_label = (
+        counts.select(*group, F.explode(roles).alias("r"))
+        .groupBy("training_run_id", F.col("r.diagnosis").alias("diagnosis"), "attribute", "group_value")
+        .agg(*[F.sum(f"r.{c}").alias(c) for c in ("cases", "missed", "false_alarms")])
+    )
+    others = F.sum("cases").over(Window.partitionBy(*group)) - F.col("cases")
+    recall = F.when(F.col("cases") > 0, (F.col("cases") - F.col("missed")) / F.col("cases"))
+    judged = F.when(F.col("cases") >= min_cases, F.col("recall"))
+    best = F.max(judged).over(Window.partitionBy("training_run_id", "diagnosis", "attribute"))
+    return (
+        per_label.withColumn("recall", recall)
+        .withColumn("false_alarm_rate", F.when(others > 0, F.col("false_alarms") / others))
+        .withColumn("recall_gap_pp", F.lit(100.0) * (best - judged))
+        .select("training_run_id", "diagnosis", "attribute", "group_value", "cases", "missed", "recall", "false_alarms", "false_alarm_rate", "recall_gap_pp")
+    )
+
+
+def is_weak(
+    n: Column,
+    accuracy: Column,
+    mean_confidence: Column,
+    global_accuracy: Column,
     min_n: int = WEAK_GROUP_MIN_N,
     accuracy_margin: float = WEAK_GROUP_ACCURACY_MARGIN,
     confidence_cutoff: float = WEAK_GROUP_CONFIDENCE,
-) -> DataFrame:
+) -> Column:
+    """Whether a group is large enough to judge and has low accuracy or low confidence."""
+    return (n >= min_n) & (
+        (accuracy <= F.greatest(F.lit(0.0), global_accuracy - accuracy_margin))
+        | F.coalesce(mean_confidence < confidence_cutoff, F.lit(False))
+    )
+
+
+def rescored_runs(scored: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per run and ``age_x_sex`` group: accuracy and weakness under the labels then and the reviewed labels now.
+
+    Cases whose latest review holds them out count only for the labels then.
+    """
+    latest = latest_reviews(reviews).select("image", "review_status", "reviewed_diagnosis")
+    joined = scored.join(latest, "image", "left")
+    now = F.coalesce(F.when(F.col("reviewed_diagnosis") != "", F.col("reviewed_diagnosis")), F.col("final_diagnosis"))
+    held = F.coalesce(F.col("review_status").isin(*HOLD_OUT_STATUSES), F.lit(False))
+    groups = joined.withColumn("_now", now).withColumn("_held", held).groupBy("training_run_id", "age_x_sex").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("_held").alias("held_out"),
+        F.count_if(~F.col("_held") & (F.col("_now") != F.col("final_diagnosis"))).alias("relabeled"),
+        F.count_if("correct").alias("_right_then"),
+        F.count_if(~F.col("_held") & (F.col("_now") == F.col("predicted_diagnosis"))).alias("_right_now"),
+        F.avg("confidence").alias("_confidence_then"),
+        F.avg(F.when(~F.col("_held"), F.col("confidence"))).alias("_confidence_now"),
+    ).withColumn("_n_then", F.col("n")).withColumn("_n_now", F.col("n") - F.col("held_out"))
+    run = Window.partitionBy("training_run_id")
+    for when in ("then", "now"):
+        n, right = F.col(f"_n_{when}"), F.col(f"_right_{when}")
+        accuracy = F.when(n > 0, right / n)
+        overall = F.when(F.sum(n).over(run) > 0, F.sum(right).over(run) / F.sum(n).over(run))
+        groups = groups.withColumn(f"accuracy_{when}", accuracy).withColumn(f"_overall_{when}", overall).withColumn(
+            f"weak_{when}", is_weak(n, F.col(f"accuracy_{when}"), F.col(f"_confidence_{when}"), F.col(f"_overall_{when}"))
+        )
+    return groups.select(
+        "training_run_id", "age_x_sex", "n", "held_out", "relabeled", "accuracy_then", "accuracy_now", "weak_then", "weak_now"
+    )
+
+
+def weak_group_flags(scored: DataFrame, **thresholds) -> DataFrame:
     """Per run and ``age_x_sex`` group: metrics, the run's accuracy and the ``weak`` flag."""
     metrics = scored.groupBy("training_run_id", "age_x_sex").agg(
         F.count(F.lit(1)).alias("n"),
@@ -99,11 +183,8 @@ def weak_group_flags(
     metrics = metrics.withColumn(
         "global_accuracy", F.sum("_correct").over(per_run) / F.sum("n").over(per_run)
     ).drop("_correct")
-    weak = (F.col("n") >= min_n) & (
-        (F.col("accuracy") <= F.greatest(F.lit(0.0), F.col("global_accuracy") - accuracy_margin))
-        | F.coalesce(F.col("mean_confidence") < confidence_cutoff, F.lit(False))
-    )
-    return metrics.withColumn("weak", weak)
+    measures = [F.col(c) for c in ("n", "accuracy", "mean_confidence", "global_accuracy")]
+    return metrics.withColumn("weak", is_weak(*measures, **thresholds))
 
 
 def weak_groups(scored: DataFrame, **thresholds) -> DataFrame:

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import StringIndexerModel
+from pyspark.ml.feature import StandardScaler, StringIndexerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,10 +38,10 @@ def one_hot(
     )
 
 
-def feature_matrix(frame: DataFrame, image_features: DataFrame) -> DataFrame:
-    """Per frame image: 18 image statistics of its training file (zeros if none), then 12 one-hot values."""
-    train_features = image_features.filter(F.col("split") == "train").select("image", F.col("features").alias("_img"))
-    joined = frame.join(train_features, "image", "left")
+def feature_matrix(frame: DataFrame, image_features: DataFrame, split: str = "train") -> DataFrame:
+    """Per frame image: 18 image statistics of its file in the split (zeros if none), then 12 one-hot values."""
+    split_features = image_features.filter(F.col("split") == split).select("image", F.col("features").alias("_img"))
+    joined = frame.join(split_features, "image", "left")
     zeros = F.array_repeat(F.lit(0.0), len(IMAGE_FEATURE_NAMES))
     return joined.withColumn("features", F.concat(F.coalesce(F.col("_img"), zeros), one_hot())).withColumn(
         "feature_names", F.array(*[F.lit(n) for n in FEATURE_NAMES])
@@ -124,3 +125,42 @@ def predict_confidence(
     ).withColumn("confidence", F.array_max(vector_to_array(F.col("probability")))).withColumn(
         "correct", F.col("predicted_diagnosis") == F.col("final_diagnosis")
     ).drop("vec", "rawPrediction", "probability", "prediction")
+
+
+def fit_scaled_classifier(train: DataFrame, reg_param: float = 1e-4, max_iter: int = 100, tol: float = 1e-4) -> PipelineModel:
+    """Fit label order, scaling and classifier on ``train`` as one model that can be saved.
+
+    Only the labels that occur in ``train`` become classes. Rows weigh ``fit_weight``.
+    """
+    present = {r.final_diagnosis for r in train.select("final_diagnosis").distinct().collect()}
+    if not present:
+        raise ValueError("there is no labelled case to train on")
+    labels = [label for label in REVIEWABLE_DIAGNOSES if label in present]
+    indexer = StringIndexerModel.from_labels(labels, inputCol="final_diagnosis", outputCol="label", handleInvalid="error")
+    scaler = StandardScaler(withMean=True, withStd=True, inputCol="vec", outputCol="scaled_vec")
+    classifier = LogisticRegression(
+        featuresCol="scaled_vec",
+        weightCol="fit_weight",
+        family="multinomial",
+        regParam=reg_param,
+        standardization=False,
+        maxIter=max_iter,
+        tol=tol,
+    )
+    vectors = train.select("final_diagnosis", "fit_weight", array_to_vector("features").alias("vec"))
+    return Pipeline(stages=[indexer, scaler, classifier]).fit(vectors)
+
+
+def label_probabilities(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add a column per diagnosis with its probability, the likeliest diagnosis and its probability.
+
+    A diagnosis that the model was not trained on gets 0. Labels in ``rows`` play no part.
+    """
+    kept = [c for c in rows.columns if c != "features"]
+    scored = model.transform(rows.select(F.struct(*kept).alias("row"), array_to_vector("features").alias("vec")))
+    known = model.stages[0].labels
+    chances = vector_to_array(F.col("probability"))
+    scored = scored.select("row.*", *[(chances[known.index(d)] if d in known else F.lit(0.0)).alias(d) for d in REVIEWABLE_DIAGNOSES])
+    every = F.array(*REVIEWABLE_DIAGNOSES)
+    likeliest = F.element_at(F.array(*map(F.lit, REVIEWABLE_DIAGNOSES)), F.array_position(every, F.array_max(every)).cast("int"))
+    return scored.withColumns({"predicted_diagnosis": likeliest, "confidence": F.array_max(every)})

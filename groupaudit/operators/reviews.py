@@ -18,6 +18,7 @@ from groupaudit.config import (
     REVIEWER_CONFIDENCES,
 )
 from groupaudit.functions.cleaning import strip_unicode, utc_day
+from groupaudit.functions.joins import checked_broadcast, materialize
 
 
 def latest_by_key(df: DataFrame, key: str | list[str], order_col: str, columns: list[str] | None = None) -> DataFrame:
@@ -154,3 +155,52 @@ def approx_reviewed_cases_daily(reviews: DataFrame, relative_sd: float = 0.01) -
     return estimates.join(exact, F.col("review_day").eqNullSafe(F.col("_day")), "left").select(
         "review_day", "cases_estimate", F.coalesce("reviews", F.lit(0)).alias("reviews")
     )
+
+
+def review_turnaround(entries: DataFrame, reviews: DataFrame, salts: int = 16) -> DataFrame:
+    """Per UTC day: cases that entered the queue, and how long they waited for their first review.
+
+    A case enters once, at its earliest known time; its first review is the
+    earliest at or after that. Each case is joined in ``salts`` parts, since one
+    case may hold a large share of all reviews.
+    """
+    entered = entries.groupBy("image").agg(F.min("entered_at").alias("entered_at")).filter(F.col("entered_at").isNotNull())
+    parts = entered.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    times = reviews.select("image", "reviewed_at", F.pmod(F.xxhash64("reviewed_at"), F.lit(salts)).cast("int").alias("_part"))
+    found = parts.join(times, ["image", "_part"]).filter(F.col("reviewed_at") >= F.col("entered_at"))
+    wait = F.unix_micros(F.min("reviewed_at")) - F.unix_micros("entered_at")
+    waits = materialize(found.groupBy("image", "entered_at").agg(wait.alias("wait")).select(utc_day("entered_at").alias("entry_day"), "wait"))
+    hours = F.col("wait") / F.lit(3_600_000_000.0)
+    reviewed = waits.groupBy("entry_day").agg(
+        F.count(F.lit(1)).alias("reviewed"), F.avg(hours).alias("mean_hours"), F.max(hours).alias("max_hours")
+    )
+    middle = _middle_waits(waits).groupBy("entry_day").agg(F.avg(hours).alias("median_hours"))
+    days = entered.groupBy(utc_day("entered_at").alias("entry_day")).agg(F.count(F.lit(1)).alias("entered"))
+    joined = days.join(reviewed, "entry_day", "left").join(middle, "entry_day", "left").fillna(0, ["reviewed"])
+    return joined.withColumn("waiting", F.col("entered") - F.col("reviewed")).select(
+        "entry_day", "entered", "reviewed", "waiting", "mean_hours", "median_hours", "max_hours"
+    )
+
+
+def _middle_waits(waits: DataFrame) -> DataFrame:
+    """The middle one or two waits of each day.
+
+    Waits are counted per minute first, so only those of the middle minutes are
+    sorted and a day with most of all cases isn't sorted by one task.
+    """
+    minute = F.floor(F.col("wait") / F.lit(60_000_000)).alias("_minute")
+    counts = waits.groupBy("entry_day", minute).agg(F.count(F.lit(1)).alias("_n"))
+    day = Window.partitionBy("entry_day")
+    total = F.sum("_n").over(day)
+    ranked = counts.select(
+        "entry_day",
+        "_minute",
+        (F.sum("_n").over(day.orderBy("_minute")) - F.col("_n")).alias("_before"),
+        "_n",
+        F.floor((total + 1) / 2).alias("_low"),
+        (F.floor(total / 2) + 1).alias("_high"),
+    )
+    holding = ranked.filter((F.col("_before") < F.col("_high")) & (F.col("_before") + F.col("_n") >= F.col("_low")))
+    near = waits.withColumn("_minute", minute).join(checked_broadcast(holding), ["entry_day", "_minute"])
+    rank = F.row_number().over(Window.partitionBy("entry_day", "_minute").orderBy("wait")) + F.col("_before")
+    return near.withColumn("_rank", rank).filter(F.col("_rank").between(F.col("_low"), F.col("_high")))

@@ -17,26 +17,35 @@ from groupaudit.operators import cases as case_ops
 from groupaudit.operators import evaluate, fairness, images, model, profile, quality, summary, weights
 from groupaudit.operators import queue as queue_ops
 from groupaudit.operators import reviews as review_ops
-from groupaudit.operators.intake import accepted_reviews, adjudicate, ingest_posts
+from groupaudit.operators.intake import accepted_reviews, adjudicate, classify_posts, ingest_posts, post_records, quarantined_posts
 from groupaudit.plans import training
 from groupaudit.session import new_output_path
+from groupaudit.sources import review_store
+from groupaudit.sources.case_store import read_cases
 from groupaudit.sources.exports import read_csv_by_header, write_csv, write_json_records
 from groupaudit.sources.reviews import read_review_store
-from groupaudit.sources.tables import REVIEW_SCHEMA, SCHEMAS, read_table, write_table
+from groupaudit.sources.tables import REVIEW_SCHEMA, read_table, write_table
 
 
 # ---------------------------------------------------------------- inputs
 
 
 def cases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stacked, cleaned cases table of both splits (not written)."""
+    """The stacked, cleaned cases table of both splits.
+
+    Read from the written table that the setting ``groupaudit.cases.dir`` names;
+    built from the raw tables if it is unset.
+    """
+    written = spark.conf.get("groupaudit.cases.dir", None)
+    if written:
+        return read_cases(spark, written)
     return case_ops.load_cases(read_table(spark, tables_dir, "lesion_metadata"), read_table(spark, tables_dir, "lesion_truth"))
 
 
 def reviews(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """The stored review log, with what jobs have appended to the review store in ``store_dir``."""
     log = read_table(spark, tables_dir, "label_reviews")
-    return log.unionByName(spark.read.schema(SCHEMAS["label_reviews"]).parquet(store_dir)) if store_dir else log
+    return log.unionByName(review_store.added_reviews(spark, store_dir).select(*log.columns)) if store_dir else log
 
 
 # ---------------------------------------------------------------- cases
@@ -152,31 +161,19 @@ def export_review_store_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_csv_by_header(spark, out, REVIEW_SCHEMA)
 
 
-def append_reviews(spark: SparkSession, tables_dir: str, store_dir: str, accepted: DataFrame) -> None:
-    """Append reviews to the store in ``store_dir`` in their order, numbered after everything stored.
-
-    One job at a time may append to a store.
-    """
-    # An empty store can be read from the start.
-    spark.createDataFrame([], SCHEMAS["label_reviews"]).write.mode("append").parquet(store_dir)
-    last = reviews(spark, tables_dir, store_dir).agg(F.coalesce(F.max("review_seq"), F.lit(0))).first()[0]
-    numbered = accepted.withColumn("review_seq", F.col("review_seq") + last).select(*SCHEMAS["label_reviews"].names)
-    numbered.orderBy("review_seq").write.mode("append").parquet(store_dir)
-
-
 def ingest_review_posts(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge valid JSON review posts into the review store; quarantine the rest.
 
     Both results are written as new folders under the work folder; the merged
     store is returned read back. With ``store_dir`` the newest valid post of each
-    case is also appended to that store, where later jobs read it.
+    case is also the one that later jobs read from that store.
     """
     merged, quarantine = ingest_posts(reviews(spark, tables_dir), read_table(spark, tables_dir, "review_posts"))
     out = new_output_path(spark, "review_store")
     quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
     stored = write_table(merged, f"{out}/store")
     if store_dir:
-        append_reviews(spark, tables_dir, store_dir, stored.filter("from_post"))
+        _store_posts(spark, tables_dir, store_dir)
     return stored
 
 
@@ -190,10 +187,42 @@ def adjudicate_submissions(spark: SparkSession, tables_dir: str, store_dir: str
     decisions = adjudicate(read_table(spark, tables_dir, "review_submissions"), cases(spark, tables_dir))
     out = new_output_path(spark, "adjudicated")
     written = write_table(decisions, f"{out}/decisions")
-    append_reviews(spark, tables_dir, store_dir or f"{out}/review_store", accepted_reviews(written))
+    _store_decisions(spark, tables_dir, store_dir or f"{out}/review_store", written)
     return written
 
 
+def _store_posts(spark: SparkSession, tables_dir: str, store_dir: str) -> None:
+    """Add valid posts to the review store and keep the others there with their reasons."""
+    posts = materialize(classify_posts(read_table(spark, tables_dir, "review_posts")))
+    review_store.add_reviews(read_table(spark, tables_dir, "label_reviews"), store_dir, "post", post_records(posts))
+    review_store.keep_refused(quarantined_posts(posts), store_dir, "refused_posts", "post_id")
+
+
+def _store_decisions(spark: SparkSession, tables_dir: str, store_dir: str, decisions: DataFrame) -> None:
+    """Add accepted answers to the review store and keep the rejected ones there with their reasons."""
+    log = read_table(spark, tables_dir, "label_reviews")
+    review_store.add_reviews(log, store_dir, "submission", accepted_reviews(decisions))
+    review_store.keep_refused(decisions.filter("not accepted"), store_dir, "refused_submissions", "submission_id")
+
+
+def shared_review_store(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Add all posts, then all form answers, to one lasting store; the record that counts for each case.
+
+    Pass ``store_dir`` to ``review_queue_with_status`` and ``training_weights`` to
+    use the store there. Without it a new store is made.
+    """
+    store_dir = store_dir or new_output_path(spark, "shared_review_store")
+    _store_posts(spark, tables_dir, store_dir)
+    decisions = adjudicate(read_table(spark, tables_dir, "review_submissions"), cases(spark, tables_dir))
+    _store_decisions(spark, tables_dir, store_dir, materialize(decisions))
+    return review_store.current_reviews(read_table(spark, tables_dir, "label_reviews"), store_dir)
+
+
+def review_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day, how long cases that entered the queue waited for their first review."""
+    return review_ops.review_turnaround(read_table(spark, tables_dir, "queue_entries"), reviews(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- fairness and profiling
 
 
@@ -290,9 +319,9 @@ def orphan_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- weights and sampling
 
 
-def training_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+def training_weights(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Group-aware sample weights of the training rows after applying reviews."""
-    return weights.training_weights(cases(spark, tables_dir), reviews(spark, tables_dir))
+    return weights.training_weights(cases(spark, tables_dir), reviews(spark, tables_dir, store_dir))
 
 
 def _frame(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -368,6 +397,16 @@ def weak_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluate.weak_groups(_scored(spark, tables_dir))
 
 
+def missed_diagnoses_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and diagnosis, how often each group's cases are missed or falsely alarmed."""
+    return evaluate.missed_diagnoses_by_group(_scored(spark, tables_dir))
+
+
+def runs_rescored_after_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Past runs' group accuracy under the labels of their time and under today's reviewed labels."""
+    return evaluate.rescored_runs(_scored(spark, tables_dir), reviews(spark, tables_dir))
+
+
 def rereview_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-review queue of every past run, written partitioned by run and returned in order."""
     out = new_output_path(spark, "rereview")

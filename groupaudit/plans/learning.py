@@ -7,12 +7,14 @@ shared work folder.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groupaudit.config import MAX_TRAIN_ROWS
+from groupaudit.config import MAX_TRAIN_ROWS, REVIEWABLE_DIAGNOSES
 from groupaudit.functions.joins import materialize
-from groupaudit.operators import evaluate, model
+from groupaudit.operators import evaluate, model, weights
+from groupaudit.operators.cases import clean_demographics
 from groupaudit.operators.intake import accepted_reviews, adjudicate
 from groupaudit.plans import jobs, training
 from groupaudit.session import new_output_path
@@ -49,6 +51,35 @@ def training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training.run_metrics(run)
 
 
+def label_error_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All training labels, those most likely to be wrong first, written for reviewers and read back.
+
+    Each label is judged by a classifier that never saw its case.
+    """
+    cases, reviews, metadata, files = _inputs(spark, tables_dir)
+    frame = materialize(weights.training_frame(weights.training_weights(cases, reviews)))
+    ranked = training.cross_checked_labels(training.features_for(frame, metadata, files))
+    return write_table(ranked, new_output_path(spark, "label_errors"))
+
+
+def score_test_split(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train on all reviewed training cases, save the model, and score every test case with it.
+
+    The model goes to ``<out>/model`` and the scores to ``<out>/scores``; the
+    scores come from the model as loaded back.
+    """
+    out = out_dir or new_output_path(spark, "test_scores")
+    cases, reviews, metadata, files = _inputs(spark, tables_dir)
+    frame = materialize(weights.balanced_class_weights(weights.training_frame(weights.training_weights(cases, reviews))))
+    train = materialize(training.features_for(frame, metadata, files))
+    model.fit_scaled_classifier(train).write().save(f"{out}/model")
+    test = materialize(evaluate.case_groups(clean_demographics(metadata), split="test"))
+    scored = model.label_probabilities(
+        PipelineModel.load(f"{out}/model"), training.features_for(test, metadata, files, split="test")
+    )
+    return write_table(scored.select("image", "predicted_diagnosis", "confidence", *REVIEWABLE_DIAGNOSES), f"{out}/scores")
+
+
 def weighted_model_fairness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-group validation accuracy with and without group-aware sample weights.
 

@@ -13,13 +13,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groupaudit.config import IMAGE_EXTENSION, IMAGE_ROOT, MAX_TRAIN_ROWS, SEED
+from groupaudit.config import IMAGE_EXTENSION, IMAGE_ROOT, MAX_TRAIN_ROWS, REVIEWABLE_DIAGNOSES, SEED
 from groupaudit.functions.joins import checked_broadcast, materialize
+from groupaudit.functions.ordering import number_rows
+from groupaudit.functions.sampling import seeded_hash
 from groupaudit.operators import evaluate, images, model, weights
 
 
@@ -35,12 +38,42 @@ class TrainingRun:
     rereview: DataFrame
 
 
-def features_for(frame: DataFrame, metadata: DataFrame, files: DataFrame, root: str = IMAGE_ROOT, extension: str = IMAGE_EXTENSION) -> DataFrame:
-    """Feature matrix of ``frame``, decoding only the files of its cases' training images."""
-    wanted = frame.select("image").withColumn("split", F.lit("train")).withColumn("path", images.expected_path(root, extension))
+def features_for(frame: DataFrame, metadata: DataFrame, files: DataFrame, root: str = IMAGE_ROOT, extension: str = IMAGE_EXTENSION, split: str = "train") -> DataFrame:
+    """Feature matrix of ``frame``, decoding only the files of its cases' images in the split."""
+    wanted = frame.select("image").withColumn("split", F.lit(split)).withColumn("path", images.expected_path(root, extension))
     needed_files = files.join(checked_broadcast(wanted.select("path")), "path", "left_semi")
     feats = images.image_features(metadata.join(frame.select("image"), "image", "left_semi"), needed_files, root, extension)
-    return model.feature_matrix(frame, feats)
+    return model.feature_matrix(frame, feats, split)
+
+
+def cross_checked_labels(feats: DataFrame, folds: int = 4, seed: int = SEED) -> DataFrame:
+    """Score each labelled case with a classifier that was fitted on the other folds only.
+
+    ``feats`` has one row per image with ``features``, ``final_diagnosis`` and
+    ``sample_weight``. Folds depend on the image ids and the seed alone and differ
+    by one case at most. Cases are ranked by the probability of their own label,
+    the least likely first. A single case has no other to be judged by: its
+    probabilities are 0 and no label is predicted.
+    """
+    numbered = materialize(number_rows(feats, "_number", seeded_hash("image", seed), F.col("image")))
+    folds = min(folds, numbered.count())
+    numbered = numbered.withColumn("fold", ((F.col("_number") - 1) % F.lit(max(folds, 1))).cast("int"))
+    own = F.lit(0.0)
+    for label in REVIEWABLE_DIAGNOSES:
+        own = F.when(F.col("final_diagnosis") == label, F.col(label)).otherwise(own)
+    columns = ("image", "final_diagnosis", "predicted_diagnosis", "confidence", "label_probability", "fold")
+    if folds < 2:
+        unjudged = {"predicted_diagnosis": F.lit(None).cast("string"), "confidence": F.lit(0.0), "label_probability": F.lit(0.0)}
+        scored = numbered.withColumns(unjudged).select(*columns)
+    else:
+        parts = []
+        for fold in range(folds):
+            others = weights.balanced_class_weights(numbered.filter(F.col("fold") != fold))
+            fitted = model.fit_scaled_classifier(materialize(others))
+            judged = model.label_probabilities(fitted, numbered.filter(F.col("fold") == fold))
+            parts.append(judged.withColumn("label_probability", own).select(*columns))
+        scored = reduce(DataFrame.unionByName, parts)
+    return number_rows(scored, "position", F.col("label_probability"), F.col("image")).select("position", *columns)
 
 
 def run_training(

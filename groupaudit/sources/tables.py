@@ -7,6 +7,7 @@ loudly instead of silently re-typing a column.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -76,6 +77,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("confidence", D),
         ("scored_at", TS),
     ),
+    "queue_entries": _schema(("entry_id", L), ("image", S), ("entered_at", TS)),
 }
 
 REVIEW_SCHEMA = _schema(
@@ -101,6 +103,27 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> Da
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows under ``path``; none if nothing has been written there yet. Any other failure to read is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def append_file(small: DataFrame, path: str) -> None:
+    """Append a few rows as one file, which readers see whole or not at all."""
+    small.coalesce(1).write.mode("append").parquet(path)
+
+
+def append_new(rows: DataFrame, path: str, key: list[str]) -> None:
+    """Append the rows whose ``key`` is not under ``path`` yet, so that a repeated run adds nothing."""
+    stored = read_if_written(rows.sparkSession, path, rows.schema).select(*key)
+    rows.join(stored, key, "left_anti").select(*rows.columns).write.mode("append").parquet(path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 

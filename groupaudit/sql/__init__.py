@@ -27,7 +27,12 @@ def _uses(text: str) -> list[str]:
 
 def query_sql(name: str) -> str:
     """The full SQL text of one query, shared definitions included."""
-    text = (HERE / f"{name}.sql").read_text().strip().rstrip(";")
+    return with_shared((HERE / f"{name}.sql").read_text())
+
+
+def with_shared(text: str) -> str:
+    """``text`` with the shared definitions that its first line names."""
+    text = text.strip().rstrip(";")
     needed: list[str] = []
 
     def add(dep: str) -> None:

@@ -21,7 +21,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,7 +31,7 @@ from groupaudit.operators import intake, queue as queue_ops
 from groupaudit.operators.reviews import latest_by_key
 from groupaudit.plans import jobs as batch_jobs
 from groupaudit.session import new_output_path
-from groupaudit.sources.tables import SCHEMAS, simple_schema
+from groupaudit.sources.tables import SCHEMAS, append_file, read_if_written, simple_schema
 
 
 def table_stream(
@@ -112,7 +111,7 @@ def _latest_sink(
             path = f"{out_dir}/{name}_snapshots/{uuid.uuid4().hex}"
             latest_by_key(_published(spark, out_dir, name, schema, epoch + 1), key, seq, schema.names).write.parquet(path)
             # Only a finished snapshot is listed.
-            _append_file(spark.createDataFrame([(epoch, path)], SNAPSHOT_LOG), f"{out_dir}/{name}_snapshot_log")
+            append_file(spark.createDataFrame([(epoch, path)], SNAPSHOT_LOG), f"{out_dir}/{name}_snapshot_log")
 
     return (
         newest.writeStream.outputMode("update")
@@ -123,15 +122,10 @@ def _latest_sink(
     )
 
 
-def _append_file(small: DataFrame, path: str) -> None:
-    """Append a few rows as one file, which readers see whole or not at all."""
-    small.coalesce(1).write.mode("append").parquet(path)
-
-
 def _published(spark: SparkSession, out_dir: str, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """The newest snapshot and all changes after it, of micro-batches below ``before`` if given; keys may repeat."""
-    log = _read_sink(spark, f"{out_dir}/{name}_snapshot_log", SNAPSHOT_LOG)
-    changes = _read_sink(spark, f"{out_dir}/{name}", T.StructType([*schema, T.StructField("epoch", T.LongType())]))
+    log = read_if_written(spark, f"{out_dir}/{name}_snapshot_log", SNAPSHOT_LOG)
+    changes = read_if_written(spark, f"{out_dir}/{name}", T.StructType([*schema, T.StructField("epoch", T.LongType())]))
     if before is not None:
         log, changes = log.filter(F.col("epoch") < before), changes.filter(F.col("epoch") < before)
     snapshot = log.orderBy(F.desc("epoch")).first()
@@ -141,16 +135,6 @@ def _published(spark: SparkSession, out_dir: str, name: str, schema: T.StructTyp
     return spark.read.schema(schema).parquet(snapshot.path).unionByName(later)
 
 
-def _read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The published rows; none if nothing has been published yet. Any other failure to read is raised."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 # ------------------------------------------------------------ review store from posts
 
 STORE_COLUMNS = (
@@ -207,7 +191,7 @@ def current_review_store(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def current_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read_sink(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA)
+    return read_if_written(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA)
 
 
 def stream_review_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,14 +234,14 @@ def status_counts_stream(
             .unionByName(replaced.select("review_status", F.lit(-1).cast("long").alias("cases")))
         )
         counts = counts.groupBy("review_status").agg(F.sum("cases").alias("cases")).filter("cases > 0")
-        _append_file(counts.select(F.lit(epoch).cast("long").alias("epoch"), "review_status", "cases"), f"{out_dir}/status_counts")
+        append_file(counts.select(F.lit(epoch).cast("long").alias("epoch"), "review_status", "cases"), f"{out_dir}/status_counts")
 
     reviews = table_stream(spark, source_dir, "label_reviews", max_files_per_trigger)
     _run(_latest_sink(reviews, "image", "review_seq", REVIEW_LOG, out_dir, "review_changes", publish_counts, snapshot_every))
 
 
 def _newest_counts(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
-    counts = _read_sink(spark, f"{out_dir}/status_counts", COUNTS_SCHEMA)
+    counts = read_if_written(spark, f"{out_dir}/status_counts", COUNTS_SCHEMA)
     if before is not None:
         counts = counts.filter(F.col("epoch") < before)
     last = counts.agg(F.max("epoch")).first()[0]
@@ -301,7 +285,7 @@ def daily_volume_stream(spark: SparkSession, source_dir: str, out_dir: str, max_
 
 
 def current_daily_volume(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = _read_sink(spark, f"{out_dir}/daily_rows", simple_schema("review_day date, status string, review_seq long"))
+    rows = read_if_written(spark, f"{out_dir}/daily_rows", simple_schema("review_day date, status string, review_seq long"))
     return rows.groupBy("review_day", "status").agg(F.count(F.lit(1)).alias("reviews"))
 
 
@@ -371,7 +355,7 @@ def adjudication_stream(
 
 
 def current_decisions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read_sink(spark, f"{out_dir}/decisions", DECISION_SCHEMA)
+    return read_if_written(spark, f"{out_dir}/decisions", DECISION_SCHEMA)
 
 
 def stream_adjudicated_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:

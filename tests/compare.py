@@ -17,6 +17,7 @@ TABLES = (
     "review_posts",
     "review_submissions",
     "model_predictions",
+    "queue_entries",
 )
 
 

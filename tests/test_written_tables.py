@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from groupaudit.plans import jobs
-from groupaudit.sources.tables import SCHEMAS, read_table, table_path, write_table
+from groupaudit.sources.tables import SCHEMAS, read_if_written, read_table, table_path, write_table
 from groupaudit.streaming import jobs as streams
 
 
@@ -60,7 +60,7 @@ def test_streams_read_folders_of_part_files(spark, small_tables, tmp_path, name)
 def test_unreadable_sink_is_an_error(spark, tmp_path):
     (tmp_path / "part-0.parquet").write_text("made up for the test: not a table")
     with pytest.raises(Exception):
-        streams._read_sink(spark, str(tmp_path), SCHEMAS["label_reviews"]).collect()
+        read_if_written(spark, str(tmp_path), SCHEMAS["label_reviews"]).collect()
 
 
 def test_text_after_a_posted_object_is_unparseable(spark):
