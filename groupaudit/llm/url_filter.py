@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from groupaudit.functions.joins import materialize
+from groupaudit.functions.joins import checked_broadcast, materialize
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -80,7 +80,8 @@ def path_templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
         children = rows.filter(segment.isNotNull()).groupBy("host", "template", segment.alias("child")).count()
         variable = children.groupBy("host", "template").count().filter(F.col("count") >= settings.variable_from).select("host", "template", F.lit("*").alias("any"))
         name = F.coalesce("any", segment)
-        rows = rows.join(variable, ["host", "template"], "left")
+        # Few nodes are variable; sent to the rows, they spare the largest host's URLs from meeting in one task.
+        rows = rows.join(checked_broadcast(variable), ["host", "template"], "left")
         rows = rows.withColumn("template", F.when(segment.isNull(), F.col("template")).otherwise(F.concat("template", F.array(name)))).drop("any")
     tail = F.slice("segments", settings.levels + 1, 1)
     return rows.withColumn("template", F.concat("template", tail)).drop("segments")
@@ -131,7 +132,7 @@ def judge_urls(
     urls = rows.groupBy("host", "path").agg(F.count(blocked).alias("n_labelled"), F.count_if(blocked).alias("n_blocked"))
     placed = materialize(path_templates(urls, settings))
     judged = judged_templates(placed.groupBy("host", "template").agg(F.sum("n_labelled").alias("n_labelled"), F.sum("n_blocked").alias("n_blocked")), settings)
-    known = placed.select("host", "path", "template").join(judged, ["host", "template"])
+    known = placed.select("host", "path", "template").join(checked_broadcast(judged), ["host", "template"])
     found = rows.join(known, ["host", "path"], "left")
     return found.select(
         F.col("id").alias(id_column),
