@@ -11,7 +11,8 @@ are judged by the template of their URL:
    ones reaches the limit. The smoothing draws towards one half, so templates
    with few labels or none are allowed.
 
-Labels are the pages that rules judge, and any that the caller adds.
+Labels are the pages that rules judge, and any that the caller adds, such as those
+of ``looks_like_spam`` for pages of all hosts.
 
 A null URL, or one without ``://``, has an empty host and path and no template
 of its own. Repeated rows are judged alike. Work runs on distinct URLs, counted
@@ -30,6 +31,14 @@ from groupaudit.functions.joins import checked_broadcast, materialize
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+#: Trades that live from web spam, as their pages name them.
+SPAM_TERMS = (
+    r"casinos?|poker|roulette|jackpots?|slot[ -]machines?|(free|sports)[ -]?bets?|betting|bookmakers?|viagra|cialis|levitra|online[ -]pharmacy"
+    r"|payday[ -]loans?|porn\w*|xxx|escorts?|sex[ -]?cams?|replica[ -]watches|(link|spam|content)[ -]?farms?|ads?[ -]?track(er|ers|ing)?|buy[ -](followers|backlinks)"
+)
+#: Number of spam terms in a page's running text, and their share of its words, from which on it is spam.
+SPAM_LEAST, SPAM_SHARE = 3, 0.02
+
 
 @dataclass(frozen=True)
 class TemplateSettings:
@@ -54,6 +63,21 @@ def host_and_path(url: str) -> tuple[Column, Column]:
     return F.coalesce(host, F.lit("")), F.coalesce(path, F.lit(""))
 
 
+def looks_like_spam(html: str) -> Column:
+    """Whether a page is spam by all of its HTML; null for one without any text.
+
+    It is if its title, a heading or its footer names a spam trade, or if such terms
+    are a good part of its text. Scripts, styles, comments and tags are no text.
+    """
+    shown = F.regexp_replace(F.col(html), r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>", " ")
+    parts = F.regexp_extract_all(shown, F.lit(r"(?is)<(title|h[1-6]|footer)\b[^>]*>(.*?)</\1\s*>"), F.lit(2))
+    text = F.regexp_replace(shown, r"<[^>]*>", " ")
+    term = rf"(?i)\b({SPAM_TERMS})\b"
+    words = F.regexp_count(text, F.lit(r"\S+"))
+    many = F.regexp_count(text, F.lit(term)) >= F.greatest(F.lit(SPAM_LEAST), SPAM_SHARE * words)
+    return F.when(words > 0, F.array_join(parts, " | ").rlike(term) | many)
+
+
 def longest_rule(rules: Sequence[tuple[str, str]]) -> Column:
     """``struct(rule, verdict)`` of the longest rule that fits columns ``host`` and ``path``; null if none does.
 

@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from groupaudit.llm import byte_bpe, exact_dedup, license_scan, packing, quality, sharding, simhash, simple8b, token_store, tokenizing, url_filter, warc
+from groupaudit.llm import byte_bpe, exact_dedup, license_scan, packing, quality, queries, sharding, simhash, simple8b, token_store, tokenizing, url_filter, warc
 from groupaudit.llm.components import connected_components
 
 # Texts made up for the tests: nulls, blanks, repeats, other scripts and one very long word.
@@ -268,6 +268,16 @@ def test_url_rules_and_templates(spark):
     assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string"), rules).count() == 0
 
 
+def test_pages_without_a_rule_are_judged_by_the_spam_of_their_template(spark, tmp_path):
+    # Pages made up for the test.
+    spam = "<html><title>Lucky Casino</title><style>p{}</style><p>Play now</p></html>"
+    clean = "<html><title>News</title><script>casino()</script><!-- casino --><p>The town's casino closed, and its hall is to become a school in spring, the mayor told the council on Monday evening. Parents and teachers have long asked for more rooms, and the builders hope to begin as soon as the snow has melted from the yard.</p></html>"
+    rows = [(100 * k + i, f"http://{host}/en/{i}", html) for k, (host, html) in enumerate([("win.example.org", spam), ("town.example.org", clean), ("none.example.org", None)]) for i in range(20)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = queries.judged_urls(spark, str(tmp_path)).collect()
+    assert {(r.host, r.rule, r.verdict) for r in found} == {("win.example.org", None, "block"), ("town.example.org", None, "allow"), ("none.example.org", None, "allow")}
+
+
 def test_license_notices_are_found_in_long_texts(spark):
     filler = [f"filler{i}" for i in range(3000)]
     mit = license_scan.NOTICES["MIT"][1].split()
