@@ -4,7 +4,8 @@ Rules name hosts and path beginnings to allow or block. Pages that no rule names
 are judged by the template of their URL:
 
 1. Per host, paths become a tree of segments. Below a node with many different
-   segments the segment is variable and generalised to ``*``.
+   segments the segment is variable and generalised to ``*``, but for branches
+   blocked at a rate that chance cannot explain, which keep their names.
 2. Templates of a host that differ in one branch name only and whose labelled
    pages are blocked at rates that chance can explain are merged.
 3. A template is rejected if the smoothed share of blocked pages among its labelled
@@ -92,8 +93,26 @@ def longest_rule(rules: Sequence[tuple[str, str]]) -> Column:
     return found
 
 
+def stands_apart(n: Column, blocked: Column, all_n: Column, all_blocked: Column, branches: Column, settings: TemplateSettings) -> Column:
+    """Whether a branch's share of blocked pages differs from that of its siblings by more than chance explains.
+
+    Both shares are drawn towards one half by two pages, which keeps the error of
+    small branches honest, and the limit grows with the number of branches, as the
+    furthest of many is far from the rest by chance alone. A single page never stands apart
+    from the many names of a folder.
+    """
+    own, others = (blocked + 1) / (n + 2), (all_blocked - blocked + 1) / (all_n - n + 2)
+    variance = own * (1 - own) / (n + 2) + others * (1 - others) / (all_n - n + 2)
+    return F.abs(own - others) > F.sqrt((settings.merge_within**2 + 2 * F.log(branches)) * variance)
+
+
 def path_templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """``urls`` (distinct ``host`` and ``path``) with ``template``, an array of segments where variable ones are ``*``."""
+    """``host``, ``path`` and ``template``, an array of segments where variable ones are ``*``.
+
+    ``urls`` has for each distinct ``host`` and ``path`` the counts ``n_pages``,
+    ``n_labelled`` and ``n_blocked``, which are kept. Pages without a label count as not
+    blocked when branches are compared, so unlabelled sections do not join blocked ones.
+    """
     segments = F.split(F.regexp_replace("path", "^/", ""), "/")
     head = F.slice(segments, 1, settings.levels)
     rows = urls.withColumn("segments", F.when(F.size(segments) > settings.levels, F.concat(head, F.array(F.lit("*")))).otherwise(head))
@@ -101,12 +120,15 @@ def path_templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
     for level in range(settings.levels):
         rows = materialize(rows)
         segment = F.get("segments", F.lit(level))
-        children = rows.filter(segment.isNotNull()).groupBy("host", "template", segment.alias("child")).count()
-        variable = children.groupBy("host", "template").count().filter(F.col("count") >= settings.variable_from).select("host", "template", F.lit("*").alias("any"))
-        name = F.coalesce("any", segment)
-        # Few nodes are variable; sent to the rows, they spare the largest host's URLs from meeting in one task.
-        rows = rows.join(checked_broadcast(variable), ["host", "template"], "left")
-        rows = rows.withColumn("template", F.when(segment.isNull(), F.col("template")).otherwise(F.concat("template", F.array(name)))).drop("any")
+        children = rows.filter(segment.isNotNull()).groupBy("host", "template", segment.alias("child")).agg(F.sum("n_pages").alias("n"), F.sum("n_blocked").alias("blocked"))
+        nodes = children.groupBy("host", "template").agg(F.count("*").alias("branches"), F.sum("n").alias("all_n"), F.sum("blocked").alias("all_blocked"))
+        # Few nodes are variable and few of their branches stand apart; sent to the rows, they spare the largest host's URLs from meeting in one task.
+        variable = checked_broadcast(nodes.filter(F.col("branches") >= settings.variable_from))
+        apart = stands_apart(*map(F.col, ("n", "blocked", "all_n", "all_blocked", "branches")), settings)
+        own = checked_broadcast(children.join(variable, ["host", "template"]).filter(apart).select("host", "template", "child", F.lit(True).alias("own")))
+        rows = rows.withColumn("child", segment).join(variable.select("host", "template", F.lit("*").alias("any")), ["host", "template"], "left").join(own, ["host", "template", "child"], "left")
+        name = F.when(F.col("own"), F.col("child")).otherwise(F.coalesce("any", "child"))
+        rows = rows.withColumn("template", F.when(F.col("child").isNull(), F.col("template")).otherwise(F.concat("template", F.array(name)))).drop("any", "own", "child")
     tail = F.slice("segments", settings.levels + 1, 1)
     return rows.withColumn("template", F.concat("template", tail)).drop("segments")
 
@@ -153,7 +175,7 @@ def judge_urls(
     rows = pages.select(F.col(id_column).alias("id"), host.alias("host"), path.alias("path"), label.alias("label"))
     rows = materialize(rows.withColumn("by", longest_rule(rules)).select("id", "host", "path", "label", "by.rule", "by.verdict"))
     blocked = F.coalesce(F.col("verdict") == "block", F.col("label"))
-    urls = rows.groupBy("host", "path").agg(F.count(blocked).alias("n_labelled"), F.count_if(blocked).alias("n_blocked"))
+    urls = rows.groupBy("host", "path").agg(F.count("*").alias("n_pages"), F.count(blocked).alias("n_labelled"), F.count_if(blocked).alias("n_blocked"))
     placed = materialize(path_templates(urls, settings))
     judged = judged_templates(placed.groupBy("host", "template").agg(F.sum("n_labelled").alias("n_labelled"), F.sum("n_blocked").alias("n_blocked")), settings)
     known = placed.select("host", "path", "template").join(checked_broadcast(judged), ["host", "template"])

@@ -278,6 +278,14 @@ def test_pages_without_a_rule_are_judged_by_the_spam_of_their_template(spark, tm
     assert {(r.host, r.rule, r.verdict) for r in found} == {("win.example.org", None, "block"), ("town.example.org", None, "allow"), ("none.example.org", None, "allow")}
 
 
+@pytest.mark.parametrize("label", [None, False])
+def test_blocked_sections_of_a_large_host_keep_their_templates(spark, label):
+    parts = ["es", "fr", *(f"s{k}" for k in range(18))]
+    rows = [(100 * k + i, f"http://a.net/{part}/{i}", label) for k, part in enumerate(parts) for i in range(20)]
+    found = url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string, bad boolean"), [("block", "a.net/es/"), ("block", "a.net/fr/")], blocked_column="bad").collect()
+    assert {(r.template, r.verdict) for r in found} == {("/es/*", "block"), ("/fr/*", "block"), ("/*/*", "allow")}
+
+
 def test_license_notices_are_found_in_long_texts(spark):
     filler = [f"filler{i}" for i in range(3000)]
     mit = license_scan.NOTICES["MIT"][1].split()
