@@ -7,15 +7,21 @@ number of bands follows from the least similarity that a window over a match can
 have, so that a match is retrieved with the set probability. A retrieved notice is
 then verified: the window has to contain at least 80% of its shingles.
 
-The whole text is scanned. A null or blank text, or one shorter than a shingle,
+Most texts hold too few of any notice's shingles, wherever they lie, for a match.
+They are told by a lookup of their shingles and get no signatures.
+
+Licences resemble and quote each other. Where notices of several match the same words, the
+one that explains most of them counts. The whole text is scanned. A null or blank text, or one shorter than a shingle,
 has no notices. A notice that occurs several times is reported once, at the place
 that holds most of it, the first of equals.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator, Mapping
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -32,23 +38,8 @@ CONTAINED = 0.8
 MISSED = 1e-4
 SLICE_BYTES = 2_000_000
 
-#: Short notices by SPDX identifier; a licence may have several.
-NOTICES: dict[str, list[str]] = {
-    "MIT": [
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
-    ],
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    ],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "GPL-3.0-or-later": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-SA-4.0": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
-}
+#: Notices and full texts by SPDX identifier; a licence may have several.
+NOTICES: dict[str, list[str]] = json.loads(Path(__file__).with_name("license_notices.json").read_text(encoding="utf-8"))
 
 #: Bytes that are no letter or digit become spaces; those above 127 are parts of letters.
 _WORDS_ONLY = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
@@ -103,6 +94,23 @@ class Scanner:
         random = np.random.default_rng(1)
         most = 2 * max(self.bands(size) for size in self.groups)
         self.factors = random.integers(1, 1 << 63, most, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        self.needed = np.array([math.ceil(CONTAINED * len(shingles)) for _, shingles in self.notices])
+        # Each notice's shingles in one sorted list, and a table of their first bits that rules out nearly all others.
+        every, owner = np.concatenate([s for _, s in self.notices]), np.repeat(np.arange(len(self.notices)), [len(s) for _, s in self.notices])
+        order = np.argsort(every, kind="stable")
+        self.known, self.owner = every[order], owner[order]
+        self.maybe = np.zeros(1 << 22, dtype=bool)
+        self.maybe[self.known >> np.uint64(42)] = True
+
+    def possible(self, hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """Pairs of a text and a notice, as ``text * notices + notice``, where the text has enough of the notice's shingles."""
+        at = np.flatnonzero(self.maybe[hashes >> np.uint64(42)])
+        low, high = np.searchsorted(self.known, hashes[at]), np.searchsorted(self.known, hashes[at], side="right")
+        times = high - low
+        texts = np.repeat(np.searchsorted(begins, at, side="right") - 1, times)
+        places = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+        pairs, n = np.unique(texts * len(self.notices) + self.owner[places], return_counts=True)
+        return pairs[n >= self.needed[pairs % len(self.notices)]]
 
     @staticmethod
     def stride(size: int) -> int:
@@ -121,14 +129,15 @@ class Scanner:
         mixed[hashes == _LARGEST] = _LARGEST
         return mixed
 
-    def candidates(self, hashes: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Notice and first shingle of each window that shares a band with it."""
-        turns = 2 * max(self.bands(size) for size in self.groups)
+    def candidates(self, hashes: np.ndarray, wanted: set[int]) -> Iterator[tuple[int, int]]:
+        """Notice, of those wanted, and first shingle of each window that shares a band with it."""
+        groups = {size: chosen for size, members in self.groups.items() if (chosen := [i for i in members if i in wanted])}
+        turns = 2 * max(self.bands(size) for size in groups)
         found: set[tuple[int, int]] = set()
         last: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for turn in range(turns):
             mixed = None
-            for size, members in self.groups.items():
+            for size, members in groups.items():
                 if turn >= 2 * self.bands(size):
                     continue
                 mixed = self._minimum(hashes, turn) if mixed is None else mixed
@@ -148,24 +157,48 @@ class Scanner:
     def scan(self, texts: list[bytes | None]) -> list[tuple[int, str, int, int, float]]:
         """Text, notice name, first word, number of words and contained share of each match."""
         words, begins = word_numbers(texts)
-        hashes = shingle_hashes(words)
-        best: dict[tuple[int, str], tuple] = {}
-        if not len(hashes):
+        hashes = np.concatenate((shingle_hashes(words), np.full(min(len(words), SHINGLE_WORDS - 1), _LARGEST)))
+        pairs = self.possible(hashes, begins)
+        if not len(pairs):
             return []
-        for i, at in self.candidates(hashes):
-            name, wanted = self.notices[i]
+        # Only texts that may hold a notice go on, one after the other.
+        kept = np.unique(pairs // len(self.notices))
+        ends = np.append(begins[1:], len(hashes))
+        hashes = np.concatenate([hashes[begins[t] : ends[t]] for t in kept])
+        edges = np.concatenate(([0], np.cumsum(ends[kept] - begins[kept])))
+        open_pairs = set(pairs.tolist())
+        matches: dict[int, set[tuple]] = {}
+        for i, at in self.candidates(hashes, set((pairs % len(self.notices)).tolist())):
+            wanted = self.notices[i][1]
             # The window and a stride on either side, so that a match across its edge is seen whole.
             lead = self.stride(len(wanted))
-            low = max(0, at - lead)
-            held = np.isin(hashes[low : at + len(wanted) + lead], wanted)
-            share = len(np.unique(hashes[low : at + len(wanted) + lead][held])) / len(wanted)
-            if share < CONTAINED:
+            low, high = max(0, at - lead), min(len(hashes), at + len(wanted) + lead)
+            for k in range(int(np.searchsorted(edges, low, side="right")) - 1, int(np.searchsorted(edges, high))):
+                text, first, last = int(kept[k]), max(low, int(edges[k])), min(high, int(edges[k + 1]))
+                if last - first < self.needed[i] or text * len(self.notices) + i not in open_pairs:
+                    continue
+                held = np.isin(hashes[first:last], wanted)
+                n = len(np.unique(hashes[first:last][held]))
+                if n < CONTAINED * len(wanted):
+                    continue
+                places = first - int(edges[k]) + np.flatnonzero(held)
+                # Shingles explained, less those of the notice that are missing.
+                matches.setdefault(text, set()).add((len(wanted) - 2 * n, int(places[0]), int(places[-1] - places[0]) + SHINGLE_WORDS, -n / len(wanted), self.notices[i][0]))
+        return [(text, *match) for text, found in sorted(matches.items()) for match in self._settled(found)]
+
+    @staticmethod
+    def _settled(found: set[tuple]) -> list[tuple[str, int, int, float]]:
+        """The best match of each licence in a text, without those whose words belong to a better match of another."""
+        names = {name: k for k, name in enumerate(sorted({match[-1] for match in found}), 1)}
+        owner = np.zeros(max(first + n for _, first, n, _, _ in found), dtype=np.int32)
+        best: dict[str, tuple] = {}
+        for _, first, n, share, name in sorted(found):
+            part = owner[first : first + n]
+            if 2 * np.count_nonzero((part != 0) & (part != names[name])) > n:
                 continue
-            places = low + np.flatnonzero(held)
-            text = int(np.searchsorted(begins, places[0], side="right")) - 1
-            match = (-share, int(places[0] - begins[text]), int(places[-1] - places[0]) + SHINGLE_WORDS)
-            best[text, name] = min(match, best.get((text, name), match))
-        return [(text, name, first, n, -share) for (text, name), (share, first, n) in sorted(best.items())]
+            part[part == 0] = names[name]
+            best[name] = min((share, first, n), best.get(name, (share, first, n)))
+        return [(name, first, n, -share) for name, (share, first, n) in sorted(best.items())]
 
 
 def scan_licenses(documents: DataFrame, notices: Mapping[str, list[str]] = NOTICES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -296,6 +296,17 @@ def test_license_notices_are_found_in_long_texts(spark):
     assert next(r.first_word for r in rows if r.doc_id == 3) == 1777
 
 
+def test_each_license_is_found_by_each_of_its_notices(spark):
+    filler = " ".join(f"filler{i}" for i in range(300))
+    wanted = [(name, text) for name, texts in license_scan.NOTICES.items() for text in texts]
+    assert {"BSD-2-Clause", "BSD-3-Clause", "ISC", "LGPL-2.1", "AGPL-3.0", "GPL-2.0", "Unlicense", "CC0-1.0", "CC-BY-NC-SA-4.0", "CC-BY-ND-4.0"} <= set(license_scan.NOTICES)
+    rows = license_scan.scan_licenses(documents(spark, [f"{filler} {text} {filler}" for _, text in wanted])).collect()
+    found = defaultdict(set)
+    for r in rows:
+        found[r.doc_id].add((r.license, r.first_word))
+    assert {i: found[i] for i in range(len(wanted))} == {i: {(name, 300)} for i, (name, _) in enumerate(wanted)}
+
+
 def test_pipeline_runs_in_stages(spark, small_tables):
     import corpus_pipeline
 
