@@ -5,7 +5,8 @@ are judged by the template of their URL:
 
 1. Per host, paths become a tree of segments. Below a node with many different
    segments the segment is variable and generalised to ``*``, but for branches
-   blocked at a rate that chance cannot explain, which keep their names.
+   blocked at a rate that chance cannot explain, which keep their names. A last
+   segment names a page and is variable too, unless many pages share the URL.
 2. Templates of a host that differ in one branch name only and whose labelled
    pages are blocked at rates that chance can explain are merged.
 3. A template is rejected if the smoothed share of blocked pages among its labelled
@@ -24,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,9 +45,7 @@ SPAM_LEAST, SPAM_SHARE = 3, 0.02
 
 @dataclass(frozen=True)
 class TemplateSettings:
-    #: Segments that a template tells apart; what lies deeper is one variable tail.
-    levels: int = 3
-    #: Different segments below one node from which on they are variable.
+    #: Different segments below one node from which on they are variable, and pages of one URL from which on its last segment is not.
     variable_from: int = 16
     #: Standard errors by which two branches' rates may differ and still be merged.
     merge_within: float = 2.0
@@ -114,23 +114,33 @@ def path_templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
     blocked when branches are compared, so unlabelled sections do not join blocked ones.
     """
     segments = F.split(F.regexp_replace("path", "^/", ""), "/")
-    head = F.slice(segments, 1, settings.levels)
-    rows = urls.withColumn("segments", F.when(F.size(segments) > settings.levels, F.concat(head, F.array(F.lit("*")))).otherwise(head))
-    rows = rows.withColumn("template", F.array().cast("array<string>"))
-    for level in range(settings.levels):
-        rows = materialize(rows)
-        segment = F.get("segments", F.lit(level))
-        children = rows.filter(segment.isNotNull()).groupBy("host", "template", segment.alias("child")).agg(F.sum("n_pages").alias("n"), F.sum("n_blocked").alias("blocked"))
-        nodes = children.groupBy("host", "template").agg(F.count("*").alias("branches"), F.sum("n").alias("all_n"), F.sum("blocked").alias("all_blocked"))
-        # Few nodes are variable and few of their branches stand apart; sent to the rows, they spare the largest host's URLs from meeting in one task.
-        variable = checked_broadcast(nodes.filter(F.col("branches") >= settings.variable_from))
-        apart = stands_apart(*map(F.col, ("n", "blocked", "all_n", "all_blocked", "branches")), settings)
-        own = checked_broadcast(children.join(variable, ["host", "template"]).filter(apart).select("host", "template", "child", F.lit(True).alias("own")))
-        rows = rows.withColumn("child", segment).join(variable.select("host", "template", F.lit("*").alias("any")), ["host", "template"], "left").join(own, ["host", "template", "child"], "left")
-        name = F.when(F.col("own"), F.col("child")).otherwise(F.coalesce("any", "child"))
-        rows = rows.withColumn("template", F.when(F.col("child").isNull(), F.col("template")).otherwise(F.concat("template", F.array(name)))).drop("any", "own", "child")
-    tail = F.slice("segments", settings.levels + 1, 1)
-    return rows.withColumn("template", F.concat("template", tail)).drop("segments")
+    rows = urls.withColumn("segments", segments).withColumn("template", F.array().cast("array<string>"))
+    size = F.size("segments")
+    page = size - F.when((size > 1) & (F.element_at("segments", -1) == ""), 2).otherwise(1)
+    few = F.col("n_pages") < settings.variable_from
+    rows = rows.withColumn("names", F.transform("segments", lambda s, i: F.when(few & (i == page) & (s != ""), "*").otherwise(s)))
+    counts = [F.count("*").alias("urls"), F.sum("n_pages").alias("n"), F.sum("n_blocked").alias("blocked")]
+    totals = [F.count("*").alias("branches"), F.sum("urls").alias("all_urls"), F.sum("n").alias("all_n"), F.sum("blocked").alias("all_blocked")]
+    apart = stands_apart(*map(F.col, ("n", "blocked", "all_n", "all_blocked", "branches")), settings)
+    rows, done, level = materialize(rows), [], 0
+    while True:
+        rows = rows.withColumn("child", F.get("segments", F.lit(level)))
+        children = rows.groupBy("host", "template", "child").agg(*counts)
+        # Below a node with few URLs nothing is variable but the pages' names, so only the others go on.
+        # They are few, and few of their branches stand apart; sent to the rows, they spare the largest host's URLs from meeting in one task.
+        nodes = checked_broadcast(children.groupBy("host", "template").agg(*totals).filter(F.col("all_urls") >= settings.variable_from))
+        variable = F.col("branches") >= settings.variable_from
+        own = checked_broadcast(children.join(nodes, ["host", "template"]).filter(variable & apart).select("host", "template", "child", F.lit(True).alias("own")))
+        rows = rows.join(nodes.select("host", "template", variable.alias("variable")), ["host", "template"], "left").join(own, ["host", "template", "child"], "left")
+        name = F.when(F.col("own"), F.col("child")).when(F.col("variable"), "*").otherwise(F.get("names", F.lit(level)))
+        rest = F.slice("names", level + 1, F.greatest(size - level, F.lit(0)))
+        ended = F.col("variable").isNull() | (size == level + 1)
+        template = F.when(F.col("variable").isNull(), F.concat("template", rest)).otherwise(F.concat("template", F.array(name)))
+        rows = materialize(rows.select(*urls.columns, "segments", "names", template.alias("template"), ended.alias("ended")))
+        done.append(rows.filter("ended").select(*urls.columns, "template"))
+        rows, level = rows.filter("not ended"), level + 1
+        if rows.isEmpty():
+            return reduce(DataFrame.union, done)
 
 
 def judged_templates(labelled: DataFrame, settings: TemplateSettings) -> DataFrame:

@@ -286,6 +286,13 @@ def test_blocked_sections_of_a_large_host_keep_their_templates(spark, label):
     assert {(r.template, r.verdict) for r in found} == {("/es/*", "block"), ("/fr/*", "block"), ("/*/*", "allow")}
 
 
+@pytest.mark.parametrize("n", [12, 40])
+def test_sections_are_told_apart_at_any_depth(spark, n):
+    rows = [(1000 * bad + i, f"http://a.org/en/2024/05/{part}/x/{i}", None if i == 0 else bool(bad)) for bad, part in enumerate(["news", "casino"]) for i in range(n)]
+    found = url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string, bad boolean"), [], blocked_column="bad").collect()
+    assert {(r.template, r.verdict) for r in found} == {("/en/2024/05/news/x/*", "allow"), ("/en/2024/05/casino/x/*", "block")}
+
+
 def test_license_notices_are_found_in_long_texts(spark):
     filler = [f"filler{i}" for i in range(3000)]
     mit = license_scan.NOTICES["MIT"][1].split()
