@@ -5,9 +5,9 @@
 2. The index directory starts as one bucket and doubles while a bucket holds
    more than its capacity of distinct keys: every doubling looks at one more
    leading bit of the key. Buckets are therefore ranges of keys.
-3. The tasks that own a bucket's keys chain the different texts of a key and
-   compare their bytes, so equal keys of different texts do no harm. The index,
-   one row for each different text, is written in ranges of keys.
+3. Texts are grouped by their bytes, so equal keys of different texts do no harm.
+   The index, one row for each different text, is written in the order of buckets
+   and keys. The directory sets that order only; finding copies does not need it.
 
 Copies are combined where they are read, so a text that a third of all rows
 share reaches its owner as one row per input partition. Rows then find their
