@@ -14,6 +14,7 @@ well. A null page id is never the largest. An empty table gives no archive.
 from __future__ import annotations
 
 import base64
+import hashlib
 import gzip
 import uuid
 import zlib
@@ -127,8 +128,9 @@ def write_archives(pages: DataFrame, id_column: str = "page_id", url_column: str
 def archive_records(files: DataFrame, with_payload: bool = True) -> DataFrame:
     """One row per record of the archives in ``files`` (column ``path``), with the columns of ``RECORD_SCHEMA``.
 
-    The digest is bare lower-case hex. Responses are measured and, if the record
-    names no digest, hashed from their payload; revisits tell the size of the full payload.
+    The digest is bare lower-case hex. Responses are measured and hashed (SHA-1) from
+    their payload as it is read, whatever their header says, so damage shows; revisits
+    tell the size and digest of the full payload.
     """
     names = [part.split()[0] for part in RECORD_SCHEMA.split(", ")]
     kinds = [pa.string()] * 6 + [pa.int64(), pa.binary(), pa.map_(pa.string(), pa.string())]
@@ -141,7 +143,10 @@ def archive_records(files: DataFrame, with_payload: bool = True) -> DataFrame:
             size = len(body) if kind == "response" else int(http.get("content-length", 0))
             payload = body if with_payload and kind == "response" else None
             name, _, value = headers.get("warc-payload-digest", "").partition(":")
-            digest = base64.b32decode(value).hex() if name == "sha1" and len(value) == 32 else value.lower() or None
+            if kind == "response":
+                digest = hashlib.sha1(body).hexdigest()
+            else:
+                digest = base64.b32decode(value).hex() if name == "sha1" and len(value) == 32 else value.lower() or None
         elif kind == "metadata":
             pairs = (line.partition(":") for line in block.decode("utf-8", "replace").splitlines() if line)
             fields = [(k.strip(), v.strip()) for k, _, v in pairs]

@@ -247,6 +247,17 @@ def test_archives_give_back_every_capture(spark):
     assert {bytes(r.response.payload) for r in found if r.response.type == "response"} == {(r[2] or "").encode() for r in rows}
 
 
+def test_digests_are_those_of_the_payloads_read(spark, tmp_path):
+    # Records made up for the test: one without a digest, one whose payload does not fit its digest.
+    head = {"WARC-Record-ID": "<urn:a>", "Content-Type": "application/http; msgtype=response"}
+    block = b"HTTP/1.1 200 OK\r\n\r\nbody"
+    path = f"{tmp_path}/a.warc.gz"
+    with open(path, "wb") as out:
+        out.write(warc.record("response", head, block) + warc.record("response", head | {"WARC-Payload-Digest": "sha1:" + "A" * 32}, block))
+    found = warc.archive_records(spark.createDataFrame([(path,)], "path string")).collect()
+    assert [r.payload_digest for r in found] == [hashlib.sha1(b"body").hexdigest()] * 2
+
+
 def test_url_rules_and_templates(spark):
     rules = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/")]
     urls = ["http://WWW.Example.com/en/1?x", "https://m.example.com/en/1#a", "http://example.com", "x", None, "http://notexample.org/en/", "http://a.com/de"]
