@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groupaudit.llm import byte_bpe, exact_dedup, license_scan, packing, quality, sharding, simhash, token_store, url_filter, warc
+from groupaudit.llm import byte_bpe, exact_dedup, license_scan, packing, quality, sharding, simhash, token_store, url_filter, vector_search, warc
 from groupaudit.sources.tables import table_path
 
 
@@ -86,3 +86,9 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licence notices that each document holds, and where."""
     return license_scan.scan_licenses(documents(spark, tables_dir))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors, by inner product, of every fiftieth vector."""
+    vectors = spark.read.parquet(table_path(tables_dir, "embeddings"))
+    return vector_search.nearest(vectors, queries=F.col("vec_id") % 50 == 0, k=5, scale=256)
