@@ -10,6 +10,7 @@ Ids are packed as little-endian unsigned 32-bit integers throughout.
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
 from array import array
 
@@ -21,6 +22,10 @@ from tokenizers import Tokenizer
 BYTE_LEVEL_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+#: The white space of the patterns, and how much of it on end the pattern's look-ahead is spared.
+WHITE_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_SPACE = 10_000
+
 #: Ends a word in the rank table of a vocabulary whose last letters carry a word end.
 WORD_END = "\x01"
 
@@ -46,10 +51,22 @@ class ByteLevelEncoder:
         special = {t["content"] for t in stored["added_tokens"]}
         ranks = {bytes(to_byte[c] for c in token): i for token, i in stored["model"]["vocab"].items() if token not in special}
         self._merges = tiktoken.Encoding("bytes", pat_str=BYTE_LEVEL_PIECES, mergeable_ranks=ranks, special_tokens={})
+        self._one_piece = tiktoken.Encoding("piece", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+        # What ends a text is one piece; before other text the last white space belongs to what follows.
+        self._long_spaces = re.compile(rf"(?<!{WHITE_SPACE}){WHITE_SPACE}{{{LONG_SPACE},}}(?:\Z|(?={WHITE_SPACE}))")
 
     def encode(self, text: str | None) -> bytes:
         """Packed ids of one text; null is empty."""
-        return packed(self._merges.encode_ordinary(text)) if text else b""
+        if not text:
+            return b""
+        if len(text) < LONG_SPACE:
+            return packed(self._merges.encode_ordinary(text))
+        # The pattern steps back through white space and fails on very much of it.
+        ids, done = [], 0
+        for space in self._long_spaces.finditer(text):
+            ids += self._merges.encode_ordinary(text[done : space.start()]) + self._one_piece.encode_ordinary(space[0])
+            done = space.end()
+        return packed(ids + self._merges.encode_ordinary(text[done:]))
 
 
 class WordEncoder:
