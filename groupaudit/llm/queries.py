@@ -78,9 +78,9 @@ URL_RULES = [
 
 
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether to take each page by its URL: the longest rule that fits, else how much spam the template of its path holds."""
+    """Whether to take each page by its URL: the longest rule that fits, else how many poor pages the template of its path holds."""
     pages = spark.read.parquet(table_path(tables_dir, "pages"))
-    return url_filter.judge_urls(pages.withColumn("spam", url_filter.looks_like_spam("html")), URL_RULES, blocked_column="spam")
+    return url_filter.judge_urls(pages.withColumn("poor", url_filter.poor_content("html")), URL_RULES, blocked_column="poor")
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ are judged by the template of their URL:
    with few labels or none are allowed.
 
 Labels are the pages that rules judge, and any that the caller adds, such as those
-of ``looks_like_spam`` for pages of all hosts.
+of ``poor_content`` for pages of all hosts.
 
 A null URL, or one without ``://``, has an empty host and path and no template
 of its own. Repeated rows are judged alike. Work runs on distinct URLs, counted
@@ -34,13 +34,10 @@ from groupaudit.functions.joins import checked_broadcast, materialize
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-#: Trades that live from web spam, as their pages name them.
-SPAM_TERMS = (
-    r"casinos?|poker|roulette|jackpots?|slot[ -]machines?|(free|sports)[ -]?bets?|betting|bookmakers?|viagra|cialis|levitra|online[ -]pharmacy"
-    r"|payday[ -]loans?|porn\w*|xxx|escorts?|sex[ -]?cams?|replica[ -]watches|(link|spam|content)[ -]?farms?|ads?[ -]?track(er|ers|ing)?|buy[ -](followers|backlinks)"
-)
-#: Number of spam terms in a page's running text, and their share of its words, from which on it is spam.
-SPAM_LEAST, SPAM_SHARE = 3, 0.02
+#: A page with fewer words than this has no content of its own.
+LEAST_WORDS = 20
+#: Symbols per word, share of words inside links, and share of words that repeat earlier ones, above which a page is no prose.
+MOST_SYMBOLS, MOST_LINKED, MOST_REPEATED = 0.1, 0.5, 0.9
 
 
 @dataclass(frozen=True)
@@ -64,19 +61,41 @@ def host_and_path(url: str) -> tuple[Column, Column]:
     return F.coalesce(host, F.lit("")), F.coalesce(path, F.lit(""))
 
 
-def looks_like_spam(html: str) -> Column:
-    """Whether a page is spam by all of its HTML; null for one without any text.
+def shown_html(html: str) -> Column:
+    """A page without its comments, scripts and styles; one that never ends takes the rest up to the next.
 
-    It is if its title, a heading or its footer names a spam trade, or if such terms
-    are a good part of its text. Scripts, styles, comments and tags are no text.
+    Every pattern here looks at a character a bounded number of times, so pages that
+    open thousands of tags and close none take no longer than others.
     """
-    shown = F.regexp_replace(F.col(html), r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>", " ")
-    parts = F.regexp_extract_all(shown, F.lit(r"(?is)<(title|h[1-6]|footer)\b[^>]*>(.*?)</\1\s*>"), F.lit(2))
-    text = F.regexp_replace(shown, r"<[^>]*>", " ")
-    term = rf"(?i)\b({SPAM_TERMS})\b"
-    words = F.regexp_count(text, F.lit(r"\S+"))
-    many = F.regexp_count(text, F.lit(term)) >= F.greatest(F.lit(SPAM_LEAST), SPAM_SHARE * words)
-    return F.when(words > 0, F.array_join(parts, " | ").rlike(term) | many)
+    parts = F.split(html, r"(?i)<!--|<(?=(?:script|style)\b)")
+    after = lambda part: F.regexp_extract(part, r"(?is)^.*?(?:-->|</(?:script|style)\b[^<>]*>)(.*)$", 1)
+    return F.array_join(F.transform(parts, lambda part, i: F.when(i == 0, part).otherwise(after(part))), " ")
+
+
+def poor_content(html: str) -> Column:
+    """Whether a page holds no text worth reading, by measures of its HTML; null for one without any text.
+
+    It has few words, is strewn with symbols, consists mostly of links, or says the
+    same words over and over.
+    """
+    shown = shown_html(html)
+    text = F.regexp_replace(shown, "<[^<>]*>", " ")
+    words = F.filter(F.split(text, r"\s+"), lambda word: word != "")
+    linked = F.array_join(F.regexp_extract_all(shown, F.lit(r"(?i)<a\b[^<>]*>([^<>]*)</a>"), F.lit(1)), " ")
+    measures = F.struct(
+        F.size(words).alias("words"),
+        F.size(F.array_distinct(words)).alias("different"),
+        F.regexp_count(text, F.lit(r"[#*$%&|]")).alias("symbols"),
+        F.regexp_count(linked, F.lit(r"\S+")).alias("linked"),
+    )
+
+    def judged(m: Column) -> Column:
+        n = m["words"]
+        poor = (n < LEAST_WORDS) | (m["symbols"] > MOST_SYMBOLS * n) | (m["linked"] > MOST_LINKED * n) | (m["different"] < (1 - MOST_REPEATED) * n)
+        return F.when(n > 0, poor)
+
+    # A lambda binds the measures to a name, so that each is computed once.
+    return F.get(F.transform(F.array(measures), judged), F.lit(0))
 
 
 def longest_rule(rules: Sequence[tuple[str, str]]) -> Column:
