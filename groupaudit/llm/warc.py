@@ -2,9 +2,10 @@
 
 A capture is three records: the request, the response (or a revisit, when an
 equal payload is stored elsewhere) and metadata. Request and metadata name the
-response in WARC-Concurrent-To. Records are written and read one by one and may
-come back in any order and from any file; joins on those identifiers assemble
-one nested row per capture.
+response in WARC-Concurrent-To, or the response names them. Records are written
+and read one by one and may come back in any order and from any file; those
+identifiers bring them together in one nested row per capture, also where the
+response is missing.
 
 A null payload counts as empty. Of equal payloads of some length, the page with
 the largest id keeps the response; rows that repeat this page are responses as
@@ -23,7 +24,7 @@ from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groupaudit.llm.shared_files import new_file, open_input, open_output
@@ -69,18 +70,22 @@ def http_message(block: bytes) -> tuple[dict[str, str], bytes]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}, body
 
 
-def with_roles(pages: DataFrame, id_column: str, payload_column: str) -> DataFrame:
-    """The pages with ``digest`` and, for payloads stored with another page, that page's id as ``refers_to``."""
+def with_roles(pages: DataFrame, id_column: str, url_column: str, payload_column: str) -> DataFrame:
+    """The pages with ``digest`` and ``keeper``: the page that a payload is stored with, if others share it.
+
+    ``keeper`` is a struct of the page's ``id``, the number of rows that repeat it
+    (``times``) and its ``url``.
+    """
     spark = pages.sparkSession
     folder = new_output_path(spark, "warc-copies")
     payload = F.coalesce(F.col(payload_column), F.lit("")).cast("binary")
     rows = pages.withColumn("__payload", payload).withColumn("digest", F.sha1("__payload"))
-    sizes = rows.filter(F.octet_length("__payload") >= LEAST_SHARED_BYTES).select("digest", F.col(id_column).alias("__id"))
+    sizes = rows.filter(F.octet_length("__payload") >= LEAST_SHARED_BYTES).select("digest", F.col(id_column).alias("id"), F.col(url_column).alias("url"))
+    same = sizes.groupBy("digest", "id").agg(F.count("*").alias("times"), F.min("url").alias("url"))
     # Only payloads that occur again matter; written first, a short list is broadcast by its known size.
-    sizes.groupBy("digest").agg(F.max("__id").alias("keeper"), F.count("*").alias("n")).filter("n > 1").drop("n").write.parquet(folder)
-    shared = spark.read.schema(sizes.select("digest", F.col("__id").alias("keeper")).schema).parquet(folder)
-    elsewhere = F.when(~F.col(id_column).eqNullSafe(F.col("keeper")), F.col("keeper"))
-    return rows.join(shared, "digest", "left").withColumn("refers_to", elsewhere)
+    shared = same.groupBy("digest").agg(F.max(F.struct("id", "times", "url")).alias("keeper"), F.sum("times").alias("n")).filter("n > 1").drop("n")
+    shared.write.parquet(folder)
+    return rows.join(spark.read.schema(shared.schema).parquet(folder), "digest", "left")
 
 
 def write_archives(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", payload_column: str = "html", folder: str | None = None) -> DataFrame:
@@ -91,16 +96,21 @@ def write_archives(pages: DataFrame, id_column: str = "page_id", url_column: str
     spark = pages.sparkSession
     folder = folder or new_output_path(spark, "warc")
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    rows = with_roles(pages.select(id_column, url_column, payload_column), id_column, payload_column)
-    rows = rows.select(F.col(id_column).cast("string").alias("id"), F.col(url_column).alias("url"), "__payload", "digest", F.col("refers_to").cast("string").alias("refers_to"))
-
-    def capture(page: str | None, url: str | None, payload: bytes, digest: str, refers_to: str | None) -> bytes:
-        response = f"<urn:uuid:{uuid.uuid4()}>"
+    rows = with_roles(pages.select(id_column, url_column, payload_column), id_column, url_column, payload_column)
+    keeper = F.struct(F.col("keeper.id").cast("string").alias("id"), "keeper.times", "keeper.url")
+    rows = rows.select(F.col(id_column).cast("string").alias("id"), F.col(url_column).alias("url"), "__payload", "digest", F.when(F.col("keeper.id").isNotNull(), keeper).alias("keeper"))
+    run_id = uuid.uuid4()
+
+    def capture(page: str | None, url: str | None, payload: bytes, digest: str, keeper: dict | None) -> bytes:
+        # Revisits name the response they refer to, so its identifier follows from the page; that of a page stored twice could not.
+        known = f"<urn:uuid:{uuid.uuid5(run_id, digest + keeper['id'])}>" if keeper and keeper["times"] == 1 else None
+        refers_to = keeper["id"] if keeper and keeper["id"] != page else None
+        response = known if known and refers_to is None else f"<urn:uuid:{uuid.uuid4()}>"
         common = {"WARC-Target-URI": url, "WARC-Date": date}
         stored = {"WARC-Record-ID": response, **common, "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(digest)).decode()}
         head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
         http = {"Content-Type": "application/http; msgtype=response"}
-        main = record("response", stored | http, head + payload) if refers_to is None else record("revisit", stored | {"WARC-Profile": SAME_PAYLOAD} | http, head)
+        main = record("response", stored | http, head + payload) if refers_to is None else record("revisit", stored | {"WARC-Profile": SAME_PAYLOAD, "WARC-Refers-To": known, "WARC-Refers-To-Target-URI": keeper["url"], "WARC-Refers-To-Date": date} | http, head)
         belongs = lambda: {"WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>", "WARC-Concurrent-To": response, **common}
         request = record("request", belongs() | {"Content-Type": "application/http; msgtype=request"}, b"GET / HTTP/1.1\r\n\r\n")
         fields = "".join(f"{k}: {v}\r\n" for k, v in (("page-id", page), ("refers-to-page", refers_to)) if v is not None)
@@ -174,11 +184,27 @@ def archive_records(files: DataFrame, with_payload: bool = True) -> DataFrame:
 
 
 def captures(records: DataFrame) -> DataFrame:
-    """One row per capture: ``response``, ``request`` and ``metadata``, each a record or null."""
-    nested = F.struct(*records.columns)
-    main = records.filter("type IN ('response', 'revisit')").select("record_id", nested.alias("response"))
+    """One row per capture: ``response``, ``request`` and ``metadata``, each a record or null.
 
-    def belonging(kind: str) -> DataFrame:
-        return records.filter(F.col("type") == kind).select(F.col("concurrent_to").alias("record_id"), nested.alias(kind))
-
-    return main.join(belonging("request"), "record_id", "left").join(belonging("metadata"), "record_id", "left")
+    The records are written once, so archives are read once. Each record then goes
+    to its capture: that of the response it names, of the response that names it, or
+    of the response that names the same record. Records that name none and that
+    none names are captures of their own; of several requests of one capture, that
+    with the least identifier is kept.
+    """
+    folder = new_output_path(records.sparkSession, "warc-records")
+    records.write.parquet(folder)
+    records = records.sparkSession.read.schema(records.schema).parquet(folder)
+    is_response = F.col("type").isin("response", "revisit")
+    named = F.coalesce("concurrent_to", "record_id")
+    rows = records.select(F.when(is_response, F.col("record_id")).otherwise(named).alias("capture"), F.struct(*records.columns).alias("record"))
+    naming = records.filter(is_response & F.col("concurrent_to").isNotNull())
+    if not naming.isEmpty():
+        # As many rows as such responses, so never a broadcast.
+        naming = naming.groupBy(F.col("concurrent_to").alias("capture")).agg(F.min("record_id").alias("response_id"))
+        rows = rows.join(naming.hint("merge"), "capture", "left").withColumn("capture", F.coalesce("response_id", "capture"))
+
+    def one(name: str, *kinds: str) -> Column:
+        return F.min_by("record", F.when(F.col("record.type").isin(*kinds), F.col("record.record_id"))).alias(name)
+
+    return rows.groupBy("capture").agg(one("response", "response", "revisit"), one("request", "request"), one("metadata", "metadata")).drop("capture")

@@ -258,6 +258,38 @@ def test_digests_are_those_of_the_payloads_read(spark, tmp_path):
     assert [r.payload_digest for r in found] == [hashlib.sha1(b"body").hexdigest()] * 2
 
 
+def test_captures_come_together_whoever_names_whom(spark):
+    # Records made up for the test: (id, names, type).
+    links = [
+        ("r1", None, "response"), ("q1", "r1", "request"), ("m1", "r1", "metadata"),
+        ("r2", "q2", "response"), ("q2", None, "request"), ("m2", "q2", "metadata"),
+        ("r3", "q3", "revisit"), ("q3", "r3", "request"),
+        ("q4", "gone", "request"), ("m4", "gone", "metadata"),
+        ("r5", None, "response"),
+    ]
+    rows = [{"record_id": i, "concurrent_to": to, "type": kind} for i, to, kind in links]
+    records = spark.createDataFrame(rows, warc.RECORD_SCHEMA).repartition(4)
+    found = warc.captures(records)
+    wanted = {("r1", "q1", "m1"), ("r2", "q2", "m2"), ("r3", "q3", None), (None, "q4", "m4"), ("r5", None, None)}
+    got = [tuple(record and record.record_id for record in row) for row in found.collect()]
+    assert len(got) == len(wanted) and set(got) == wanted
+    assert "Broadcast" not in found._jdf.queryExecution().optimizedPlan().toString() and "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert warc.captures(records.limit(0)).count() == 0
+
+
+def test_revisits_name_the_response_they_refer_to(spark):
+    pages = spark.createDataFrame([(i, f"http://a/{i}", "x" * 2000) for i in range(3)], "page_id long, url string, html string")
+    files = warc.write_archives(pages)
+    headers = []
+    for row in files.collect():
+        with warc.open_input(row.path) as source:
+            headers += [h for h, _ in warc.read_records(source)]
+    response = next(h for h in headers if h["warc-type"] == "response")
+    revisits = [h for h in headers if h["warc-type"] == "revisit"]
+    assert len(revisits) == 2 and {h["warc-refers-to"] for h in revisits} == {response["warc-record-id"]}
+    assert {h["warc-refers-to-target-uri"] for h in revisits} == {"http://a/2"}
+
+
 def test_url_rules_and_templates(spark):
     rules = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/")]
     urls = ["http://WWW.Example.com/en/1?x", "https://m.example.com/en/1#a", "http://example.com", "x", None, "http://notexample.org/en/", "http://a.com/de"]
@@ -279,14 +311,34 @@ def test_url_rules_and_templates(spark):
     assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string"), rules).count() == 0
 
 
-def test_pages_without_a_rule_are_judged_by_the_spam_of_their_template(spark, tmp_path):
-    # Pages made up for the test.
-    spam = "<html><title>Lucky Casino</title><style>p{}</style><p>Play now</p></html>"
-    clean = "<html><title>News</title><script>casino()</script><!-- casino --><p>The town's casino closed, and its hall is to become a school in spring, the mayor told the council on Monday evening. Parents and teachers have long asked for more rooms, and the builders hope to begin as soon as the snow has melted from the yard.</p></html>"
-    rows = [(100 * k + i, f"http://{host}/en/{i}", html) for k, (host, html) in enumerate([("win.example.org", spam), ("town.example.org", clean), ("none.example.org", None)]) for i in range(20)]
+def test_pages_without_a_rule_are_judged_by_the_content_of_their_template(spark, tmp_path):
+    # Pages made up for the test: prose with scripts and comments, and pages of links, of symbols, of one phrase and of nothing.
+    prose = " ".join(f"word{i}" for i in range(80))
+    pages = {
+        "town": f"<html><title>News</title><script>{'$&' * 90}</script><!-- {'buy ' * 400} --><p>{prose}</p><a href='/'>home</a></html>",
+        "links": f"<html><p>Some pages</p>{''.join(f'<a href=/{i}>page {i}</a> ' for i in range(60))}</html>",
+        "symbols": f"<html><p>{prose.replace(' ', ' $$$ ')}</p></html>",
+        "again": f"<html><p>{'cheap watches ' * 60}</p></html>",
+        "short": "<html><style>p{}</style><p>Coming soon</p></html>",
+        "none": None,
+    }
+    rows = [(100 * k + i, f"http://{name}.example.org/en/{i}", html) for k, (name, html) in enumerate(pages.items()) for i in range(20)]
     spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
     found = queries.judged_urls(spark, str(tmp_path)).collect()
-    assert {(r.host, r.rule, r.verdict) for r in found} == {("win.example.org", None, "block"), ("town.example.org", None, "allow"), ("none.example.org", None, "allow")}
+    verdicts = {"town": "allow", "links": "block", "symbols": "block", "again": "block", "short": "block", "none": "allow"}
+    assert {(r.host, r.rule, r.verdict) for r in found} == {(f"{name}.example.org", None, verdict) for name, verdict in verdicts.items()}
+
+
+def test_content_is_measured_in_linear_time(spark):
+    import time
+
+    # Made-up pages that open tags and comments and never close them.
+    pages = ["<!--" * 100_000, "<script>" * 50_000, "<" * 400_000, "<a href=" * 50_000, "<a>" * 100_000, " " * 400_000]
+    frame = spark.createDataFrame([(page,) for page in pages], "html string").coalesce(1).cache()
+    frame.select(url_filter.poor_content("html")).limit(1).collect()
+    start = time.monotonic()
+    frame.select(url_filter.poor_content("html").alias("poor")).collect()
+    assert time.monotonic() - start < 5
 
 
 @pytest.mark.parametrize("label", [None, False])
@@ -325,6 +377,19 @@ def test_each_license_is_found_by_each_of_its_notices(spark):
     assert {i: found[i] for i in range(len(wanted))} == {i: {(name, 300)} for i, (name, _) in enumerate(wanted)}
 
 
+def test_very_long_texts_get_the_ids_of_the_tokenizers_library(spark):
+    library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    library.encode_special_tokens = True
+    # White space, which the pattern looks through, letters without an end, and a text of 20 million characters.
+    texts = ["a" + " " * 1_000_000 + "b", "x" * 1_000_000, "x\r\n" + "\n \t" * 20_000 + "y" + "\u3000" * 10_001, "word and words " * 1_400_000]
+    rows = {(r.doc_id, r.start): r for r in packing.pack(documents(spark, texts), capacity=1024, end_id=0).collect()}
+    for i, text in enumerate(texts):
+        ids = np.array([*library.encode(text, add_special_tokens=False).ids, 0], dtype="<u4")
+        pieces = sorted(start for doc, start in rows if doc == i)
+        assert rows[i, 0].doc_tokens == len(ids) == sum(rows[i, start].length for start in pieces)
+        assert all(rows[i, s].ids_crc32 == zlib.crc32(ids[s : s + rows[i, s].length].tobytes()) for s in pieces)
+
+
 def test_pipeline_runs_in_stages(spark, small_tables):
     import corpus_pipeline
 
