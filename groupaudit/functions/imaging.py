@@ -28,51 +28,46 @@ _WHOLE = [(0, 0, 1, 1)]
 _PASSES = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)]
 
 
-def _paeth(a: int, b: int, c: int) -> int:
-    p = a + b - c
-    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-    if pa <= pb and pa <= pc:
-        return a
-    return b if pb <= pc else c
-
-
 def _unfilter(rows: np.ndarray, bpp: int) -> np.ndarray:
     """Undo PNG scanline filters; ``rows`` holds the filter byte in column 0.
 
     None, Up and Sub are whole-row NumPy operations (Sub is a running sum per
-    channel that wraps at 256); Average and Paeth depend on the reconstructed
-    byte to the left through a non-linear step, so they run as a byte loop.
+    channel that wraps at 256). Average and Paeth depend on the pixels to the left
+    and above, so such images are restored along diagonals, all rows at once.
     """
     height, width = rows.shape[0], rows.shape[1] - 1
+    kinds = rows[:, 0].astype(np.int64)
+    if kinds.max() > 4:
+        raise ValueError("unknown PNG filter")
+    if kinds.max() > 2:
+        return _unfilter_diagonals(rows[:, 1:].reshape(height, width // bpp, bpp), kinds).reshape(height, width)
     out = np.zeros((height, width), dtype=np.uint8)
     prior = np.zeros(width, dtype=np.uint8)
     for y in range(height):
-        kind, line = int(rows[y, 0]), rows[y, 1:]
-        if kind == 0:
-            cur = line.copy()
-        elif kind == 2:
-            cur = line + prior
-        elif kind == 1:
-            cur = np.empty(width, dtype=np.uint8)
-            for channel in range(bpp):
-                cur[channel::bpp] = np.cumsum(line[channel::bpp], dtype=np.uint8)
-        elif kind in (3, 4):
-            raw, up, rec = line.tobytes(), prior.tobytes(), bytearray(width)
-            for x in range(width):
-                left = rec[x - bpp] if x >= bpp else 0
-                if kind == 3:
-                    pred = (left + up[x]) >> 1
-                else:
-                    pred = _paeth(left, up[x], up[x - bpp] if x >= bpp else 0)
-                rec[x] = (raw[x] + pred) & 0xFF
-            cur = np.frombuffer(bytes(rec), dtype=np.uint8)
+        line = rows[y, 1:]
+        if kinds[y] == 1:
+            prior = np.cumsum(line.reshape(-1, bpp), axis=0, dtype=np.uint8).reshape(-1)
         else:
-            raise ValueError("unknown PNG filter")
-        out[y] = cur
-        prior = cur
+            prior = line + prior if kinds[y] == 2 else line
+        out[y] = prior
     return out
 
 
+def _unfilter_diagonals(lines: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """Restore filtered ``(h, w, bytes)`` pixels; those on a diagonal depend on earlier diagonals only."""
+    height, width, size = lines.shape
+    out = np.zeros((height + 1, width + 1, size), dtype=np.int16)
+    for diagonal in range(height + width - 1):
+        y = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
+        x = diagonal - y
+        left, up, corner = out[y + 1, x], out[y, x + 1], out[y, x]
+        to_left, to_up, to_corner = np.abs(up - corner), np.abs(left - corner), np.abs(left + up - 2 * corner)
+        nearest = np.where((to_left <= to_up) & (to_left <= to_corner), left, np.where(to_up <= to_corner, up, corner))
+        guess = np.choose(kinds[y][:, None], [0, left, up, (left + up) >> 1, nearest])
+        out[y + 1, x + 1] = (lines[y, x] + guess) & 255
+    return out[1:, 1:].astype(np.uint8)
+
+
 def _samples(rows: np.ndarray, width: int, channels: int, depth: int) -> np.ndarray:
     """Sample values of unfiltered rows as ``(h, w, channels)``."""
     if depth == 16:

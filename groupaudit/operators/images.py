@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from groupaudit.config import IMAGE_EXTENSION, IMAGE_ROOT, THUMBNAIL_SIDE
 from groupaudit.functions.imaging import channel_statistics, decode_png_rgb, resize_rgb
+from groupaudit.functions.jpeg import JPEG_SIGNATURE, decode_jpeg_rgb
 from pyspark import cloudpickle
 
 # Functions of this module run in Python workers; ship them by value so the
@@ -45,6 +46,11 @@ def _list_column(values: np.ndarray, valid: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(values.reshape(-1)), mask=pa.array(~valid))
 
 
+def decode_rgb(content: bytes | None) -> np.ndarray | None:
+    """Decode PNG or JPEG bytes to an ``(h, w, 3)`` uint8 array, or None; the name of a file does not matter."""
+    return decode_jpeg_rgb(content) if content and content[:3] == JPEG_SIGNATURE else decode_png_rgb(content)
+
+
 def _decode_batches(side: int, with_pixels: bool):
     pixels_per_image = side * side
 
@@ -59,7 +65,7 @@ def _decode_batches(side: int, with_pixels: bool):
                 if not content:
                     statuses.append("empty")
                     continue
-                rgb = decode_png_rgb(content)
+                rgb = decode_rgb(content)
                 if rgb is None:
                     statuses.append("undecodable")
                     continue
@@ -82,7 +88,7 @@ def _decode_batches(side: int, with_pixels: bool):
 def _check_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         statuses = [
-            "empty" if not content else "undecodable" if decode_png_rgb(content) is None else "ok"
+            "empty" if not content else "undecodable" if decode_rgb(content) is None else "ok"
             for content in batch.column("content").to_pylist()
         ]
         yield pa.RecordBatch.from_arrays(
@@ -91,12 +97,14 @@ def _check_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def spread_for_decoding(files: DataFrame) -> DataFrame:
-    """Deal the files evenly to the session's shuffle partitions.
+    """The files as they are read if enough tasks read them, else dealt evenly to the session's shuffle partitions.
 
-    How a table was written decides how many tasks read it; one row group is one
-    task. Decoding costs far more than moving the bytes once, so they always move.
+    An archive table of few part files is read by few tasks, however large it is,
+    and decoding costs far more than moving the bytes once. One with at least as many
+    part files as there are shuffle partitions is decoded where it is read.
     """
-    return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files if len(files.inputFiles()) >= tasks else files.repartition(tasks)
 
 
 def decode_archive(files: DataFrame, side: int = THUMBNAIL_SIDE, with_pixels: bool = False) -> DataFrame:

@@ -21,55 +21,55 @@ from groupaudit.session import new_output_path
 from groupaudit.sources.tables import read_table, write_table
 
 
-def _inputs(spark: SparkSession, tables_dir: str):
+def _inputs(spark: SparkSession, tables_dir: str, cases_dir: str | None = None):
     return (
-        jobs.cases(spark, tables_dir),
+        jobs.cases(spark, tables_dir, cases_dir=cases_dir),
         jobs.reviews(spark, tables_dir),
         read_table(spark, tables_dir, "lesion_metadata"),
         read_table(spark, tables_dir, "image_files"),
     )
 
 
-def train_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_classifier(spark: SparkSession, tables_dir: str, cases_dir: str | None = None) -> DataFrame:
     """Fit the weighted classifier on the default training sample; one row per class."""
-    run = training.run_training(spark, *_inputs(spark, tables_dir))
+    run = training.run_training(spark, *_inputs(spark, tables_dir, cases_dir=cases_dir))
     return model.coefficient_table(spark, run.model)
 
 
-def predict_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+def predict_confidence(spark: SparkSession, tables_dir: str, cases_dir: str | None = None) -> DataFrame:
     """Validation predictions of a freshly fitted classifier with confidence and correctness."""
-    run = training.run_training(spark, *_inputs(spark, tables_dir))
+    run = training.run_training(spark, *_inputs(spark, tables_dir, cases_dir=cases_dir))
     return run.scored.select(
         "training_run_id", "image", "final_diagnosis", "predicted_diagnosis", "confidence", "correct", "age_x_sex"
     )
 
 
-def training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+def training_run(spark: SparkSession, tables_dir: str, cases_dir: str | None = None) -> DataFrame:
     """The whole loop; writes the run's re-review queue and group metrics and returns its eight metrics."""
-    run = training.run_training(spark, *_inputs(spark, tables_dir))
+    run = training.run_training(spark, *_inputs(spark, tables_dir, cases_dir=cases_dir))
     training.write_run(run, new_output_path(spark, "training_run"))
     return training.run_metrics(run)
 
 
-def label_error_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def label_error_candidates(spark: SparkSession, tables_dir: str, cases_dir: str | None = None) -> DataFrame:
     """All training labels, those most likely to be wrong first, written for reviewers and read back.
 
     Each label is judged by a classifier that never saw its case.
     """
-    cases, reviews, metadata, files = _inputs(spark, tables_dir)
+    cases, reviews, metadata, files = _inputs(spark, tables_dir, cases_dir=cases_dir)
     frame = materialize(weights.training_frame(weights.training_weights(cases, reviews)))
     ranked = training.cross_checked_labels(training.features_for(frame, metadata, files))
     return write_table(ranked, new_output_path(spark, "label_errors"))
 
 
-def score_test_split(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_test_split(spark: SparkSession, tables_dir: str, out_dir: str | None = None, cases_dir: str | None = None) -> DataFrame:
     """Train on all reviewed training cases, save the model, and score every test case with it.
 
     The model goes to ``<out>/model`` and the scores to ``<out>/scores``; the
     scores come from the model as loaded back.
     """
     out = out_dir or new_output_path(spark, "test_scores")
-    cases, reviews, metadata, files = _inputs(spark, tables_dir)
+    cases, reviews, metadata, files = _inputs(spark, tables_dir, cases_dir=cases_dir)
     frame = materialize(weights.balanced_class_weights(weights.training_frame(weights.training_weights(cases, reviews))))
     train = materialize(training.features_for(frame, metadata, files))
     model.fit_scaled_classifier(train).write().save(f"{out}/model")
@@ -80,12 +80,12 @@ def score_test_split(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return write_table(scored.select("image", "predicted_diagnosis", "confidence", *REVIEWABLE_DIAGNOSES), f"{out}/scores")
 
 
-def weighted_model_fairness(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weighted_model_fairness(spark: SparkSession, tables_dir: str, cases_dir: str | None = None) -> DataFrame:
     """Per-group validation accuracy with and without group-aware sample weights.
 
     Both fits use the same sample and split; only the group weights differ.
     """
-    cases, reviews, metadata, files = _inputs(spark, tables_dir)
+    cases, reviews, metadata, files = _inputs(spark, tables_dir, cases_dir=cases_dir)
     inputs = (materialize(cases), reviews, metadata, files)
     weighted = training.run_training(spark, *inputs, use_group_weights=True, run_id="weighted")
     plain = training.run_training(spark, *inputs, use_group_weights=False, run_id="unweighted")
@@ -107,6 +107,7 @@ def review_training_rounds(
     tables_dir: str,
     max_rounds: int = 3,
     max_train_rows: int = MAX_TRAIN_ROWS,
+    cases_dir: str | None = None,
 ) -> DataFrame:
     """Iterate review, reweighting, training and re-review until the queue stops shrinking.
 
@@ -116,7 +117,7 @@ def review_training_rounds(
     ends when the re-review queue is no smaller than the round before, or
     after ``max_rounds``. Returns one metrics row per round.
     """
-    cases, reviews, metadata, files = _inputs(spark, tables_dir)
+    cases, reviews, metadata, files = _inputs(spark, tables_dir, cases_dir=cases_dir)
     # Both are read in every round; keep them instead of recomputing the joins.
     cases = materialize(cases)
     submissions = read_table(spark, tables_dir, "review_submissions").filter(F.col("form") == "rereview")

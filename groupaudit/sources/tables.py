@@ -46,6 +46,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "lesion_metadata": _schema(("image", S), ("split", S), ("age_approx", S), ("sex", S)),
     "lesion_truth": _schema(("image", S), ("split", S), *[(c, D) for c in DIAGNOSIS_COLUMNS]),
     "image_files": _schema(("path", S), ("modificationTime", TS), ("length", L), ("content", B)),
+    "photo_files": _schema(("path", S), ("modificationTime", TS), ("length", L), ("content", B)),
     "label_reviews": _schema(
         ("review_seq", L),
         ("image", S),
@@ -113,6 +114,17 @@ def read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         return spark.createDataFrame([], schema)
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether anything has been written to ``path``; only that folder is listed."""
+    try:
+        spark.read.schema(simple_schema("any string")).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def append_file(small: DataFrame, path: str) -> None:
     """Append a few rows as one file, which readers see whole or not at all."""
     small.coalesce(1).write.mode("append").parquet(path)
@@ -128,6 +140,7 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema; undeclared columns are dropped."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, also: str = "") -> DataFrame:
+    """Read one input table with its declared schema; other columns are dropped unless ``also`` declares them."""
+    schema = T.StructType([*SCHEMAS[name], *(simple_schema(also) if also else ())])
+    return spark.read.schema(schema).parquet(table_path(tables_dir, name))

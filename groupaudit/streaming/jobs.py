@@ -31,7 +31,7 @@ from groupaudit.operators import intake, queue as queue_ops
 from groupaudit.operators.reviews import latest_by_key
 from groupaudit.plans import jobs as batch_jobs
 from groupaudit.session import new_output_path
-from groupaudit.sources.tables import SCHEMAS, append_file, read_if_written, simple_schema
+from groupaudit.sources.tables import SCHEMAS, append_file, is_written, read_if_written, simple_schema
 
 
 def table_stream(
@@ -53,7 +53,7 @@ def table_stream(
     return reader.parquet(f"{source_dir.rstrip('/')}/{file_glob or f'{name}*.parquet'}")
 
 
-def _run(*queries) -> None:
+def run_to_end(*queries) -> None:
     """Wait for started queries (they run concurrently) and raise the first failure."""
     for query in queries:
         query.awaitTermination()
@@ -100,6 +100,24 @@ def _latest_sink(
     newest = df.groupBy(key).agg(F.max_by(F.struct(*values), F.col(seq)).alias("_row")).select(
         key, *[F.col(f"_row.{c}").alias(c) for c in values]
     )
+    return change_sink(newest, key, seq, schema, out_dir, name, follow, snapshot_every)
+
+
+def change_sink(
+    changes: DataFrame,
+    key: str,
+    seq: str,
+    schema: T.StructType,
+    out_dir: str,
+    name: str,
+    follow: Callable[[DataFrame, int], None] | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
+):
+    """Publish the rows that each micro-batch changes, and a snapshot of the newest per ``key`` from time to time.
+
+    ``changes`` is a stream in update mode; of several rows of a key the one with the
+    largest ``seq`` counts.
+    """
 
     def publish(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
@@ -109,12 +127,12 @@ def _latest_sink(
             follow(spark.read.schema(schema).parquet(folder), epoch)
         if (epoch + 1) % snapshot_every == 0:
             path = f"{out_dir}/{name}_snapshots/{uuid.uuid4().hex}"
-            latest_by_key(_published(spark, out_dir, name, schema, epoch + 1), key, seq, schema.names).write.parquet(path)
+            latest_by_key(published_changes(spark, out_dir, name, schema, epoch + 1), key, seq, schema.names).write.parquet(path)
             # Only a finished snapshot is listed.
             append_file(spark.createDataFrame([(epoch, path)], SNAPSHOT_LOG), f"{out_dir}/{name}_snapshot_log")
 
     return (
-        newest.writeStream.outputMode("update")
+        changes.writeStream.outputMode("update")
         .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
         .foreachBatch(publish)
         .trigger(availableNow=True)
@@ -122,17 +140,34 @@ def _latest_sink(
     )
 
 
-def _published(spark: SparkSession, out_dir: str, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """The newest snapshot and all changes after it, of micro-batches below ``before`` if given; keys may repeat."""
+def _newest_snapshot(spark: SparkSession, out_dir: str, name: str, before: int | None = None):
+    """``epoch`` and ``path`` of the newest snapshot, or None; its log has one row per snapshot."""
     log = read_if_written(spark, f"{out_dir}/{name}_snapshot_log", SNAPSHOT_LOG)
-    changes = read_if_written(spark, f"{out_dir}/{name}", T.StructType([*schema, T.StructField("epoch", T.LongType())]))
-    if before is not None:
-        log, changes = log.filter(F.col("epoch") < before), changes.filter(F.col("epoch") < before)
-    snapshot = log.orderBy(F.desc("epoch")).first()
-    if snapshot is None:
-        return changes.select(*schema.names)
-    later = changes.filter(F.col("epoch") > snapshot.epoch).select(*schema.names)
-    return spark.read.schema(schema).parquet(snapshot.path).unionByName(later)
+    return (log if before is None else log.filter(F.col("epoch") < before)).orderBy(F.desc("epoch")).first()
+
+
+def _batch_folders(spark: SparkSession, folder: str, first: int, before: int | None = None) -> list[str]:
+    """What micro-batches from ``first`` on wrote below ``folder``. Every one writes, so the search ends at the first gap."""
+    found = []
+    while (before is None or first < before) and is_written(spark, path := f"{folder}/epoch={first}"):
+        found.append(path)
+        first += 1
+    return found
+
+
+def published_changes(spark: SparkSession, out_dir: str, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The newest snapshot and all changes after it, of micro-batches below ``before`` if given; keys may repeat.
+
+    Folders of micro-batches that a snapshot holds are not listed, so a stream that has
+    run for long takes no longer to read.
+    """
+    snapshot = _newest_snapshot(spark, out_dir, name, before)
+    later = _batch_folders(spark, f"{out_dir}/{name}", snapshot.epoch + 1 if snapshot else 0, before)
+    rows = spark.read.schema(schema).parquet(snapshot.path) if snapshot else spark.createDataFrame([], schema)
+    if not later:
+        return rows
+    changes = spark.read.schema(schema).option("basePath", f"{out_dir}/{name}").parquet(*later)
+    return rows.unionByName(changes.select(*schema.names))
 
 
 # ------------------------------------------------------------ review store from posts
@@ -170,7 +205,7 @@ def review_store_stream(spark: SparkSession, source_dir: str, out_dir: str, max_
     posts = table_stream(spark, source_dir, "review_posts", max_files_per_trigger)
     checked = posts.withColumn("problem", intake.post_problem())
     records = intake.post_records(checked).withColumnRenamed("review_seq", "post_id").select(*STORE_COLUMNS)
-    _run(
+    run_to_end(
         _latest_sink(records, "image", "post_id", STORE_SCHEMA, out_dir, "store_changes"),
         _file_sink(post_quarantine(checked), out_dir, "quarantine"),
     )
@@ -186,7 +221,7 @@ def post_quarantine(checked: DataFrame) -> DataFrame:
 
 def current_review_store(spark: SparkSession, out_dir: str) -> DataFrame:
     """The store after the micro-batches committed so far: one row per image, newest post."""
-    changes = _published(spark, out_dir, "store_changes", STORE_SCHEMA)
+    changes = published_changes(spark, out_dir, "store_changes", STORE_SCHEMA)
     return latest_by_key(changes, "image", "post_id", list(STORE_COLUMNS)).select(*STORE_COLUMNS)
 
 
@@ -203,7 +238,7 @@ def stream_review_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_post_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_output_path(spark, "stream_post_quarantine")
     posts = table_stream(spark, tables_dir, "review_posts")
-    _run(_file_sink(post_quarantine(posts.withColumn("problem", intake.post_problem())), out, "quarantine"))
+    run_to_end(_file_sink(post_quarantine(posts.withColumn("problem", intake.post_problem())), out, "quarantine"))
     return current_quarantine(spark, out)
 
 
@@ -211,7 +246,7 @@ def stream_post_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 REVIEW_LOG = SCHEMAS["label_reviews"]
 
-COUNTS_SCHEMA = simple_schema("epoch long, review_status string, cases long")
+COUNTS_SCHEMA = simple_schema("review_status string, cases long")
 
 
 def status_counts_stream(
@@ -225,7 +260,7 @@ def status_counts_stream(
 
     def publish_counts(changed: DataFrame, epoch: int) -> None:
         cases = changed.select(F.col("image").alias("_case"))
-        earlier = _published(spark, out_dir, "review_changes", REVIEW_LOG, epoch)
+        earlier = published_changes(spark, out_dir, "review_changes", REVIEW_LOG, epoch)
         earlier = earlier.join(cases, F.col("image").eqNullSafe(F.col("_case")), "left_semi")
         replaced = latest_by_key(earlier, "image", "review_seq", ["image", "review_status"])
         counts = (
@@ -234,24 +269,28 @@ def status_counts_stream(
             .unionByName(replaced.select("review_status", F.lit(-1).cast("long").alias("cases")))
         )
         counts = counts.groupBy("review_status").agg(F.sum("cases").alias("cases")).filter("cases > 0")
-        append_file(counts.select(F.lit(epoch).cast("long").alias("epoch"), "review_status", "cases"), f"{out_dir}/status_counts")
+        counts.coalesce(1).write.parquet(f"{out_dir}/status_counts/epoch={epoch}/attempt={uuid.uuid4().hex}")
 
     reviews = table_stream(spark, source_dir, "label_reviews", max_files_per_trigger)
-    _run(_latest_sink(reviews, "image", "review_seq", REVIEW_LOG, out_dir, "review_changes", publish_counts, snapshot_every))
+    run_to_end(_latest_sink(reviews, "image", "review_seq", REVIEW_LOG, out_dir, "review_changes", publish_counts, snapshot_every))
 
 
 def _newest_counts(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
-    counts = read_if_written(spark, f"{out_dir}/status_counts", COUNTS_SCHEMA)
-    if before is not None:
-        counts = counts.filter(F.col("epoch") < before)
-    last = counts.agg(F.max("epoch")).first()[0]
+    """The counts published last, or by the micro-batch just below ``before``."""
+    if before is None:
+        snapshot = _newest_snapshot(spark, out_dir, "review_changes")
+        folders = _batch_folders(spark, f"{out_dir}/status_counts", snapshot.epoch if snapshot else 0)
+    else:
+        folders = _batch_folders(spark, f"{out_dir}/status_counts", before - 1, before) if before else []
+    if not folders:
+        return spark.createDataFrame([], COUNTS_SCHEMA)
     # A replayed micro-batch publishes the same counts again.
-    return counts.filter(F.col("epoch") == F.lit(last)).distinct().select("review_status", "cases")
+    return spark.read.schema(COUNTS_SCHEMA).parquet(folders[-1]).select(*COUNTS_SCHEMA.names).distinct()
 
 
 def current_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each case's current review after the micro-batches committed so far."""
-    return latest_by_key(_published(spark, out_dir, "review_changes", REVIEW_LOG), "image", "review_seq", REVIEW_LOG.names)
+    return latest_by_key(published_changes(spark, out_dir, "review_changes", REVIEW_LOG), "image", "review_seq", REVIEW_LOG.names)
 
 
 def current_status_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -281,7 +320,7 @@ def daily_volume_stream(spark: SparkSession, source_dir: str, out_dir: str, max_
             "review_seq",
         )
     )
-    _run(_file_sink(rows, out_dir, "daily_rows"))
+    run_to_end(_file_sink(rows, out_dir, "daily_rows"))
 
 
 def current_daily_volume(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -318,7 +357,7 @@ def queue_status_stream(
         updated.write.parquet(f"{out_dir}/queue_updates/epoch={epoch}/attempt={uuid.uuid4().hex}")
 
     reviews = table_stream(spark, source_dir, "label_reviews", max_files_per_trigger)
-    _run(_latest_sink(reviews, "image", "review_seq", REVIEW_LOG, out_dir, "review_changes", publish_rows))
+    run_to_end(_latest_sink(reviews, "image", "review_seq", REVIEW_LOG, out_dir, "review_changes", publish_rows))
 
 
 def current_queue_status(spark: SparkSession, queue: DataFrame, out_dir: str) -> DataFrame:
@@ -326,10 +365,10 @@ def current_queue_status(spark: SparkSession, queue: DataFrame, out_dir: str) ->
     return queue_ops.attach_review_status(queue, current_reviews(spark, out_dir)).select(*QUEUE_STATUS_COLUMNS)
 
 
-def stream_queue_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_queue_status(spark: SparkSession, tables_dir: str, cases_dir: str | None = None) -> DataFrame:
     out = new_output_path(spark, "stream_queue_status")
     # Computed once; every micro-batch reads the written queue.
-    queue = materialize(queue_ops.flag_review_queue(batch_jobs.cases(spark, tables_dir)))
+    queue = materialize(queue_ops.flag_review_queue(batch_jobs.cases(spark, tables_dir, cases_dir=cases_dir)))
     queue_status_stream(spark, tables_dir, queue, out)
     return current_queue_status(spark, queue, out).orderBy(*queue_ops.queue_order())
 
@@ -351,16 +390,16 @@ def adjudication_stream(
     submissions = table_stream(spark, source_dir, "review_submissions", max_files_per_trigger)
     decisions = intake.adjudicate(submissions, cases)
     accepted = intake.accepted_reviews(intake.adjudicate(submissions, cases))
-    _run(_file_sink(decisions, out_dir, "decisions"), _file_sink(accepted, out_dir, "review_store"))
+    run_to_end(_file_sink(decisions, out_dir, "decisions"), _file_sink(accepted, out_dir, "review_store"))
 
 
 def current_decisions(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_if_written(spark, f"{out_dir}/decisions", DECISION_SCHEMA)
 
 
-def stream_adjudicated_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_adjudicated_reviews(spark: SparkSession, tables_dir: str, cases_dir: str | None = None) -> DataFrame:
     out = new_output_path(spark, "stream_adjudicated_reviews")
-    adjudication_stream(spark, tables_dir, batch_jobs.cases(spark, tables_dir), out)
+    adjudication_stream(spark, tables_dir, batch_jobs.cases(spark, tables_dir, cases_dir=cases_dir), out)
     return current_decisions(spark, out).select(
         "submission_id",
         "image",

@@ -10,14 +10,14 @@ from compare import assert_same, duck_rows, duckdb_on, spark_rows
 from conftest import tables
 from groupaudit.plans import jobs
 from groupaudit.sql import reference_sql
-from groupaudit.streaming import jobs as stream_jobs
+from groupaudit.streaming import alerts, jobs as stream_jobs
 
 SQL = reference_sql()
 SCALES = ["sf0.01", "odd"]
 
 
 def job_for(name: str):
-    for module in (jobs, stream_jobs):
+    for module in (jobs, stream_jobs, alerts):
         if hasattr(module, name):
             return getattr(module, name)
     raise LookupError(name)

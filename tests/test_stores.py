@@ -55,11 +55,12 @@ def test_jobs_read_the_written_cases_table(spark, small_tables, tmp_path):
     metadata, truth = (read_table(spark, small_tables, n) for n in ("lesion_metadata", "lesion_truth"))
     expected = rows_of(queue_ops.review_queue(jobs.cases(spark, small_tables)))
     refresh_cases(metadata, truth, str(tmp_path / "cases"))
-    spark.conf.set("groupaudit.cases.dir", str(tmp_path / "cases"))
-    try:
-        assert rows_of(jobs.review_queue(spark, small_tables)) == expected
-    finally:
-        spark.conf.unset("groupaudit.cases.dir")
+    written = str(tmp_path / "cases")
+    assert rows_of(jobs.review_queue(spark, small_tables, cases_dir=written)) == expected
+    # Without the parameter, other folders are read in the same session as ever.
+    refresh_cases(metadata.limit(0), truth, str(tmp_path / "none"))
+    assert jobs.review_queue(spark, small_tables, cases_dir=str(tmp_path / "none")).count() == 0
+    assert rows_of(jobs.review_queue(spark, small_tables)) == expected
 
 
 def test_cases_table_of_empty_inputs_is_readable(spark, small_tables, tmp_path):
