@@ -32,7 +32,7 @@ LETTERS = "[a-zÀ-ÿ]"
 COUNTED = 32
 #: Words in a leaf of the fine tree.
 LEAF_WORDS = 16
-#: Words of the sample that the coarse tree is fitted to.
+#: Words of the sample that the coarse tree is fitted to, about.
 SAMPLE_WORDS = 20_000
 #: Words whose neighbours are looked up at once.
 STEP = 1024
@@ -172,14 +172,15 @@ def near_words(cell: pa.Table) -> pa.Table:
     return pa.table({"word": cell.column("word").take(pa.array(asked)), "n_near": pa.array(times), "near_word": cell.column("word").take(pa.array(best)), "near_n": pa.array(n[best])})
 
 
-def neighbours(vocabulary: DataFrame, cell_words: int = 10_000) -> DataFrame:
+def neighbours(vocabulary: DataFrame, cell_words: int = 40_000) -> DataFrame:
     """``word, n_near, best``: for each word with near words their number and the most frequent, as ``(-n, word)``.
 
     ``vocabulary`` has distinct words and their ``n``. Cells hold about
     ``cell_words`` words; only words with the very same letters are never parted.
     """
     total = vocabulary.count()
-    sample = [r.word for r in vocabulary.select("word").orderBy(F.xxhash64("word"), "word").limit(SAMPLE_WORDS).collect()]
+    drawn = F.pmod(F.xxhash64("word"), F.lit(1 + total // SAMPLE_WORDS)) == 0
+    sample = [r.word for r in vocabulary.filter(drawn).select("word").collect()]
     most = max(1, cell_words * len(sample) // max(total, 1))
     trees = {length: LetterTree(letter_counts(letter_matrix([sample[i] for i in rows])), most) for length, rows in by_length(sample).items()}
     for tree in trees.values():
