@@ -215,7 +215,7 @@ def shared_review_store(spark: SparkSession, tables_dir: str, store_dir: str | N
     _store_posts(spark, tables_dir, store_dir)
     decisions = adjudicate(read_table(spark, tables_dir, "review_submissions"), cases(spark, tables_dir, cases_dir=cases_dir))
     _store_decisions(spark, tables_dir, store_dir, materialize(decisions))
-    return review_store.current_reviews(read_table(spark, tables_dir, "label_reviews"), store_dir)
+    return review_store.current_reviews(read_table(spark, tables_dir, "label_reviews"), store_dir).drop("reviewed_age", "reviewed_sex")
 
 
 def review_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:

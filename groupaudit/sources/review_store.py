@@ -5,6 +5,9 @@ to ``<store>/reviews``; each ranks after everything stored before it. Refused
 posts and answers are kept with their reasons beside it. A record that is
 already stored is not added again, so a job can be repeated. One job at a time
 may add to a store.
+
+Streams write to the same store, each to a folder of its own, and may run beside a
+job. Their records rank by arrival and after everything that jobs had stored by then.
 """
 
 from __future__ import annotations
@@ -21,9 +24,38 @@ ADDED_SCHEMA = T.StructType(
 )
 
 
+STREAMED_COLUMNS = [name for name in ADDED_SCHEMA.names if name not in ("review_seq", "source", "source_id")]
+STREAMED_POSTS = T.StructType([*(ADDED_SCHEMA[name] for name in STREAMED_COLUMNS), T.StructField("post_id", T.LongType())])
+STREAMED_DECISIONS = T.StructType(
+    [
+        *STREAMED_POSTS.fields[:-1],
+        T.StructField("submission_id", T.LongType()),
+        T.StructField("form", T.StringType()),
+        T.StructField("accepted", T.BooleanType()),
+        T.StructField("rejection_reason", T.StringType()),
+    ]
+)
+
+#: Streamed records are numbered from here by their time of arrival, far above any number in the log.
+STREAMED_FROM = 1 << 60
+
+
+def streamed_reviews(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Per case the streamed record that arrived last; of equal times an answer counts before a post, then the larger id."""
+    posts = read_if_written(spark, f"{store_dir}/streamed_posts", STREAMED_POSTS)
+    answers = read_if_written(spark, f"{store_dir}/streamed_decisions", STREAMED_DECISIONS).filter("accepted")
+    records = posts.select(*STREAMED_COLUMNS, F.lit("post").alias("source"), F.col("post_id").alias("source_id")).unionByName(
+        answers.select(*STREAMED_COLUMNS, F.lit("submission").alias("source"), F.col("submission_id").alias("source_id"))
+    )
+    values = [name for name in records.columns if name != "image"]
+    arrival = F.struct("reviewed_at", F.col("source") == "submission", "source_id")
+    newest = records.groupBy("image").agg(F.max_by(F.struct(*values), arrival).alias("_row")).select("image", "_row.*")
+    return newest.withColumn("review_seq", F.unix_micros("reviewed_at") + STREAMED_FROM).select(*ADDED_SCHEMA.names)
+
+
 def added_reviews(spark: SparkSession, store_dir: str) -> DataFrame:
-    """What jobs have added to the store, with the kind and id of each record's source."""
-    return read_if_written(spark, f"{store_dir}/reviews", ADDED_SCHEMA)
+    """What jobs have added to the store and the newest streamed record per case, with the kind and id of each one's source."""
+    return read_if_written(spark, f"{store_dir}/reviews", ADDED_SCHEMA).unionByName(streamed_reviews(spark, store_dir))
 
 
 def add_reviews(log: DataFrame, store_dir: str, source: str, records: DataFrame) -> None:
@@ -49,6 +81,8 @@ def current_reviews(log: DataFrame, store_dir: str) -> DataFrame:
         "image",
         "review_status",
         "reviewed_diagnosis",
+        "reviewed_age",
+        "reviewed_sex",
         "reviewer_confidence",
         "reviewer_notes",
         "reviewed_at",

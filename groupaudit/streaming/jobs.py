@@ -31,7 +31,8 @@ from groupaudit.operators import intake, queue as queue_ops
 from groupaudit.operators.reviews import latest_by_key
 from groupaudit.plans import jobs as batch_jobs
 from groupaudit.session import new_output_path
-from groupaudit.sources.tables import SCHEMAS, append_file, is_written, read_if_written, simple_schema
+from groupaudit.sources import review_store
+from groupaudit.sources.tables import SCHEMAS, append_file, is_written, read_if_written, read_table, simple_schema
 
 
 def table_stream(
@@ -411,3 +412,36 @@ def stream_adjudicated_reviews(spark: SparkSession, tables_dir: str, cases_dir:
         "reviewer_notes",
     )
 
+
+
+# ------------------------------------------------------------ both streams into the shared store
+
+
+def live_store_stream(
+    spark: SparkSession, source_dir: str, cases: DataFrame, store_dir: str, max_files_per_trigger: int | None = None
+) -> None:
+    """Let posts and form answers stream into the review store that batch jobs read.
+
+    Each stream appends through its own file sink, whose log shows every micro-batch
+    once. Invalid posts go to ``streamed_refused_posts``; rejected answers stay among
+    ``streamed_decisions``, both with their reasons.
+    """
+    posts = table_stream(spark, source_dir, "review_posts", max_files_per_trigger).withColumn("problem", intake.post_problem())
+    records = intake.post_records(posts).withColumnRenamed("review_seq", "post_id").select(*review_store.STREAMED_POSTS.names)
+    # The labels that answers are judged against are read once.
+    decisions = intake.adjudicate(table_stream(spark, source_dir, "review_submissions", max_files_per_trigger), materialize(cases))
+    run_to_end(
+        _file_sink(records, store_dir, "streamed_posts"),
+        _file_sink(post_quarantine(posts), store_dir, "streamed_refused_posts"),
+        _file_sink(decisions.select(*review_store.STREAMED_DECISIONS.names), store_dir, "streamed_decisions"),
+    )
+
+
+def live_review_store(spark: SparkSession, tables_dir: str, store_dir: str | None = None, cases_dir: str | None = None) -> DataFrame:
+    """Stream all posts and answers into one review store; the record that counts for each case.
+
+    Jobs that take ``store_dir`` use the streamed reviews at once.
+    """
+    store_dir = store_dir or new_output_path(spark, "live_review_store")
+    live_store_stream(spark, tables_dir, batch_jobs.cases(spark, tables_dir, cases_dir=cases_dir), store_dir)
+    return review_store.current_reviews(read_table(spark, tables_dir, "label_reviews"), store_dir)

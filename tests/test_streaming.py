@@ -137,3 +137,20 @@ def test_daily_volume_counts_late_rows_once(spark, tmp_path):
         key = (at.date(), (status or "unknown").strip().lower())
         expected[key] = expected.get(key, 0) + 1
     assert got == expected
+
+
+def test_streamed_reviews_reach_the_jobs_that_read_the_store(spark, small_tables, tmp_path):
+    store = str(tmp_path / "store")
+    before = jobs.review_queue_with_status(spark, small_tables).filter("review_status = 'pending'").count()
+    first = {r.image: r for r in stream.live_review_store(spark, small_tables, store).collect()}
+    queue = jobs.review_queue_with_status(spark, small_tables, store)
+    assert queue.filter("review_status = 'pending'").count() < before
+    # What the queue shows is the stored record, wherever it came from.
+    assert all(r.review_status == first[r.image].review_status for r in queue.filter("review_status != 'pending'").collect() if r.image in first and first[r.image].review_status)
+    relabelled = {image: r.reviewed_diagnosis for image, r in first.items() if r.source != "log" and r.reviewed_diagnosis}
+    weighted = [r for r in jobs.training_weights(spark, small_tables, store).collect() if r.image in relabelled]
+    assert weighted and all(r.final_diagnosis == relabelled[r.image] for r in weighted)
+    # A restart finds nothing new, and refused rows are kept with a reason.
+    assert {r.image: r for r in stream.live_review_store(spark, small_tables, store).collect()} == first
+    assert spark.read.parquet(f"{store}/streamed_refused_posts").filter("reason is null").count() == 0
+    assert spark.read.parquet(f"{store}/streamed_decisions").filter("not accepted and rejection_reason is null").count() == 0
