@@ -7,6 +7,8 @@ come from a per-(run, label) confusion count table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from groupaudit.config import (
     MISSING,
     REASON_LOW_CONFIDENCE,
     REASON_WEAK_GROUP,
+    REVIEWABLE_DIAGNOSES,
     WEAK_GROUP_ACCURACY_MARGIN,
     WEAK_GROUP_CONFIDENCE,
     WEAK_GROUP_MIN_N,
@@ -194,6 +197,48 @@ def weak_groups(scored: DataFrame, **thresholds) -> DataFrame:
     )
 
 
+def leaked_images(metadata: DataFrame) -> DataFrame:
+    """Test images that the training split knows, by the image itself or by a lesion that one of its rows shows."""
+    train = metadata.filter("split = 'train'")
+    test = metadata.filter("split = 'test'").select("image", "lesion_id")
+    same_image = test.join(train.select("image").distinct(), "image", "left_semi")
+    same_lesion = test.join(train.select("lesion_id").distinct(), "lesion_id", "left_semi")
+    return same_image.select("image").union(same_lesion.select("image")).distinct()
+
+
+def split_audit(scores: DataFrame, cases: DataFrame, metadata: DataFrame, labels: Sequence[str] = REVIEWABLE_DIAGNOSES, attributes=GROUP_ATTRIBUTES) -> DataFrame:
+    """Per demographic group and for all, how a model does on labelled test cases that training has not seen.
+
+    ``scores`` has ``image``, ``predicted_diagnosis`` and ``confidence``. Judged are
+    images whose test rows agree on one of ``labels``; of these, leaked ones are only
+    counted. Metrics are null for a group without other cases.
+    """
+    test = cases.filter("split = 'test'")
+    agreed = test.groupBy("image").agg(F.min("diagnosis").alias("diagnosis"), (F.min("diagnosis") == F.max("diagnosis")).alias("_same"), F.count_if(F.col("diagnosis").isNull()).alias("_nulls"))
+    judged = agreed.filter(F.col("_same") & (F.col("_nulls") == 0) & F.col("diagnosis").isin(*labels)).select("image", "diagnosis")
+    leaked = leaked_images(metadata).withColumn("_leaked", F.lit(True))
+    rows = judged.join(case_groups(cases, "test"), "image").join(scores, "image").join(leaked, "image", "left").withColumn("all", F.lit("all"))
+    groups = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("group_value")) for a in (*attributes, "all")])
+    seen, right = F.col("_leaked").isNotNull(), F.col("predicted_diagnosis") == F.col("diagnosis")
+    per_label = rows.select("diagnosis", seen.alias("seen"), right.alias("right"), "confidence", F.explode(groups).alias("g")).groupBy("g.attribute", "g.group_value", "diagnosis").agg(
+        F.count_if(~F.col("seen")).alias("_n"),
+        F.count_if("seen").alias("_leaked"),
+        F.count_if(~F.col("seen") & F.col("right")).alias("_right"),
+        F.sum(F.when(~F.col("seen"), F.col("confidence"))).alias("_confidence"),
+    )
+    n = F.nullif(F.sum("_n"), F.lit(0))
+    found = per_label.groupBy("attribute", "group_value").agg(
+        F.sum("_n").alias("cases"),
+        F.sum("_leaked").alias("leaked"),
+        (F.sum("_right") / n).alias("accuracy"),
+        F.avg(F.when(F.col("_n") > 0, F.col("_right") / F.col("_n"))).alias("balanced_accuracy"),
+        (F.sum("_confidence") / n).alias("mean_confidence"),
+    )
+    overall = F.max(F.when(F.col("attribute") == "all", F.col("accuracy"))).over(Window.partitionBy())
+    weak = is_weak(F.col("cases"), F.col("accuracy"), F.col("mean_confidence"), F.col("_overall"))
+    return found.withColumn("_overall", overall).withColumn("weak", F.coalesce(weak, F.lit(False))).drop("_overall")
+
+
 REREVIEW_COLUMNS = (
     "training_run_id",
     "image",

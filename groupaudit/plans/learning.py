@@ -80,6 +80,18 @@ def score_test_split(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return write_table(scored.select("image", "predicted_diagnosis", "confidence", *REVIEWABLE_DIAGNOSES), f"{out}/scores")
 
 
+def test_split_audit(spark: SparkSession, tables_dir: str, cases_dir: str | None = None) -> DataFrame:
+    """Train on reviewed cases, then judge the model per group on test cases whose lesion it has never seen.
+
+    The model, its scores and the group metrics are written side by side.
+    """
+    out = new_output_path(spark, "test_split_audit")
+    scores = score_test_split(spark, tables_dir, out, cases_dir=cases_dir)
+    metadata = read_table(spark, tables_dir, "lesion_metadata", also="lesion_id string")
+    audit = evaluate.split_audit(scores.select("image", "predicted_diagnosis", "confidence"), jobs.cases(spark, tables_dir, cases_dir=cases_dir), metadata)
+    return write_table(audit, f"{out}/group_metrics")
+
+
 def weighted_model_fairness(spark: SparkSession, tables_dir: str, cases_dir: str | None = None) -> DataFrame:
     """Per-group validation accuracy with and without group-aware sample weights.
 

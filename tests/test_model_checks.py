@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from groupaudit.operators import calibration, intervals, target_weights
+from groupaudit.operators import calibration, evaluate, intervals, target_weights
 
 
 def test_intervals_match_resampled_rows_and_ignore_the_order(spark):
@@ -94,3 +94,19 @@ def test_weighted_shares_meet_their_targets(spark, caplog):
     assert [r.target_weight for r in target_weights.target_share_weights(tied, wanted).collect()] == [None, None]
     assert "no weights" in caplog.text
     assert target_weights.target_share_weights(frame.limit(0), wanted).count() == 0
+
+
+def test_split_audit_leaves_out_what_training_has_seen(spark):
+    cases = [
+        # image, split, diagnosis, groups
+        ("a", "test", "NV"), ("b", "test", "NV"), ("c", "test", "MEL"), ("d", "test", "MEL"), ("d", "test", "NV"), ("e", "test", None),
+        ("f", "test", "UNK"), ("g", "test", "MEL"), ("h", "test", "MEL"), ("h", "train", "MEL"),
+    ]
+    frame = spark.createDataFrame([(i, s, d, "50-59", "female", "50-59 | female") for i, s, d in cases], "image string, split string, diagnosis string, age_group string, sex_clean string, age_x_sex string")
+    lesions = {"a": "1", "b": None, "c": "2", "g": "3"}
+    metadata = spark.createDataFrame([(i, s, lesions.get(i)) for i, s, _ in cases] + [("x", "train", "3"), ("y", "train", None)], "image string, split string, lesion_id string")
+    scores = spark.createDataFrame([(i, p, 0.5) for i, p in zip("abcdefgh", ["NV", "MEL", "MEL", "NV", "NV", "NV", "NV", "NV"])], "image string, predicted_diagnosis string, confidence double")
+    rows = {(r.attribute, r.group_value): tuple(r)[2:] for r in evaluate.split_audit(scores, frame, metadata).collect()}
+    # Judged are a, b and c; g shares its lesion with training and h is there itself.
+    assert set(rows) == {("all", "all"), ("age_group", "50-59"), ("sex_clean", "female"), ("age_x_sex", "50-59 | female")}
+    assert set(rows.values()) == {(3, 2, 2 / 3, 0.75, 0.5, False)}
