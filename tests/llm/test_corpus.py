@@ -37,9 +37,10 @@ def tokenizer(name):
 
 
 @pytest.mark.parametrize("key", [exact_dedup.text_key, lambda text: F.length(text).cast("long")], ids=["hash", "colliding"])
-def test_exact_copies(spark, key):
-    texts = ODD + ["a b", "c d", None]
-    rows = exact_dedup.exact_duplicates(documents(spark, texts), key=key, capacity=2).collect()
+@pytest.mark.parametrize("crowded_rows", [1, 100])
+def test_exact_copies(spark, key, crowded_rows):
+    texts = ODD + ["a b", "c d", None] + ["e f", "g  h", "g h"] * 20
+    rows = exact_dedup.exact_duplicates(documents(spark, texts), key=key, capacity=2, crowded_rows=crowded_rows).collect()
     groups = defaultdict(list)
 
     for i, text in enumerate(texts):
@@ -56,6 +57,17 @@ def test_dropping_copies_keeps_one_row_of_each_text(spark):
     assert exact_dedup.drop_exact_duplicates(frame.limit(0)).count() == 0
 
 
+def test_owners_of_key_ranges_compare_the_texts(spark):
+    """Texts are moved once, by bucket and key, and grouped where they arrive."""
+    index = exact_dedup.build_index(documents(spark, [f"text {i % 700}" for i in range(1000)]), capacity=50)
+    chains = index.texts.groupBy("bucket").agg(F.count("*").alias("held"), F.min("key").alias("first"), F.max("key").alias("last")).collect()
+    assert sum(r.held for r in chains) == 700 and len(chains) > 14 and max(r.held for r in chains) <= 50
+    ranges = sorted((r.first, r.last) for r in chains)
+    assert all(last < first for (_, last), (first, _) in zip(ranges, ranges[1:]))
+    slots = index.directory.count()
+    assert slots == index.rows.select(F.shiftrightunsigned("key", 64 - exact_dedup.DIRECTORY_BITS)).distinct().count()
+
+
 def test_full_buckets_split(spark):
     keys = spark.range(0, 4000).select(F.xxhash64("id").alias("key"))
     directory = exact_dedup.bucket_directory(keys, capacity=100, bits=12)
