@@ -21,12 +21,12 @@ import base64
 import hashlib
 import heapq
 import os
-import unicodedata
 from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -44,20 +44,17 @@ LETTER, NUMBER, OTHER, SPACES, SPACE_BEFORE, BLANK_BEFORE, SHORT, LONG, TEXT_END
 # after a piece that is complete, or with letters of a contraction to come.
 IN_LETTERS, IN_NUMBERS, IN_OTHER, IN_SPACES, OPENED, COMPLETE, ONE_LEFT, TWO_LEFT = range(8)
 
-#: Code points with the property White_Space.
-WHITE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-
 
 def code_point_classes() -> np.ndarray:
-    """LETTER, NUMBER, OTHER or SPACES for every code point."""
+    """LETTER, NUMBER, OTHER or SPACES for every code point, by the Unicode tables of tiktoken, whose ids are to be met."""
     classes = np.full(0x110000, OTHER, dtype=np.uint8)
-    for point in range(0x110000):
-        kind = unicodedata.category(chr(point))[0]
-        if kind == "L":
-            classes[point] = LETTER
-        elif kind == "N":
-            classes[point] = NUMBER
-    classes[WHITE] = SPACES
+    # Planes 4 to 13 are empty, 15 and 16 for private use.
+    points = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xF0000)]))
+    single = {bytes([b]): b for b in range(256)}
+    for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACES, r"\s")):
+        members = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single, special_tokens={})
+        found = members.decode(members.encode_ordinary(points))
+        classes[np.frombuffer(found.encode("utf-32-le"), dtype="<u4")] = kind
     return classes
 
 

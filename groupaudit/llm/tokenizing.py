@@ -74,7 +74,8 @@ class WordEncoder:
 
     tiktoken merges bytes and knows no word ends, so each word gets the control
     character ``WORD_END``, which joins the last byte before any other merge. A
-    text that holds this character itself is left to the tokenizers library.
+    text that holds this character itself is left to the tokenizers library, and
+    so is one with characters newer than Python's Unicode tables.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -105,6 +106,8 @@ class WordEncoder:
             return packed(self._library.encode(text, add_special_tokens=False).ids)
         if text.isascii():
             text = text.lower()
+        elif any(unicodedata.category(c) == "Cn" for c in set(text)):
+            return packed(self._library.encode(text, add_special_tokens=False).ids)
         else:
             text = unicodedata.normalize("NFC", text)
             # A final sigma is chosen by its place in the word, which the vocabulary ignores.

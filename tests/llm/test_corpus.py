@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import unicodedata
 import zlib
 from collections import Counter, defaultdict
 
@@ -21,6 +22,9 @@ from groupaudit.llm.components import connected_components
 # Texts made up for the tests: nulls, blanks, repeats, other scripts and one very long word.
 ODD = [None, "", " ", "a b", "a  b", "A\tb", "it's we'll 's  x\n\n y", "é ß Σίσυφος ΑΣ", "日本語 テスト 🎉", "x" * 5000, "<|endoftext|>", "a\x01b \x00"]
 
+#: Characters that Python's Unicode tables do not know, each before a contraction.
+NEWER = " ".join(f"{chr(c)}'s" for c in [*range(0xD800), *range(0xE000, 0x32000)] if unicodedata.category(chr(c)) == "Cn")
+
 
 def documents(spark, texts, ids=None):
     """Documents with columns whose names an operator may want for itself."""
@@ -32,7 +36,6 @@ def tokenizer(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-
 # ---------------------------------------------------------------- exact copies
 
 
@@ -153,7 +156,7 @@ def test_quality_measures(spark):
 def test_ids_equal_the_library(medium_tables, spark, name, encoder):
     library, own = Tokenizer.from_file(tokenizer(name)), encoder(tokenizer(name))
     library.encode_special_tokens = True
-    texts = [t for t in ODD if t] + [r.text for r in spark.read.parquet(f"{medium_tables}/documents.parquet").select("text").collect()]
+    texts = [NEWER] + [t for t in ODD if t] + [r.text for r in spark.read.parquet(f"{medium_tables}/documents.parquet").select("text").collect()]
     for text in texts:
         assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
@@ -162,7 +165,7 @@ def test_byte_level_pieces_and_merges_equal_tiktoken(spark):
     own = byte_bpe.ByteBpe(tokenizer("byte_bpe_50k.tiktoken"))
     library = tiktoken.Encoding("own", pat_str=tokenizing.BYTE_LEVEL_PIECES, mergeable_ranks=own.ranks, special_tokens={})
     random.seed(2)
-    texts = [t or "" for t in ODD] + ["".join(random.choice("''srevltmd  \n\té1!a") for _ in range(random.randrange(40))) for _ in range(3000)]
+    texts = [NEWER] + [t or "" for t in ODD] + ["".join(random.choice("''srevltmd  \n\té1!a") for _ in range(random.randrange(40))) for _ in range(3000)]
     for text, ids in zip(texts, own.encode(texts)):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text) and own.decode(ids) == text.encode()
     rows = {r.doc_id: r for r in byte_bpe.encode_documents(documents(spark, ODD)).collect()}
