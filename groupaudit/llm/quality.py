@@ -8,7 +8,9 @@ fails when they cover too much of it or when one of them is too long.
 
 The suffix array is built for many texts at once: words become numbers, each
 text has numbers of its own, and ranks of prefixes double in length
-until no two suffixes tie. Work per text is n log n in its words; no text is cut.
+until no two suffixes tie. When a doubling parts two neighbours, their common prefix
+follows from that of the suffixes which parted them, so no earlier ranks are kept.
+Memory is in proportion to the words, whatever they repeat; no text is cut.
 
 Null and empty texts have no words, all counts are zero and the size rule fails
 them. Equal texts get equal results.
@@ -55,6 +57,18 @@ MEASURES = T.StructType(
 )
 
 
+def lowest(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The least of ``values[first..last]``, both ends included, for many such ranges."""
+    found = np.empty(len(first), dtype=values.dtype)
+    # Each range is covered by two stretches of the greatest power of two within it.
+    power = np.frexp(last - first + 1)[1] - 1
+    for k in range(power.max(initial=-1) + 1):
+        at = np.flatnonzero(power == k)
+        found[at] = np.minimum(values[first[at]], values[last[at] - (1 << k) + 1])
+        values = np.minimum(values[: -(1 << k)], values[1 << k :])
+    return found
+
+
 def repeats(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """For each word, the longest run of words from there that its text has elsewhere too.
 
@@ -63,60 +77,77 @@ def repeats(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """
     n = len(words)
     if n == 0:
-        return np.zeros(0, dtype=np.int64)
-    text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-    end = starts[1:][text]
-    order = np.argsort(text * (int(words.max()) + 1) + words, kind="stable")
-    ties = np.concatenate(([False], (words[order][1:] == words[order][:-1]) & (text[order][1:] == text[order][:-1])))
+        return np.zeros(0, dtype=np.int32)
+    end = np.repeat(starts[1:].astype(np.int32), np.diff(starts))
+    key = end * (np.int64(words.max()) + 1) + words
+    order = np.argsort(key).astype(np.int32)
+    key = key[order]
+    ties = np.concatenate(([False], key[1:] == key[:-1]))
     # A suffix's rank is the place where its group of equal prefixes begins.
-    place = np.maximum.accumulate(np.where(ties, 0, np.arange(n)))
-    rank = np.empty(n, dtype=np.int64)
+    place = np.maximum.accumulate(np.where(ties, 0, np.arange(n, dtype=np.int32)))
+    rank = np.empty(n, dtype=np.int32)
     rank[order] = place
-    levels, length = [rank.copy()], 1
+    # Words that a suffix shares with the one before it in the order; n while they tie.
+    common = np.where(ties, np.int32(n), np.int32(0))
+    length = 1
     while True:
         tied = ties.copy()
         tied[:-1] |= ties[1:]
-        at = np.flatnonzero(tied)
+        at = np.flatnonzero(tied).astype(np.int32)
         if not len(at):
             break
         suffix = order[at]
-        after = suffix + length
+        after = suffix + np.int32(min(length, n))
         beyond = after >= end[suffix]
-        following = np.where(beyond, -1, rank[np.where(beyond, 0, after)])
-        by = np.lexsort((following, place[at]))
-        suffix, following, group = suffix[by], following[by], place[at][by]
-        order[at] = suffix
-        same = np.concatenate(([False], (group[1:] == group[:-1]) & (following[1:] == following[:-1])))
+        after[beyond] = 0
+        following = rank[after]
+        following[beyond] = -1
+        key = place[at] * np.int64(n + 1) + following
+        by = np.argsort(key)
+        key = key[by]
+        order[at] = suffix = suffix[by]
+        following = following[by]
+        same = np.concatenate(([False], key[1:] == key[:-1]))
+        del key, by, after, beyond
+        parted = np.flatnonzero(ties[at] & ~same)
+        left, right = following[parted - 1], following[parted]
+        more = np.zeros(len(parted), dtype=np.int32)
+        both = left >= 0
+        more[both] = lowest(common, left[both] + 1, right[both])
+        common[at[parted]] = length + more
         ties[at] = same
-        place[at] = np.maximum.accumulate(np.where(same, 0, at))
+        place[at] = np.maximum.accumulate(np.where(same, np.int32(0), at))
         rank[suffix] = place[at]
         length *= 2
-        levels.append(rank.copy())
-    # Common prefix of neighbours in the suffix array, from the longest power of two down.
-    a, b = order[:-1].copy(), order[1:].copy()
-    near = np.flatnonzero(text[a] == text[b])
-    a, b = a[near], b[near]
-    common = np.zeros(len(near), dtype=np.int64)
-    for level in reversed(range(len(levels))):
-        x, y = a + common, b + common
-        inside = (x < end[a]) & (y < end[b])
-        rank = levels[level]
-        common += np.where(inside & (rank[np.where(inside, x, 0)] == rank[np.where(inside, y, 0)]), 1 << level, 0)
-    longest = np.zeros(n, dtype=np.int64)
-    np.maximum.at(longest, a, common)
-    np.maximum.at(longest, b, common)
+    longest = np.empty(n, dtype=np.int32)
+    longest[order] = np.maximum(common, np.append(common[1:], np.int32(0)))
     return longest
 
 
+def number_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all texts as numbers, where each text's words start (and the total), and the code points in each text's words."""
+    points = np.frombuffer(b" ".join(texts) + b" ", dtype=np.uint8)
+    bounds = np.concatenate(([0], np.cumsum([len(t) + 1 for t in texts], dtype=np.int64)))
+    inside = (points != 0x20) & ((points < 0x09) | (points > 0x0D))
+    first = np.flatnonzero(inside & ~np.concatenate(([False], inside[:-1])))
+    starts = np.searchsorted(first, bounds)
+    letters = points[inside]
+    offsets = np.append(np.cumsum(inside, dtype=np.int32)[first] - np.int32(1), np.int32(len(letters))).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+    begins = inside & ((points & 0xC0) != 0x80)
+    return words.dictionary_encode().indices.to_numpy(), starts, counts(begins, bounds)
+
+
+def counts(marks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many marks are set between each two bounds."""
+    return np.array([np.count_nonzero(marks[a:b]) for a, b in zip(bounds, bounds[1:])], dtype=np.int64)
+
+
 def measure(texts: list[bytes | None], rules: QualityRules) -> list[np.ndarray]:
     """The columns of ``MEASURES`` for some texts in UTF-8."""
     texts = [t or b"" for t in texts]
-    split = [t.split() for t in texts]
-    n_words = np.array([len(w) for w in split], dtype=np.int64)
-    starts = np.concatenate(([0], np.cumsum(n_words)))
-    flat = pa.array([w for words in split for w in words], type=pa.binary())
-    lengths = pa.compute.utf8_length(flat.cast(pa.string())).to_numpy(zero_copy_only=False).astype(np.int64)
-    word_chars = np.diff(np.concatenate(([0], np.cumsum(lengths)))[starts])
+    words, starts, word_chars = number_words(texts)
+    n_words = np.diff(starts)
     n_symbols = np.array([len(t) - len(t.translate(None, SYMBOLS)) for t in texts], dtype=np.int64)
     n_dup_lines = np.zeros(len(texts), dtype=np.int64)
     for i, t in enumerate(texts):
@@ -124,11 +155,11 @@ def measure(texts: list[bytes | None], rules: QualityRules) -> list[np.ndarray]:
             lines = [line for line in t.split(b"\n") if line.strip()]
             n_dup_lines[i] = len(lines) - len(set(lines))
 
-    longest = repeats(flat.dictionary_encode().indices.to_numpy().astype(np.int64), starts)
+    longest = repeats(words, starts)
     # Reach of the repeats that begin at or before each word; a text's first word never lies in one before it.
-    here = np.arange(len(longest))
-    covered = np.maximum.accumulate(np.where(longest >= rules.repeat_words, here + longest, 0)) > here if len(here) else here > 0
-    n_repeat_words = np.diff(np.concatenate(([0], np.cumsum(covered)))[starts])
+    here = np.arange(len(longest), dtype=np.int32)
+    covered = np.maximum.accumulate(np.where(longest >= rules.repeat_words, here + longest, 0)) > here
+    n_repeat_words = counts(covered, starts)
     longest_repeat = np.zeros(len(texts), dtype=np.int64)
     filled = n_words > 0
     if filled.any():

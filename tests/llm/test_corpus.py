@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import unicodedata
 import zlib
 from collections import Counter, defaultdict
@@ -136,6 +137,16 @@ def test_repeats_match_brute_force():
         assert quality.repeats(np.array(sum(texts, []), dtype=np.int64), starts).tolist() == wanted
 
 
+def test_memory_for_one_repeated_word_follows_its_text():
+    text = b"a " * 1_500_000
+    tracemalloc.start()
+    measured = quality.measure([text], quality.QualityRules())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [int(m[0]) for m in measured[:6]] == [1_500_000, 1_500_000, 0, 0, 1_500_000, 1_499_999]
+    assert peak < 40 * len(text)
+
+
 def test_quality_measures(spark):
     clean = " ".join(f"word{i}" for i in range(60))
     passage = " ".join(f"again{i}" for i in range(80))
