@@ -28,6 +28,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FEATURE_COUNT = 18
 
+#: Images decoded at a time. Spark hands over thousands, whose thumbnails would take a gigabyte.
+IMAGES_AT_ONCE = 64
+
 
 def expected_path(root: str = IMAGE_ROOT, extension: str = IMAGE_EXTENSION):
     """Archive path of a case: ``<root>/<split>/<image><extension>``, ids used as stored."""
@@ -51,11 +54,18 @@ def decode_rgb(content: bytes | None) -> np.ndarray | None:
     return decode_jpeg_rgb(content) if content and content[:3] == JPEG_SIGNATURE else decode_png_rgb(content)
 
 
+def few_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``IMAGES_AT_ONCE``, so that a worker's memory does not follow Spark's batches."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, IMAGES_AT_ONCE):
+            yield batch.slice(start, IMAGES_AT_ONCE)
+
+
 def _decode_batches(side: int, with_pixels: bool):
     pixels_per_image = side * side
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_at_once(batches):
             contents = batch.column("content").to_pylist()
             n = len(contents)
             statuses = []
@@ -86,7 +96,7 @@ def _decode_batches(side: int, with_pixels: bool):
 
 
 def _check_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_at_once(batches):
         statuses = [
             "empty" if not content else "undecodable" if decode_rgb(content) is None else "ok"
             for content in batch.column("content").to_pylist()
@@ -207,7 +217,7 @@ def _resize_decoded_batches(side: int):
     pixels_per_image = side * side
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_at_once(batches):
             heights = batch.column("height").to_pylist()
             widths = batch.column("width").to_pylist()
             channels = batch.column("nChannels").to_pylist()

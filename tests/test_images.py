@@ -194,3 +194,25 @@ def test_every_kind_of_png_decodes(spark, tmp_path, color, depth, interlaced):
         image = spark.read.format("image").load(str(tmp_path)).first().image
         theirs = np.frombuffer(image.data, dtype=np.uint8).reshape(11, 13, -1)[:, :, 2::-1]
         assert np.abs(theirs.astype(int) - wanted).max() <= (1 if depth == 16 else 0)
+
+
+@pytest.mark.parametrize("with_pixels", [False, True])
+def test_memory_of_decoding_does_not_follow_the_batch(with_pixels):
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from groupaudit.operators.images import _decode_batches
+
+    n = 1_000
+    contents = [encode_png(gradient(5, 4))] * (n - 1) + [b""]
+    batch = pa.RecordBatch.from_pydict({"path": [str(i) for i in range(n)], "content": contents})
+    seen = []
+    tracemalloc.start()
+    for out in _decode_batches(32, with_pixels)(iter([batch])):
+        seen += zip(out.column("path").to_pylist(), out.column("decode_status").to_pylist())
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert seen == [(str(i), "ok" if i < n - 1 else "empty") for i in range(n)]
+    # The thumbnails of all images take 25 MB.
+    assert most < 12e6
