@@ -9,6 +9,7 @@ on the expected path.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -31,6 +32,10 @@ FEATURE_COUNT = 18
 #: Images decoded at a time. Spark hands over thousands, whose thumbnails would take a gigabyte.
 IMAGES_AT_ONCE = 64
 
+#: The most that one task decodes, so that a larger archive takes more tasks and not longer ones.
+IMAGES_PER_TASK = 4_000
+BYTES_PER_TASK = 32 << 20
+
 
 def expected_path(root: str = IMAGE_ROOT, extension: str = IMAGE_EXTENSION):
     """Archive path of a case: ``<root>/<split>/<image><extension>``, ids used as stored."""
@@ -107,14 +112,20 @@ def _check_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def spread_for_decoding(files: DataFrame) -> DataFrame:
-    """The files as they are read if enough tasks read them, else dealt evenly to the session's shuffle partitions.
+    """The files as they are read if enough tasks read them, else dealt evenly to tasks of limited work.
 
     An archive table of few part files is read by few tasks, however large it is,
     and decoding costs far more than moving the bytes once. One with at least as many
-    part files as there are shuffle partitions is decoded where it is read.
+    part files as there are shuffle partitions is decoded where it is read, unless a task
+    would read too many images. Images and bytes are counted without reading any content.
     """
     tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return files if len(files.inputFiles()) >= tasks else files.repartition(tasks)
+    held = F.sum("length") if "length" in files.columns else F.lit(0)
+    work = F.greatest(F.count(F.lit(1)) / IMAGES_PER_TASK, F.coalesce(held, F.lit(0)) / BYTES_PER_TASK)
+    most, total = files.groupBy(F.spark_partition_id()).agg(work.alias("work")).agg(F.max("work"), F.sum("work")).first()
+    if len(files.inputFiles()) >= tasks and (most or 0) <= 1:
+        return files
+    return files.repartition(max(tasks, math.ceil(total or 0)))
 
 
 def decode_archive(files: DataFrame, side: int = THUMBNAIL_SIDE, with_pixels: bool = False) -> DataFrame:
@@ -126,7 +137,7 @@ def decode_archive(files: DataFrame, side: int = THUMBNAIL_SIDE, with_pixels: bo
     schema = "path string, decode_status string, features array<double>"
     if with_pixels:
         schema += ", pixels array<double>"
-    return spread_for_decoding(files.select("path", "content")).mapInArrow(_decode_batches(side, with_pixels), schema)
+    return spread_for_decoding(files.select("path", "length", "content")).mapInArrow(_decode_batches(side, with_pixels), schema)
 
 
 def check_archive(files: DataFrame) -> DataFrame:

@@ -24,15 +24,16 @@ from pyspark.sql import functions as F
 
 from groupaudit.config import THUMBNAIL_SIDE
 from groupaudit.functions.imaging import resize_rgb
-from groupaudit.operators.images import decode_rgb, spread_for_decoding
+from groupaudit.operators.images import decode_rgb, few_at_once, spread_for_decoding
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: How often a contrast changes its sign across and down, in the order of use; colours are compared last.
-WAVES = ((0, 0), (1, 0), (0, 1), (1, 1), (2, 0), (0, 2), (2, 1), (1, 2), (3, 0), (0, 3), (2, 2), (3, 1), (1, 3))
-COLOURS = ((1, 0, -1), (1, -1, 0))
-#: Means that make up the grid's cells.
-CELL_MEANS = 5
+#: How often a contrast changes its sign across and down, in the order of use.
+WAVES = ((0, 0), (1, 0), (0, 1), (1, 1), (2, 0))
+#: Signs of red, green and blue. Photos of one kind differ most in their overall colour, so these means come first.
+COLOURS = ((1, 1, 1), (1, 1, -1), (1, -1, 1), (-1, 1, 1))
+#: Means that make up the grid's cells: those of the whole picture.
+CELL_MEANS = len(COLOURS)
 
 
 def contrast_weights(side: int) -> np.ndarray:
@@ -41,8 +42,7 @@ def contrast_weights(side: int) -> np.ndarray:
     def signs(changes: int) -> np.ndarray:
         return np.where(np.cos((np.arange(side) + 0.5) * changes * np.pi / side) >= 0, 1.0, -1.0)
 
-    light = [np.repeat(np.outer(signs(down), signs(across)).ravel(), 3) for across, down in WAVES]
-    return np.stack([*light, *(np.tile(colour, side * side) for colour in COLOURS)], axis=1)
+    return np.stack([np.outer(np.outer(signs(down), signs(across)), colour).ravel() for across, down in WAVES for colour in COLOURS], axis=1)
 
 
 def thumbnail_means(files: DataFrame, side: int = THUMBNAIL_SIDE) -> DataFrame:
@@ -50,7 +50,7 @@ def thumbnail_means(files: DataFrame, side: int = THUMBNAIL_SIDE) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = contrast_weights(side)
-        for batch in batches:
+        for batch in few_at_once(batches):
             states, pixels, means = [], [], []
             for content in batch.column("content").to_pylist():
                 rgb = decode_rgb(content) if content else None
@@ -82,8 +82,8 @@ def near_copies(first: DataFrame, second: DataFrame, max_difference: float = 0.0
     Both sides have ``path``, ``pixels`` and ``means`` as ``thumbnail_means`` gives
     them; images without pixels take no part.
     """
-    # Means are exact but for rounding; cells are wide enough that most images visit one or two along each mean.
-    reach, width = max_difference + 1e-9, max(4 * max_difference, 1e-3)
+    # Means are exact but for rounding; cells are wide enough that an image visits one or two along each mean.
+    reach, width = max_difference + 1e-9, max(3 * max_difference, 1e-3)
     cells = [f"cell_{i}" for i in range(CELL_MEANS)]
     placed = first.filter("pixels is not null").select(
         F.col("path").alias("path_a"), F.col("pixels").alias("pixels_a"), F.col("means").alias("means_a"),
@@ -94,7 +94,7 @@ def near_copies(first: DataFrame, second: DataFrame, max_difference: float = 0.0
         mean = F.col("means_b")[i]
         visiting = visiting.withColumn(cell, F.explode(F.sequence(F.floor((mean - reach) / width), F.floor((mean + reach) / width))))
     met = placed.join(visiting, cells)
-    for i in range(len(WAVES) + len(COLOURS)):
+    for i in range(len(WAVES) * len(COLOURS)):
         met = met.filter(F.abs(F.col("means_a")[i] - F.col("means_b")[i]) <= reach)
     pairs = met.select("path_a", "path_b", "pixels_a", "pixels_b").mapInArrow(_differences, "path_a string, path_b string, difference double")
     return pairs.filter(F.col("difference") <= max_difference)

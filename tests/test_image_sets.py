@@ -75,6 +75,25 @@ def test_archives_of_many_files_are_decoded_where_they_are_read(spark, tmp_path)
     assert "Exchange" in plan(spark.read.parquet(str(tmp_path / "one")))
 
 
+def test_larger_archives_take_more_tasks(spark, tmp_path, monkeypatch):
+    from groupaudit.operators import images
+
+    spark.range(800).select(F.col("id").cast("string").alias("path"), F.lit(1).alias("length"), F.lit(b"x").alias("content")).repartition(16).write.parquet(str(tmp_path / "many"))
+    many = spark.read.parquet(str(tmp_path / "many"))
+    monkeypatch.setattr(images, "IMAGES_PER_TASK", 20)
+    held = spread_for_decoding(many).rdd.glom().map(len).collect()
+    assert len(held) >= 40 and sum(held) == 800 and max(held) <= 40
+    monkeypatch.setattr(images, "IMAGES_PER_TASK", 4_000)
+    monkeypatch.setattr(images, "BYTES_PER_TASK", 10)
+    assert spread_for_decoding(many).rdd.getNumPartitions() >= 80
+
+
+def test_photos_of_one_brightness_and_other_colours_do_not_meet():
+    weights = near_images.contrast_weights(8)[:, : near_images.CELL_MEANS]
+    red, blue = (np.tile(colour, 64) / 255 for colour in ((200, 50, 50), (50, 50, 200)))
+    assert np.abs((red - blue) @ weights / 192).max() > 0.1
+
+
 def test_near_copies_match_all_pairs(spark, medium_tables, photos):
     small = {"train": [], "test": []}
     for path, content in photos.items():
