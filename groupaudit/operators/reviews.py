@@ -157,16 +157,20 @@ def approx_reviewed_cases_daily(reviews: DataFrame, relative_sd: float = 0.01) -
     )
 
 
-def review_turnaround(entries: DataFrame, reviews: DataFrame, salts: int = 16) -> DataFrame:
+def review_turnaround(entries: DataFrame, reviews: DataFrame, salts: int = 16, many: int = 10_000) -> DataFrame:
     """Per UTC day: cases that entered the queue, and how long they waited for their first review.
 
     A case enters once, at its earliest known time; its first review is the
-    earliest at or after that. Each case is joined in ``salts`` parts, since one
-    case may hold a large share of all reviews.
+    earliest at or after that. One case may hold a large share of all reviews, so
+    cases with over ``many`` are joined in ``salts`` parts; all others are one row each.
     """
     entered = entries.groupBy("image").agg(F.min("entered_at").alias("entered_at")).filter(F.col("entered_at").isNotNull())
-    parts = entered.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    times = reviews.select("image", "reviewed_at", F.pmod(F.xxhash64("reviewed_at"), F.lit(salts)).cast("int").alias("_part"))
+    busy = reviews.groupBy("image").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > many).select("image", F.lit(salts).alias("_parts"))
+    busy = checked_broadcast(busy)
+    last = F.coalesce("_parts", F.lit(1)) - 1
+    parts = entered.join(busy, "image", "left").select("image", "entered_at", F.explode(F.sequence(F.lit(0), last)).alias("_part"))
+    dealt = F.pmod(F.xxhash64("reviewed_at"), last + 1).cast("int")
+    times = reviews.join(busy, "image", "left").select("image", "reviewed_at", dealt.alias("_part"))
     found = parts.join(times, ["image", "_part"]).filter(F.col("reviewed_at") >= F.col("entered_at"))
     wait = F.unix_micros(F.min("reviewed_at")) - F.unix_micros("entered_at")
     waits = materialize(found.groupBy("image", "entered_at").agg(wait.alias("wait")).select(utc_day("entered_at").alias("entry_day"), "wait"))

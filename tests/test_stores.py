@@ -101,3 +101,27 @@ def test_turnaround_counts_only_reviews_after_entering(spark):
     entries = spark.createDataFrame([("A", at(1)), ("A", at(9)), ("B", at(2)), ("C", at(3)), ("D", None)], "image string, entered_at timestamp")
     reviews = spark.createDataFrame([("A", at(0)), ("A", at(2)), ("A", at(3)), ("B", at(5)), ("D", at(5)), ("C", None)], "image string, reviewed_at timestamp")
     assert rows_of(review_turnaround(entries, reviews)) == [(day.date(), 3, 2, 1, 2.0, 2.0, 3.0)]
+    # The same where a case counts as busy and is joined in parts.
+    assert rows_of(review_turnaround(entries, reviews, many=2)) == [(day.date(), 3, 2, 1, 2.0, 2.0, 3.0)]
+
+
+def test_turnaround_sorts_an_ordinary_case_once(spark):
+    from groupaudit.operators.reviews import review_turnaround
+
+    day = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    entries = spark.createDataFrame([(str(i), day) for i in range(50)], "image string, entered_at timestamp")
+    reviews = spark.createDataFrame([(str(i), day + dt.timedelta(hours=i)) for i in range(50)], "image string, reviewed_at timestamp")
+    held = []
+    original = type(entries).join
+
+    def counted(self, other, on=None, how=None):
+        if on == ["image", "_part"]:
+            held.append(self.count())
+        return original(self, other, on, how)
+
+    type(entries).join = counted
+    try:
+        assert rows_of(review_turnaround(entries, reviews)) == [(day.date(), 50, 50, 0, 24.5, 24.5, 49.0)]
+    finally:
+        type(entries).join = original
+    assert held == [50]
