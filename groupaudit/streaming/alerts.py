@@ -13,9 +13,8 @@ import sys
 from collections.abc import Iterator
 from datetime import timedelta
 
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
@@ -45,25 +44,27 @@ class ReviewWait(StatefulProcessor):
         self.handle = handle
         self.case = handle.getValueState("case", "entered long, reviews array<long>, version long, told_entered long, told_review long")
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        entered, reviews, version, *told = self.case.get() if self.case.exists() else (None, [], 0, None, None)
-        known, reviews = entered, set(reviews)
-        for frame in rows:
-            entries = frame["at"][frame["entry"]]
-            if len(entries):
-                entered = int(entries.min()) if entered is None else min(entered, int(entries.min()))
-            reviews.update(int(at) for at in frame["at"][~frame["entry"]])
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        before = self.case.get() or (None, [], 0, None, None)
+        known, reviews = before[0], set(before[1])
+        entered = known
+        for row in rows:
+            if not row.entry:
+                reviews.add(row.at)
+            elif entered is None or row.at < entered:
+                entered = row.at
         if entered is not None:
             # An earlier entry may still arrive, but never one for which a review after the first counts.
             first = self.first_review(entered, reviews)
             reviews = {at for at in reviews if first is None or at <= first}
-            if entered != known:
+            # A case that was reviewed in time can only become overdue by an earlier entry.
+            if entered != known and self.too_late(entered, first) and self.due_ms(entered) > timerValues.getCurrentWatermarkInMs():
                 self.handle.registerTimer(self.due_ms(entered))
-        yield from self.tell(key, entered, sorted(reviews), version, told, timerValues)
+        yield from self.tell(key, before, entered, sorted(reviews), timerValues)
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        entered, reviews, version, *told = self.case.get()
-        yield from self.tell(key, entered, reviews, version, told, timerValues)
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        case = self.case.get()
+        yield from self.tell(key, case, case[0], list(case[1]), timerValues)
 
     def close(self) -> None:
         pass
@@ -71,22 +72,26 @@ class ReviewWait(StatefulProcessor):
     def first_review(self, entered: int, reviews) -> int | None:
         return min((at for at in reviews if at >= entered), default=None)
 
+    def too_late(self, entered: int, first: int | None) -> bool:
+        return first is None or first > entered + self.max_wait
+
     def due_ms(self, entered: int) -> int:
         """Timers know milliseconds; one early is soon enough for any time within the last of them."""
         return (entered + self.max_wait) // 1000 - 1
 
-    def tell(self, key, entered, reviews, version, told, timer_values) -> Iterator[pd.DataFrame]:
-        """Keep the case, and give a row if its alert is new, has changed or is withdrawn."""
+    def tell(self, key, before, entered, reviews, timer_values) -> Iterator[Row]:
+        """Keep the case if it has changed, and give a row if its alert is new, has changed or is withdrawn."""
+        known, old_reviews, version, *told = before
         now = [None, None]
         if entered is not None and self.due_ms(entered) <= timer_values.getCurrentWatermarkInMs():
             first = self.first_review(entered, reviews)
-            if first is None or first > entered + self.max_wait:
+            if self.too_late(entered, first):
                 now = [entered, first]
-        changed = now != list(told)
-        self.case.update((entered, list(reviews), version + changed, *now))
+        changed = now != told
+        if changed or entered != known or reviews != list(old_reviews):
+            self.case.update((entered, reviews, version + changed, *now))
         if changed:
-            row = {"image": [key[0]], "version": [version + 1], "entered": [now[0]], "first_review": [now[1]], "overdue": [now[0] is not None]}
-            yield pd.DataFrame(row).astype({"entered": "Int64", "first_review": "Int64"})
+            yield Row(image=key[0], version=version + 1, entered=now[0], first_review=now[1], overdue=now[0] is not None)
 
 
 def overdue_alert_stream(
@@ -102,7 +107,7 @@ def overdue_alert_stream(
     # The latest time seen drives the timers; the number that replaces the time has no watermark, so no row is too late.
     rows = events().withWatermark("at", "0 seconds").select("image", F.unix_micros("at").alias("at"), "entry")
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ALERTS)
-    alerts = rows.groupBy("image").transformWithStateInPandas(
+    alerts = rows.groupBy("image").transformWithState(
         ReviewWait(max_wait // timedelta(microseconds=1)), outputStructType=schema, outputMode="Update", timeMode="EventTime"
     )
     clock = events().groupBy(F.lit("now").alias("clock")).agg(F.max("at").alias("at"))

@@ -57,3 +57,20 @@ def test_alerts_follow_both_streams_across_restarts(spark, tmp_path):
     assert shown(spark, out) == {"B": (True, 3.0), "E": (False, 0.0)}
     alerts.overdue_alert_stream(spark, source, out)
     assert shown(spark, out) == {"B": (True, 3.0), "E": (False, 0.0)}
+
+
+def test_cases_reviewed_in_time_need_no_timer_and_repeated_rows_no_write():
+    from types import SimpleNamespace
+
+    stored, timers = [], []
+    state = SimpleNamespace(get=lambda: stored[-1] if stored else None, exists=lambda: bool(stored), update=stored.append)
+    waits = alerts.ReviewWait(timedelta(days=7) // timedelta(microseconds=1))
+    waits.init(SimpleNamespace(getValueState=lambda *_: state, registerTimer=timers.append))
+    clock = SimpleNamespace(getCurrentWatermarkInMs=lambda: 0)
+    hour = 3_600_000_000
+    rows = [SimpleNamespace(at=5 * hour, entry=False), SimpleNamespace(at=hour, entry=True)]
+    for _ in range(2):
+        assert list(waits.handleInputRows(("A",), iter(rows), clock)) == []
+    assert stored == [(hour, [5 * hour], 0, None, None)] and not timers
+    stored.clear()
+    assert list(waits.handleInputRows(("B",), iter(rows[1:]), clock)) == [] and len(timers) == 1
